@@ -1,0 +1,30 @@
+"""DuckDB statements that state what some jobs return, used to cross-check them.
+
+Each ``<job>.sql`` file is one SELECT over the landed tables (registered as
+views under their table names). Statements may use the shared definitions
+in ``common.sql`` (typed start-ups and events), which ``statement`` prepends
+as a WITH clause.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def _read(name: str) -> str:
+    return resources.files(__package__).joinpath(name).read_text()
+
+
+def available() -> list[str]:
+    """Names of the jobs that have a DuckDB statement."""
+    return sorted(
+        p.name[:-4]
+        for p in resources.files(__package__).iterdir()
+        if p.name.endswith(".sql") and p.name != "common.sql"
+    )
+
+
+def statement(job: str) -> str:
+    """The complete DuckDB statement for ``job``."""
+    common = "\n".join(ln for ln in _read("common.sql").splitlines() if not ln.startswith("--"))
+    return "WITH " + common + "\n" + _read(f"{job}.sql")

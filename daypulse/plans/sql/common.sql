@@ -1,0 +1,55 @@
+-- Shared definitions for the DuckDB cross-checks: typed app logs of the landed
+-- topics, following the same validity rules as the Spark jobs.
+log_obj AS (
+    SELECT topic, kafka_partition, kafka_offset, kafka_time,
+           CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT' THEN value END AS obj
+    FROM log_messages
+),
+log_typed AS (
+    SELECT topic, kafka_partition, kafka_offset, kafka_time, obj,
+        CASE WHEN json_type(obj, '$.type') = 'VARCHAR' THEN obj->>'$.type' END AS typ,
+        CASE WHEN json_type(obj, '$.mid') = 'VARCHAR' THEN obj->>'$.mid' END AS mid,
+        CASE WHEN json_type(obj, '$.uid') = 'VARCHAR' THEN obj->>'$.uid' END AS uid,
+        CASE WHEN json_type(obj, '$.os') = 'VARCHAR' THEN obj->>'$.os' END AS os,
+        CASE WHEN json_type(obj, '$.appid') = 'VARCHAR' THEN obj->>'$.appid' END AS appid,
+        CASE WHEN json_type(obj, '$.area') = 'VARCHAR' THEN obj->>'$.area' END AS area,
+        CASE WHEN json_type(obj, '$.ch') = 'VARCHAR' THEN obj->>'$.ch' END AS ch,
+        CASE WHEN json_type(obj, '$.vs') = 'VARCHAR' THEN obj->>'$.vs' END AS vs,
+        CASE WHEN json_type(obj, '$.evid') = 'VARCHAR' THEN obj->>'$.evid' END AS evid,
+        CASE WHEN json_type(obj, '$.pgid') IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(obj->>'$.pgid' AS INTEGER)
+             WHEN json_type(obj, '$.pgid') = 'VARCHAR' AND regexp_full_match(obj->>'$.pgid', '[0-9]+') THEN TRY_CAST(obj->>'$.pgid' AS INTEGER) END AS pgid,
+        CASE WHEN json_type(obj, '$.npgid') IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(obj->>'$.npgid' AS INTEGER)
+             WHEN json_type(obj, '$.npgid') = 'VARCHAR' AND regexp_full_match(obj->>'$.npgid', '[0-9]+') THEN TRY_CAST(obj->>'$.npgid' AS INTEGER) END AS npgid,
+        CASE WHEN json_type(obj, '$.itemid') IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(obj->>'$.itemid' AS INTEGER)
+             WHEN json_type(obj, '$.itemid') = 'VARCHAR' AND regexp_full_match(obj->>'$.itemid', '[0-9]+') THEN TRY_CAST(obj->>'$.itemid' AS INTEGER) END AS itemid,
+        CASE WHEN json_type(obj, '$.ts') IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(obj->>'$.ts' AS BIGINT)
+             WHEN json_type(obj, '$.ts') = 'VARCHAR' AND regexp_full_match(obj->>'$.ts', '[0-9]+') THEN TRY_CAST(obj->>'$.ts' AS BIGINT) END AS ts
+    FROM log_obj
+),
+log_valid AS (
+    SELECT *, epoch_ms(ts) AS event_time, CAST(epoch_ms(ts) AS DATE) AS date,
+           strftime(epoch_ms(ts), '%H') AS hour, strftime(epoch_ms(ts), '%M') AS minute
+    FROM log_typed
+    WHERE obj IS NOT NULL AND mid IS NOT NULL AND mid <> '' AND ts IS NOT NULL
+),
+startups AS (
+    SELECT * FROM log_valid WHERE topic = 'app_startup' AND typ = 'startup'
+),
+events AS (
+    SELECT * FROM log_valid WHERE topic = 'app_event' AND typ = 'event'
+),
+events_once AS (
+    SELECT * FROM events
+    QUALIFY row_number() OVER (PARTITION BY topic, kafka_partition, kafka_offset ORDER BY kafka_time) = 1
+),
+startups_once AS (
+    SELECT * FROM startups
+    QUALIFY row_number() OVER (PARTITION BY topic, kafka_partition, kafka_offset ORDER BY kafka_time) = 1
+),
+device_days AS (
+    SELECT DISTINCT date, mid FROM startups
+),
+first_startup AS (
+    SELECT * FROM startups
+    QUALIFY row_number() OVER (PARTITION BY date, mid ORDER BY ts, kafka_partition, kafka_offset) = 1
+)
