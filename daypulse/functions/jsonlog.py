@@ -27,8 +27,7 @@ def json_object(text: Column) -> Column:
     Arrays, scalars, ``null``, truncated text and objects with a repeated
     key all give null.
     """
-    parsed = F.try_parse_json(text)
-    return F.when(text.rlike(r"^\s*\{") & parsed.isNotNull(), parsed)
+    return F.when(text.rlike(r"^\s*\{"), F.try_parse_json(text))
 
 
 def _path(name: str) -> str:
@@ -54,16 +53,49 @@ def integer_field(obj: Column, name: str, sql_type: str = "bigint") -> Column:
     """A JSON integer, or a string of ASCII digits, as ``sql_type``.
 
     Null when missing, of another JSON type (decimals, floats, booleans...),
-    or out of range for ``sql_type``.
+    or out of range for ``sql_type``. Both forms are read through their text,
+    which keeps the generated code small.
     """
     kind = json_kind(obj, name)
     text = F.variant_get(obj, _path(name), "string")
-    return (
-        F.when(kind == "BIGINT", F.try_variant_get(obj, _path(name), sql_type))
-        .when((kind == "STRING") & text.rlike(DIGITS), text.try_cast(sql_type))
-    )
+    integral = (kind == "BIGINT") | ((kind == "STRING") & text.rlike(DIGITS))
+    return F.when(integral, text.try_cast(sql_type))
 
 
 def has_field(obj: Column, name: str) -> Column:
     """True when the object has the key (even with a JSON null value)."""
     return field(obj, name).isNotNull()
+
+
+def read_fields(text: Column, names: list[str]) -> Column:
+    """Parse a JSON object once, keeping only ``names`` as VARIANT fields.
+
+    Returns a struct with one VARIANT per name plus ``_ok``: true when the
+    text is a well-formed JSON object. Malformed text, arrays, scalars and
+    ``null`` are not objects. Fields not named are skipped by the parser,
+    so large unknown fields cost a scan but no allocation.
+    """
+    schema = ", ".join(f"`{n}` VARIANT" for n in names) + ", _corrupt_record STRING"
+    parsed = F.from_json(text, schema)
+    ok = parsed.isNotNull() & parsed["_corrupt_record"].isNull()
+    return F.struct(F.coalesce(ok, F.lit(False)).alias("_ok"), *[parsed[n].alias(n) for n in names])
+
+
+def field_kinds_and_texts(fields: Column, names: list[str]) -> Column:
+    """Struct of ``_ok`` and, per name, ``<name>__kind`` (JSON type) and ``<name>__text`` (text form)."""
+    cols = [fields["_ok"].alias("_ok")]
+    for n in names:
+        cols.append(F.schema_of_variant(fields[n]).alias(f"{n}__kind"))
+        cols.append(F.variant_get(fields[n], "$", "string").alias(f"{n}__text"))
+    return F.struct(*cols)
+
+
+def as_string(kind: Column, text: Column) -> Column:
+    """The text when the JSON type is a string, else null."""
+    return F.when(kind == "STRING", text)
+
+
+def as_integer(kind: Column, text: Column, sql_type: str = "bigint") -> Column:
+    """A JSON integer or a string of ASCII digits as ``sql_type``; null otherwise or when out of range."""
+    integral = (kind == "BIGINT") | ((kind == "STRING") & text.rlike(DIGITS))
+    return F.when(integral, text.try_cast(sql_type))

@@ -35,22 +35,20 @@ EVENT_INTEGERS = ["pgid", "npgid", "itemid"]
 LOCATION = ["kafka_partition", "kafka_offset"]
 
 
-def _parsed(messages: DataFrame, keep: list[str]) -> DataFrame:
-    """Parse ``value`` once into an ``_obj`` VARIANT column."""
-    return messages.select(*keep, jsonlog.json_object(F.col("value")).alias("_obj"))
-
-
-def _reason(log_type: str) -> Column:
-    obj = F.col("_obj")
-    typ = jsonlog.string_field(obj, "type")
-    mid = jsonlog.string_field(obj, "mid")
-    ts = jsonlog.integer_field(obj, "ts")
-    return (
-        F.when(obj.isNull(), F.lit("bad_json"))
-        .when(typ.isNull() | (typ != log_type), F.lit("bad_type"))
-        .when(mid.isNull() | (mid == ""), F.lit("no_mid"))
-        .when(ts.isNull(), F.lit("bad_ts"))
-    )
+def materialize(df: DataFrame, keep: list[str], value: Column, name: str) -> DataFrame:
+    """Evaluate ``value`` once per row into column ``name``.
+
+    A one-element ``explode`` is a barrier for the optimizer: projections
+    and filters that use ``name`` are not merged or pushed below it, which
+    would otherwise copy an expensive expression (a JSON parse) into every
+    place that reads it.
+    """
+    return df.select(*keep, F.explode(F.array(value)).alias(name))
+
+
+def unpack(df: DataFrame, keep: list[str], fields: Column) -> DataFrame:
+    """Evaluate a struct of derived fields once per row and expose them as columns (see ``materialize``)."""
+    return df.select(*keep, F.inline(F.array(fields)))
 
 
 def parse_app_logs(messages: DataFrame, log_type: str, strings: list[str], integers: list[str] = ()) -> DataFrame:
@@ -60,29 +58,42 @@ def parse_app_logs(messages: DataFrame, log_type: str, strings: list[str], integ
     valid; else ``bad_json``, ``bad_type``, ``no_mid`` or ``bad_ts``),
     ``mid``, the requested string and integer fields, ``ts`` and its
     ``event_time``, ``date``, ``hour``, ``minute`` (null unless valid).
+
+    The value is parsed once, reading only the named fields (unknown fields
+    such as large traces are skipped, not materialised); then each field's
+    JSON type and text are taken once, and the checks run on plain columns.
     """
     keep = [c for c in ["topic", *LOCATION, "kafka_time"] if c in messages.columns]
-    obj = F.col("_obj")
-    ts = jsonlog.integer_field(obj, "ts")
-    staged = _parsed(messages, keep).select(
+    names = ["type", "mid", "ts", *[n for n in [*strings, *integers] if n not in ("type", "mid", "ts")]]
+    parsed = materialize(messages, keep, jsonlog.read_fields(F.col("value"), names), "_f")
+    typed = unpack(parsed, keep, jsonlog.field_kinds_and_texts(F.col("_f"), names))
+
+    def kind(n: str) -> Column:
+        return F.col(f"{n}__kind")
+
+    def text(n: str) -> Column:
+        return F.col(f"{n}__text")
+
+    typ, mid = jsonlog.as_string(kind("type"), text("type")), jsonlog.as_string(kind("mid"), text("mid"))
+    ts = jsonlog.as_integer(kind("ts"), text("ts"), "bigint")
+    reason = (
+        F.when(~F.col("_ok"), F.lit("bad_json"))
+        .when(typ.isNull() | (typ != log_type), F.lit("bad_type"))
+        .when(mid.isNull() | (mid == ""), F.lit("no_mid"))
+        .when(ts.isNull(), F.lit("bad_ts"))
+    )
+    staged = typed.select(
         *keep,
-        _reason(log_type).alias("reason"),
-        jsonlog.string_field(obj, "mid").alias("mid"),
-        *[jsonlog.string_field(obj, c).alias(c) for c in strings],
-        *[jsonlog.integer_field(obj, c, "int").alias(c) for c in integers],
+        reason.alias("reason"),
+        mid.alias("mid"),
+        *[jsonlog.as_string(kind(c), text(c)).alias(c) for c in strings],
+        *[jsonlog.as_integer(kind(c), text(c), "int").alias(c) for c in integers],
         ts.alias("_ts"),
     )
-    valid = F.col("reason").isNull()
-    ms = F.when(valid, F.col("_ts"))
+    ms = F.when(F.col("reason").isNull(), F.col("_ts"))
     parts = tp.time_parts(ms)
     return staged.select(
-        *keep,
-        "reason",
-        "mid",
-        *strings,
-        *integers,
-        ms.alias("ts"),
-        *[v.alias(k) for k, v in parts.items()],
+        *keep, "reason", "mid", *strings, *integers, ms.alias("ts"), *[v.alias(k) for k, v in parts.items()]
     )
 
 

@@ -47,9 +47,21 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least the cluster's default parallelism.
+
+    A landed file with a single row group is read by one task, which would
+    then parse every JSON value alone. Such scans are redistributed
+    round-robin; scans that already have enough splits (any large table)
+    are left exactly as they are.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Scan one landed table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    return spread(spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name)))
 
 
 def log_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
