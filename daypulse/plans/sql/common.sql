@@ -53,3 +53,35 @@ first_startup AS (
     SELECT * FROM startups
     QUALIFY row_number() OVER (PARTITION BY date, mid ORDER BY ts, kafka_partition, kafka_offset) = 1
 )
+,
+order_typed AS (
+    SELECT kafka_partition, kafka_offset, kafka_time, obj,
+        CASE WHEN json_type(obj, '$.id') = 'VARCHAR' THEN obj->>'$.id' END AS order_id,
+        CASE WHEN json_type(obj, '$.userId') = 'VARCHAR' THEN obj->>'$.userId' END AS user_id,
+        CASE WHEN json_type(obj, '$.createTime') = 'VARCHAR'
+              AND regexp_full_match(obj->>'$.createTime', '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+             THEN TRY_CAST(obj->>'$.createTime' AS TIMESTAMP) END AS create_time,
+        json_type(obj, '$.totalAmount') AS amount_kind,
+        CASE WHEN json_type(obj, '$.totalAmount') = 'VARCHAR' THEN obj->>'$.totalAmount' END AS amount_text
+    FROM (SELECT kafka_partition, kafka_offset, kafka_time,
+                 CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT' THEN value END AS obj
+          FROM order_messages)
+),
+order_checked AS (
+    SELECT *,
+        CASE WHEN obj IS NULL THEN 'bad_json'
+             WHEN order_id IS NULL OR order_id = '' THEN 'no_id'
+             WHEN create_time IS NULL THEN 'bad_time'
+             WHEN NOT (amount_kind IS NULL OR amount_kind = 'NULL' OR amount_text = '')
+                  AND NOT coalesce(regexp_full_match(trim(amount_text), '[0-9]+(\.[0-9]{1,2})?'), false) THEN 'bad_amount'
+        END AS reason,
+        CASE WHEN amount_text <> '' AND regexp_full_match(trim(amount_text), '[0-9]+(\.[0-9]{1,2})?')
+             THEN TRY_CAST(trim(amount_text) AS DECIMAL(18, 2)) END AS total_amount
+    FROM order_typed
+),
+valid_orders AS (
+    SELECT order_id, user_id, total_amount, create_time, CAST(create_time AS DATE) AS create_date,
+           strftime(create_time, '%H') AS create_hour
+    FROM order_checked WHERE reason IS NULL
+    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY kafka_time, kafka_partition, kafka_offset) = 1
+)
