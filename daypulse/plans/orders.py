@@ -23,7 +23,10 @@ from daypulse.sources import sinks, tables, topics
 REPORT_DAY = "2026-03-10"
 # Topic the captured order messages go to.
 ORDER_TOPIC_NAME = "orders"
-ZERO = F.lit(0).cast("decimal(18,2)")
+
+
+def _zero():
+    return F.lit(0).cast("decimal(18,2)")
 LATE_AFTER_MS = 3_600_000
 
 
@@ -77,7 +80,7 @@ def order_amount_total(spark: SparkSession, tables_dir: str, day: str = REPORT_D
     """One day's revenue; a single row, 0.00 when the day has no order."""
     d = F.lit(day).cast("date")
     total = _orders(spark, tables_dir).where(F.col("create_date") == d).agg(
-        F.coalesce(F.sum("total_amount"), ZERO).cast("decimal(18,2)").alias("amount")
+        F.coalesce(F.sum("total_amount"), _zero()).cast("decimal(18,2)").alias("amount")
     )
     return total.select(d.alias("create_date"), "amount")
 
@@ -85,7 +88,7 @@ def order_amount_total(spark: SparkSession, tables_dir: str, day: str = REPORT_D
 def order_amount_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue and number of orders per creation day."""
     return _orders(spark, tables_dir).groupBy("create_date").agg(
-        F.coalesce(F.sum("total_amount"), ZERO).cast("decimal(18,2)").alias("amount"),
+        F.coalesce(F.sum("total_amount"), _zero()).cast("decimal(18,2)").alias("amount"),
         F.count("*").alias("orders"),
     )
 
@@ -93,7 +96,7 @@ def order_amount_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 def order_amount_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue per creation day and hour; hours of a day sum to the day."""
     return _orders(spark, tables_dir).groupBy("create_date", "create_hour").agg(
-        F.coalesce(F.sum("total_amount"), ZERO).cast("decimal(18,2)").alias("amount")
+        F.coalesce(F.sum("total_amount"), _zero()).cast("decimal(18,2)").alias("amount")
     )
 
 
@@ -126,7 +129,7 @@ def order_late_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def revenue_by_user_top(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten users with the highest revenue (ties by user id)."""
     per_user = _orders(spark, tables_dir).where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
-        F.coalesce(F.sum("total_amount"), ZERO).cast("decimal(18,2)").alias("amount"),
+        F.coalesce(F.sum("total_amount"), _zero()).cast("decimal(18,2)").alias("amount"),
         F.count("*").alias("orders"),
     )
     top = metrics.top_n(per_user, [F.desc("amount"), F.asc("user_id")], 10)
@@ -136,7 +139,7 @@ def revenue_by_user_top(spark: SparkSession, tables_dir: str) -> DataFrame:
 def new_buyers_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users placing their first order on each day, and what they spent that day."""
     per_day = _orders(spark, tables_dir).where(F.col("user_id").isNotNull()).groupBy("user_id", "create_date").agg(
-        F.coalesce(F.sum("total_amount"), ZERO).alias("spent")
+        F.coalesce(F.sum("total_amount"), _zero()).alias("spent")
     )
     first = per_day.groupBy("user_id").agg(F.min(F.struct("create_date", "spent")).alias("_f"))
     return first.groupBy(F.col("_f.create_date").alias("date")).agg(

@@ -85,3 +85,50 @@ valid_orders AS (
     FROM order_checked WHERE reason IS NULL
     QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY kafka_time, kafka_partition, kafka_offset) = 1
 )
+,
+daily_measures AS (
+    SELECT coalesce(a.date, b.date, c.date) AS date, a.dau, b.new_mid, c.order_amount FROM
+        (SELECT date, count(DISTINCT mid) AS dau FROM startups GROUP BY date) a
+        FULL JOIN (SELECT first_date AS date, count(*) AS new_mid
+                   FROM (SELECT mid, min(date) AS first_date FROM startups GROUP BY mid) GROUP BY first_date) b
+            ON a.date = b.date
+        FULL JOIN (SELECT create_date AS date, coalesce(sum(total_amount), 0) AS order_amount
+                   FROM valid_orders GROUP BY create_date) c
+            ON coalesce(a.date, b.date) = c.date
+),
+summary_rows AS (
+    SELECT * FROM (VALUES (1, 'dau', 'daily actives'), (2, 'new_mid', 'new devices'), (3, 'order_amount', 'revenue'))
+        AS t(position, id, name)
+)
+,
+request_fields AS (
+    SELECT seq, received_ms, body,
+        list_filter(string_split(body, '&'), lambda f: split_part(f, '=', 1) = 'log')[1] AS log_field
+    FROM (SELECT DISTINCT seq, body, received_ms FROM log_requests)
+),
+request_decoded AS (
+    SELECT seq, received_ms,
+        CASE WHEN body IS NULL OR body = '' THEN 'no_body'
+             WHEN log_field IS NULL THEN 'no_log_field'
+             WHEN strpos(regexp_replace(raw, '%[0-9A-Fa-f]{2}', '', 'g'), '%') > 0 THEN 'bad_encoding'
+             WHEN NOT coalesce(json_valid(url_decode(replace(raw, '+', ' '))), false)
+                  OR json_type(url_decode(replace(raw, '+', ' '))) <> 'OBJECT'
+                  OR len(json_keys(url_decode(replace(raw, '+', ' '))))
+                     <> len(list_distinct(json_keys(url_decode(replace(raw, '+', ' '))))) THEN 'not_json_object'
+        END AS reason,
+        url_decode(replace(raw, '+', ' ')) AS text
+    FROM (SELECT *, CASE WHEN strpos(log_field, '=') > 0 THEN substr(log_field, strpos(log_field, '=') + 1)
+                         WHEN log_field IS NOT NULL THEN '' END AS raw
+          FROM request_fields)
+),
+request_routed AS (
+    SELECT seq, received_ms, reason,
+        CASE WHEN reason IS NOT NULL THEN 'quarantine'
+             WHEN json_type(text, '$.type') = 'VARCHAR' AND text->>'$.type' = 'startup' THEN 'startup'
+             ELSE 'event' END AS route,
+        CASE WHEN reason IS NULL THEN received_ms END AS ts,
+        CASE WHEN reason IS NULL AND json_type(text, '$.type') = 'VARCHAR' THEN text->>'$.type' END AS log_type,
+        CASE WHEN reason IS NULL AND json_type(text, '$.mid') = 'VARCHAR' THEN text->>'$.mid' END AS mid,
+        CASE WHEN reason IS NULL THEN text END AS log
+    FROM request_decoded
+)

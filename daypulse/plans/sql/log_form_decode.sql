@@ -1,0 +1 @@
+SELECT seq, log, reason FROM request_routed
