@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark import StorageLevel
 
 from daypulse.functions import timeparts as tp
 from daypulse.operators import activity
@@ -35,11 +36,15 @@ def load_dau_table(messages: DataFrame, dau_path: str, quarantine_path: str | No
     """
     parsed = parse_startups(messages)
     if quarantine_path:
-        parsed = _stable(parsed)
+        # Both writes read the parsed rows; a lost block is re-parsed from
+        # the (immutable) landed messages, so caching is enough here.
+        parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
         bad = parsed.where(F.col("reason").isNotNull()).select(*STARTUP_QUARANTINE)
         sinks.write_records(bad, quarantine_path)
     good = parsed.where(F.col("reason").isNull())
     sinks.overwrite_days(activity.first_startup_per_device_day(good), dau_path)
+    if quarantine_path:
+        parsed.unpersist()
 
 
 def rebuild_dau_day(messages: DataFrame, day, dau_path: str) -> None:

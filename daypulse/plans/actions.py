@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from daypulse.functions import jsonlog
 from daypulse.operators import metrics
-from daypulse.operators.applog import drop_copies, events, startups
+from daypulse.operators.applog import drop_copies, events, materialize, startups, unpack
 from daypulse.sources import tables
 
 EVENT_COLUMNS = [
@@ -116,10 +116,15 @@ def orphan_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_devices_by_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten devices sending the most messages on any topic, with their share."""
     messages = tables.log_messages(spark, tables_dir)
-    obj = F.col("_obj")
-    mids = messages.select(
-        "topic", "kafka_partition", "kafka_offset", jsonlog.json_object(F.col("value")).alias("_obj")
-    ).select("topic", "kafka_partition", "kafka_offset", jsonlog.string_field(obj, "mid").alias("mid"))
+    parsed = materialize(
+        messages, ["topic", "kafka_partition", "kafka_offset"], jsonlog.read_fields(F.col("value"), ["mid"]), "_f"
+    )
+    mids = unpack(
+        parsed, ["topic", "kafka_partition", "kafka_offset"], jsonlog.field_kinds_and_texts(F.col("_f"), ["mid"])
+    ).select(
+        "topic", "kafka_partition", "kafka_offset",
+        F.when(F.col("_ok"), jsonlog.as_string(F.col("mid__kind"), F.col("mid__text"))).alias("mid"),
+    )
     mids = drop_copies(mids.where(F.col("mid").isNotNull() & (F.col("mid") != "")))
     per = mids.groupBy("mid").agg(F.count("*").alias("messages"))
     total = per.agg(F.sum("messages").alias("_total"))

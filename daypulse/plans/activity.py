@@ -64,6 +64,13 @@ def startup_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return drop_copies(out).drop("topic")
 
 
+def startup_reject_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Start-up-topic messages the start-up parse rejects, counted by reason (copies once)."""
+    parsed = parse_startups(tables.log_messages(spark, tables_dir))
+    bad = parsed.where(F.col("reason").isNotNull()).select("topic", "kafka_partition", "kafka_offset", "reason")
+    return drop_copies(bad).groupBy("reason").agg(F.count("*").alias("messages"))
+
+
 def dau_incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incremental DAU load against the seen-device set.
 
