@@ -16,8 +16,10 @@ from pyspark.sql import SparkSession
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
 # Settings every job relies on: UTC days, runtime re-planning with skew
-# handling, and no web UI.
+# handling, a RocksDB state store for large streaming state, and no web UI.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
