@@ -66,9 +66,7 @@ def test_watermark_drops_late_rows_and_evicts_state(spark, scratch):
     assert ("2024-01-01", "e") not in got
     assert {("2024-01-01", "a"), ("2024-01-01", "b"), ("2024-01-01", "c"), ("2024-01-01", "d")} <= set(got)
     assert {("2024-01-02", "a"), ("2024-01-02", "c"), ("2024-01-05", "a"), ("2024-01-05", "b")} <= set(got)
-    dropped = sum(p["stateOperators"][0].get("numRowsDroppedByWatermark", 0) for p in q.recentProgress
-                  if p.get("stateOperators"))
-    assert dropped >= 1
+    assert jobs.rows_dropped_as_late(q) >= 1
 
 
 def test_short_watermark_is_refused(spark, scratch):
