@@ -28,6 +28,17 @@ STARTUP_ROUTE = "startup"
 EVENT_ROUTE = "event"
 
 
+def with_receive_time(requests: DataFrame, column: str = "received_ms") -> DataFrame:
+    """Ensure a receive-time column: keep the source's own (replayable) time, else stamp the clock.
+
+    A source column, such as the landing time of the request, gives the same
+    stamp on every rerun; the clock is only a fallback for sources without one.
+    """
+    if column in requests.columns:
+        return requests
+    return requests.withColumn(column, tp.now_ms())
+
+
 def decode_bodies(requests: DataFrame) -> DataFrame:
     """Decode every body: ``seq``, ``received_ms``, ``reason``, ``log`` (text) and ``_log`` (VARIANT).
 

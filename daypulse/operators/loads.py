@@ -97,20 +97,25 @@ def replay_daily_loads(messages: DataFrame, seen: DataFrame, seen_path: str, dau
     seen set left by the one before. Each load's rows are tagged with
     ``load_day`` in the DAU table folder.
 
-    The distinct load days are a calendar-bounded list (one per day of
-    arrivals), the only thing brought to the driver.
+    Valid start-ups are parsed once and written as a table partitioned by
+    load day, so each load reads only its own partition. The distinct load
+    days are a calendar-bounded list (one per day of arrivals), the only
+    thing brought to the driver.
     """
     spark = messages.sparkSession
     create_seen_table(seen, seen_path)
+    arrivals_path = dau_path + "/_arrivals"
     arrived = (
         parse_startups(messages)
         .where(F.col("reason").isNull())
+        .drop("reason")
         .withColumn("load_day", tp.utc_date(F.unix_millis(F.col("kafka_time"))))
     )
-    arrived = _stable(arrived)
-    days = [r.load_day for r in arrived.select("load_day").distinct().orderBy("load_day").collect()]
+    arrived.write.mode("overwrite").partitionBy("load_day").parquet(arrivals_path)
+    stored = spark.read.schema(arrived.schema).parquet(arrivals_path)
+    days = [r.load_day for r in stored.select("load_day").distinct().orderBy("load_day").collect()]
     for day in days:
-        todays = arrived.where(F.col("load_day") == F.lit(day)).drop("load_day")
+        todays = stored.where(F.col("load_day") == F.lit(day)).drop("load_day")
         rows = incremental_load(todays, seen_path, dau_path + "/_load")
         sinks.append_days(
             rows.select("date", "mid", F.lit(day).cast("date").alias("load_day"), "ts"),

@@ -120,3 +120,11 @@ def test_fanout_lands_each_request_once(spark, scratch):
     assert topics.count() == 7 and quarantine.count() == 3 and archive.count() == 7
     assert topics.where(F.col("topic") == "app_startup").count() == 2
     assert routed.count() == len(bodies)
+
+
+def test_receive_time_falls_back_to_the_clock(spark):
+    no_time = spark.createDataFrame([(1, form('{"type":"startup"}'))], "seq bigint, body string")
+    stamped = intake.intake(intake.with_receive_time(no_time)).first()
+    assert stamped.route == "startup" and stamped.ts > 1_700_000_000_000
+    kept = intake.with_receive_time(requests(spark, ["x"]))
+    assert kept.first().received_ms == 9000
