@@ -72,39 +72,45 @@ def read_dau_table(spark: SparkSession, dau_path: str) -> DataFrame:
     return sinks.scan(spark, dau_path, sinks.DAU_TABLE, activity.DAU_COLUMNS)
 
 
-def incremental_load(startups: DataFrame, seen_path: str, dau_path: str) -> DataFrame:
+def incremental_load(startups: DataFrame, seen_path: str, dau_path: str, tags: dict | None = None) -> DataFrame:
     """Append start-ups of devices not yet counted that day, then record them as seen.
 
     ``startups`` are valid start-ups. Returns the appended rows (read from
     the checkpoint). Because the new pairs are, by construction, absent from
     the seen set, appending them keeps the set duplicate-free, and a rerun
-    after the merge appends nothing.
+    after the merge appends nothing. ``tags`` adds constant audit columns
+    (name -> value) to the appended rows.
     """
     spark = startups.sparkSession
     seen = read_seen_table(spark, seen_path)
     fresh = activity.drop_seen_devices(startups, seen)
-    rows = _stable(activity.first_startup_per_device_day(fresh))
+    rows = activity.first_startup_per_device_day(fresh)
+    for name, value in (tags or {}).items():
+        rows = rows.withColumn(name, F.lit(value))
+    rows = _stable(rows)
     sinks.append_days(rows, dau_path)
     sinks.append_days(rows.select("mid", "date"), seen_path)
     return rows
 
 
-def replay_daily_loads(messages: DataFrame, seen: DataFrame, seen_path: str, dau_path: str) -> None:
+def replay_daily_loads(messages: DataFrame, seen: DataFrame, seen_path: str, dau_path: str,
+                       arrivals_path: str | None = None) -> None:
     """Replay arrivals one UTC load day (day of ``kafka_time``) at a time.
 
     Starting from ``seen``, each load day runs ``incremental_load`` on the
     start-ups that arrived that day, in day order, so each load sees the
-    seen set left by the one before. Each load's rows are tagged with
-    ``load_day`` in the DAU table folder.
+    seen set left by the one before. Each load's rows carry their
+    ``load_day`` in the DAU table.
 
     Valid start-ups are parsed once and written as a table partitioned by
-    load day, so each load reads only its own partition. The distinct load
+    load day (at ``arrivals_path``, by default beside the seen table), so
+    each load reads only its own partition. The distinct load
     days are a calendar-bounded list (one per day of arrivals), the only
     thing brought to the driver.
     """
     spark = messages.sparkSession
     create_seen_table(seen, seen_path)
-    arrivals_path = dau_path + "/_arrivals"
+    arrivals_path = arrivals_path or seen_path + "_arrivals"
     arrived = (
         parse_startups(messages)
         .where(F.col("reason").isNull())
@@ -116,19 +122,13 @@ def replay_daily_loads(messages: DataFrame, seen: DataFrame, seen_path: str, dau
     days = [r.load_day for r in stored.select("load_day").distinct().orderBy("load_day").collect()]
     for day in days:
         todays = stored.where(F.col("load_day") == F.lit(day)).drop("load_day")
-        rows = incremental_load(todays, seen_path, dau_path + "/_load")
-        sinks.append_days(
-            rows.select("date", "mid", F.lit(day).cast("date").alias("load_day"), "ts"),
-            dau_path + "/_replay",
-            "load_day",
-        )
+        incremental_load(todays, seen_path, dau_path, {"load_day": day})
 
 
 def replay_result(spark: SparkSession, dau_path: str) -> DataFrame:
     """Rows appended by ``replay_daily_loads``: ``(date, mid, load_day, ts)``."""
     return sinks.scan(
-        spark, dau_path + "/_replay", "date DATE, mid STRING, ts BIGINT, load_day DATE",
-        ["date", "mid", "load_day", "ts"],
+        spark, dau_path, sinks.DAU_TABLE + ", load_day DATE", ["date", "mid", "load_day", "ts"]
     )
 
 
