@@ -148,18 +148,34 @@ def dau_users_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# HLL sketch size: 2^14 buckets, about 0.8% relative standard error once a
+# sketch leaves its exact (coupon list) mode.
+HLL_LG_K = 14
+
+
+def device_sketches(ups: DataFrame, keys: list[str]) -> DataFrame:
+    """A mergeable HLL sketch of the devices per group (bounded size, combinable across days)."""
+    return ups.groupBy(*keys).agg(F.hll_sketch_agg("mid", HLL_LG_K).alias("sketch"))
+
+
+def _estimate(sketch: str) -> F.Column:
+    return F.greatest(F.hll_sketch_estimate(sketch), F.lit(1)).cast("double")
+
+
 def dau_approx_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate daily active devices (HyperLogLog++, about 1% standard error)."""
-    return _startups(spark, tables_dir).groupBy("date").agg(
-        F.greatest(F.approx_count_distinct("mid", 0.01), F.lit(1)).cast("double").alias("dau_estimate")
-    )
+    """Approximate daily active devices from per-day HLL sketches.
+
+    Each map task builds partial sketches, so a hot device costs nothing
+    extra, and the sketches could be stored and merged for longer spans.
+    """
+    sketches = device_sketches(_startups(spark, tables_dir), ["date"])
+    return sketches.select("date", _estimate("sketch").alias("dau_estimate"))
 
 
 def dau_approx_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct devices per day and area (a device counts in every area it used)."""
-    return _startups(spark, tables_dir).groupBy("date", "area").agg(
-        F.greatest(F.approx_count_distinct("mid", 0.01), F.lit(1)).cast("double").alias("devices_estimate")
-    )
+    sketches = device_sketches(_startups(spark, tables_dir), ["date", "area"])
+    return sketches.select("date", "area", _estimate("sketch").alias("devices_estimate"))
 
 
 def dau_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,7 +24,12 @@ def available() -> list[str]:
     )
 
 
+def with_definitions(select: str) -> str:
+    """``select`` preceded by the shared definitions as a WITH clause."""
+    common = "\n".join(ln for ln in _read("common.sql").splitlines() if not ln.startswith("--"))
+    return "WITH " + common + "\n" + select
+
+
 def statement(job: str) -> str:
     """The complete DuckDB statement for ``job``."""
-    common = "\n".join(ln for ln in _read("common.sql").splitlines() if not ln.startswith("--"))
-    return "WITH " + common + "\n" + _read(f"{job}.sql")
+    return with_definitions(_read(f"{job}.sql"))
