@@ -16,17 +16,12 @@ from pyspark import StorageLevel
 from daypulse.functions import timeparts as tp
 from daypulse.operators import activity
 from daypulse.operators.applog import parse_startups
-from daypulse.session import checkpoint_root
+from daypulse.session import stable
 from daypulse.sources import sinks
 
 STARTUP_QUARANTINE = ["kafka_partition", "kafka_offset", "kafka_time", "reason"]
 
 
-def _stable(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def load_dau_table(messages: DataFrame, dau_path: str, quarantine_path: str | None = None) -> None:
     """Parse start-up messages, quarantine invalid ones with their reason, and
     write one row per device-day to the DAU table.
@@ -87,7 +82,7 @@ def incremental_load(startups: DataFrame, seen_path: str, dau_path: str, tags: d
     rows = activity.first_startup_per_device_day(fresh)
     for name, value in (tags or {}).items():
         rows = rows.withColumn(name, F.lit(value))
-    rows = _stable(rows)
+    rows = stable(rows)
     sinks.append_days(rows, dau_path)
     sinks.append_days(rows.select("mid", "date"), seen_path)
     return rows

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from daypulse.functions import timeparts as tp
 from daypulse.operators import intake as ops
-from daypulse.operators.loads import _stable
-from daypulse.session import work_folder
+from daypulse.session import stable, work_folder
 from daypulse.sources import sinks, tables, topics
 
 # Topic names the intake publishes to.
@@ -27,7 +26,7 @@ def _intake(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.intake(tables.log_requests(spark, tables_dir))
 
 
-def write_intake(routed: DataFrame, base: str, fmt: str = "parquet", options: dict | None = None) -> None:
+def write_intake(routed: DataFrame, base: str, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
     """Archive, publish and quarantine routed requests under ``base``.
 
     ``routed`` is the output of ``operators.intake.intake``; it is checkpointed
@@ -35,8 +34,9 @@ def write_intake(routed: DataFrame, base: str, fmt: str = "parquet", options: di
     archive is JSON lines partitioned by UTC day; the topics get the stamped
     logs; quarantine keeps ``seq``, reason and receive time. Every write
     replaces what it covers, so a rerun over the same input adds nothing.
+    Returns the checkpointed routed rows.
     """
-    routed = _stable(routed)
+    routed = stable(routed)
     good = routed.where(F.col("route") != ops.QUARANTINE)
     archive = good.select(F.col("stamped").alias("value"), "date")
     (
@@ -82,7 +82,7 @@ def log_route(spark: SparkSession, tables_dir: str) -> DataFrame:
 def raw_log_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stamped log as one JSON line under its UTC receive day; written, then returned."""
     base = work_folder(spark, "raw_log_archive")
-    good = _stable(_intake(spark, tables_dir).where(F.col("reason").isNull()))
+    good = stable(_intake(spark, tables_dir).where(F.col("reason").isNull()))
     (
         good.select(F.col("stamped").alias("value"), "date")
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

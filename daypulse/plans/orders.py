@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 
 from daypulse.operators import metrics
 from daypulse.operators import orders as ops
-from daypulse.operators.loads import _stable
-from daypulse.session import work_folder
+from daypulse.session import stable, work_folder
 from daypulse.sources import sinks, tables, topics
 
 REPORT_DAY = "2026-03-10"
@@ -40,7 +39,7 @@ def _entries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_capture(entries: DataFrame, base: str, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
     """Publish captured order messages as JSON text to the order topic and quarantine undecodable rows."""
-    captured = _stable(ops.capture_orders(entries))
+    captured = stable(ops.capture_orders(entries))
     topics.publish(
         captured.select(F.lit(ORDER_TOPIC_NAME).alias("topic"), F.to_json("message").alias("value")),
         os.path.join(base, "topics"), fmt, options,
@@ -60,7 +59,7 @@ def load_order_table(messages: DataFrame, table_path: str, quarantine_path: str)
     The table is partitioned by ``create_date``; days present in the load
     are replaced, so a rerun over the same messages adds nothing.
     """
-    parsed = _stable(ops.parse_order_messages(messages))
+    parsed = stable(ops.parse_order_messages(messages))
     bad = parsed.where(F.col("reason").isNotNull()).select(*ops.ARRIVAL, "reason")
     sinks.write_records(bad, quarantine_path)
     valid = parsed.where(F.col("reason").isNull())

@@ -62,3 +62,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_folder(spark: SparkSession, job: str) -> str:
     """A new, unused folder for one run of ``job`` under the checkpoint root."""
     return os.path.join(checkpoint_root(spark), "daypulse", job, uuid.uuid4().hex)
+
+
+def stable(df):
+    """Materialise ``df`` with a reliable checkpoint in the shared checkpoint folder.
+
+    Cuts the lineage, so later jobs read the saved rows instead of
+    recomputing them (a lost executor cannot change what two writes see).
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from daypulse.functions import timeparts as tp
 from daypulse.operators import orders as order_ops
 from daypulse.operators.applog import startups
-from daypulse.session import checkpoint_root
+from daypulse.session import stable
 from daypulse.sources import sinks
 
 MICRO_BATCH = {"processingTime": "5 seconds"}
@@ -73,8 +73,7 @@ def _read(spark, path: str, schema: str, days: list) -> DataFrame:
 def merge_batch(batch: DataFrame, base: str) -> None:
     """Merge one micro-batch of arrivals into the state tables and refresh the touched days."""
     spark = batch.sparkSession
-    checkpoint_root(spark)
-    batch = batch.checkpoint(eager=True)
+    batch = stable(batch)
     # The days a batch touches: a calendar-bounded list.
     days = [r.date for r in batch.select("date").where(F.col("date").isNotNull()).distinct().collect()]
     if not days:
@@ -85,8 +84,8 @@ def merge_batch(batch: DataFrame, base: str) -> None:
     device_days = (
         _read(spark, dd_path, DEVICE_DAYS, days).select("date", "mid", "first_ts").unionByName(ups)
         .groupBy("date", "mid").agg(F.min("first_ts").alias("first_ts"))
-        .checkpoint(eager=True)
     )
+    device_days = stable(device_days)
     sinks.overwrite_days(device_days.select("mid", "first_ts", "date"), dd_path)
 
     known = spark.read.schema(ORDERS).parquet(ord_path).select("order_id") if _exists(spark, ord_path) else None
@@ -95,8 +94,7 @@ def merge_batch(batch: DataFrame, base: str) -> None:
     )
     if known is not None:
         new_orders = new_orders.join(known, "order_id", "left_anti")
-    sinks.append_days(new_orders.select("order_id", "create_hour", "total_amount", "date").checkpoint(eager=True),
-                      ord_path)
+    sinks.append_days(stable(new_orders.select("order_id", "create_hour", "total_amount", "date")), ord_path)
 
     dau = device_days.groupBy("date", tp.utc_hour(F.col("first_ts")).alias("hour")).agg(F.count("*").alias("dau"))
     amount = (
@@ -108,7 +106,7 @@ def merge_batch(batch: DataFrame, base: str) -> None:
         "hour", F.coalesce("dau", F.lit(0)).alias("dau"),
         F.coalesce("amount", F.lit(0).cast("decimal(18,2)")).alias("amount"), "date",
     )
-    sinks.overwrite_days(metrics.checkpoint(eager=True), met_path)
+    sinks.overwrite_days(stable(metrics), met_path)
 
 
 def metrics_stream(log_stream: DataFrame, order_stream: DataFrame, base: str, checkpoint: str,
