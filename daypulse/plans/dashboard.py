@@ -41,36 +41,54 @@ def _stack(values: dict[str, Column]) -> Column:
     )
 
 
-def _daily_parts(spark: SparkSession, tables_dir: str, day=None) -> tuple[DataFrame, DataFrame, DataFrame]:
-    ups = startups(tables.log_messages(spark, tables_dir))
+def _daily_parts(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Per-date daily actives, new devices and revenue.
+
+    Daily actives and first days both come from the distinct device-days,
+    so the start-ups are parsed and shuffled once and each device carries
+    at most one row per active day into the first-day aggregate.
+    """
+    days = activity.device_days(startups(tables.log_messages(spark, tables_dir)))
     orders = order_ops.order_facts(tables.order_messages(spark, tables_dir))
-    firsts = activity.first_days(ups)
-    if day is not None:
-        d = F.lit(day).cast("date")
-        ups = ups.where(F.col("date") == d)
-        firsts = activity.first_days(
-            startups(tables.log_messages(spark, tables_dir)).where(F.col("date") <= d)
-        ).where(F.col("first_date") == d)
-        orders = orders.where(F.col("create_date") == d)
-    dau = ups.select("date", "mid").distinct().groupBy("date").agg(F.count("*").alias("dau"))
-    new = firsts.groupBy(F.col("first_date").alias("date")).agg(F.count("*").alias("new_mid"))
+    dau = days.groupBy("date").agg(F.count("*").alias("dau"))
+    new = activity.first_days(days).groupBy(F.col("first_date").alias("date")).agg(F.count("*").alias("new_mid"))
     amount = orders.groupBy(F.col("create_date").alias("date")).agg(
         F.coalesce(F.sum("total_amount"), _zero()).cast("decimal(18,2)").alias("order_amount")
     )
     return dau, new, amount
 
 
+def _one_day_devices(spark: SparkSession, tables_dir: str, day) -> DataFrame:
+    """One row: ``dau`` and ``new_mid`` of ``day`` from a single pass over start-ups up to that day.
+
+    Per device: its first day (over history up to ``day``) and whether it was
+    active on ``day``; later days are filtered out right after parsing.
+    """
+    d = F.lit(day).cast("date")
+    ups = startups(tables.log_messages(spark, tables_dir)).where(F.col("date") <= d)
+    per_device = ups.groupBy("mid").agg(
+        F.min("date").alias("first_date"), F.max(F.col("date") == d).alias("active")
+    )
+    return per_device.agg(
+        F.count_if(F.col("active")).alias("dau"), F.count_if(F.col("first_date") == d).alias("new_mid")
+    )
+
+
 def realtime_total(spark: SparkSession, tables_dir: str, day: str = REPORT_DAY) -> DataFrame:
     """Dashboard summary of one day as three ordered rows.
 
-    Each measure is a scalar subquery over its day-filtered (partition- and
-    row-pruned) input, so the result has three rows even for an empty day.
+    Each measure is a scalar subquery, so the result has three rows even for
+    an empty day. Devices are counted in one pass over start-ups up to the
+    day; revenue reads the day's orders.
     """
-    dau, new, amount = _daily_parts(spark, tables_dir, day)
+    d = F.lit(day).cast("date")
+    devices = _one_day_devices(spark, tables_dir, day)
+    revenue = order_ops.order_facts(tables.order_messages(spark, tables_dir)).where(F.col("create_date") == d)
+    both = devices.select(F.struct("dau", "new_mid")).scalar()
     values = {
-        "dau": dau.agg(F.sum("dau")).scalar(),
-        "new_mid": new.agg(F.sum("new_mid")).scalar(),
-        "order_amount": amount.agg(F.sum("order_amount")).scalar(),
+        "dau": both.getField("dau"),
+        "new_mid": both.getField("new_mid"),
+        "order_amount": revenue.agg(F.sum("total_amount")).scalar(),
     }
     return spark.range(1).select(_stack(values).alias("r")).select("r.*")
 

@@ -5,7 +5,6 @@ import os
 import re
 import urllib.parse
 
-import pytest
 from pyspark.sql import functions as F
 
 from daypulse.operators import intake
