@@ -115,3 +115,29 @@ def test_first_valid_message_wins(spark):
     ]
     facts = ops.order_facts(order_messages(spark, msgs)).collect()
     assert len(facts) == 1 and facts[0].total_amount == Decimal("2.00")
+
+
+def test_order_table_load_rerun_adds_nothing(spark, scratch):
+    from daypulse.plans.orders import load_order_table
+
+    msgs = [
+        '{"id":"1","totalAmount":"2.00","createTime":"2024-01-01 00:00:00"}',
+        '{"id":"1","totalAmount":"2.00","createTime":"2024-01-01 00:00:00"}',
+        '{"id":"2","totalAmount":"x","createTime":"2024-01-02 00:00:00"}',
+        '{"id":"3","createTime":"2024-01-02 05:00:00"}',
+    ]
+    table, quarantine = f"{scratch}/orders", f"{scratch}/quarantine"
+    load_order_table(order_messages(spark, msgs), table, quarantine)
+    load_order_table(order_messages(spark, msgs), table, quarantine)
+    rows = spark.read.parquet(table).collect()
+    assert sorted(r.order_id for r in rows) == ["1", "3"]
+    assert {r.reason for r in spark.read.parquet(quarantine).collect()} == {"bad_amount"}
+
+
+def test_capture_publishes_json_messages(spark, scratch):
+    from daypulse.plans.orders import write_capture
+
+    captured = write_capture(ops.distinct_entries(change_entries(spark)), scratch)
+    published = [json.loads(r.value) for r in spark.read.parquet(f"{scratch}/topics").collect()]
+    assert len(published) == captured.count() == 6
+    assert sorted(m["id"] for m in published) == ["1", "2", "3", "4", "4", "5"]
