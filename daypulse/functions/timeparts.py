@@ -42,13 +42,32 @@ def minute_text(ms: Column) -> Column:
     return F.concat(utc_date(ms).cast("string"), F.lit(" "), utc_hour(ms), F.lit(":"), utc_minute(ms))
 
 
-def time_parts(ms: Column) -> dict[str, Column]:
-    """``event_time``, ``date``, ``hour`` and ``minute`` columns for ``ms``."""
+UTC = "UTC"
+
+
+def time_parts(ms: Column, zone: str = UTC) -> dict[str, Column]:
+    """``event_time``, ``date``, ``hour`` and ``minute`` columns for ``ms``.
+
+    Days are UTC by default. For a business time zone (an IANA name such as
+    ``Asia/Shanghai``) the parts are the local wall-clock day, hour and
+    minute in that zone, independent of the session time zone.
+    """
+    if zone == UTC:
+        return {
+            "event_time": event_time(ms),
+            "date": utc_date(ms),
+            "hour": utc_hour(ms),
+            "minute": utc_minute(ms),
+        }
+    # Shift the instant to the zone's wall clock, expressed again as epoch ms,
+    # and reuse the arithmetic parts on the shifted value.
+    wall = F.to_utc_timestamp(event_time(ms), F.lit("UTC"))
+    local_ms = F.unix_millis(F.from_utc_timestamp(wall, F.lit(zone)))
     return {
         "event_time": event_time(ms),
-        "date": utc_date(ms),
-        "hour": utc_hour(ms),
-        "minute": utc_minute(ms),
+        "date": utc_date(local_ms),
+        "hour": utc_hour(local_ms),
+        "minute": utc_minute(local_ms),
     }
 
 

@@ -51,13 +51,15 @@ def unpack(df: DataFrame, keep: list[str], fields: Column) -> DataFrame:
     return df.select(*keep, F.inline(F.array(fields)))
 
 
-def parse_app_logs(messages: DataFrame, log_type: str, strings: list[str], integers: list[str] = ()) -> DataFrame:
+def parse_app_logs(messages: DataFrame, log_type: str, strings: list[str], integers: list[str] = (),
+                   zone: str = tp.UTC) -> DataFrame:
     """Type every message of one log kind and give the first failed check.
 
     Output: the message location and ``kafka_time``, ``reason`` (null when
     valid; else ``bad_json``, ``bad_type``, ``no_mid`` or ``bad_ts``),
     ``mid``, the requested string and integer fields, ``ts`` and its
-    ``event_time``, ``date``, ``hour``, ``minute`` (null unless valid).
+    ``event_time``, ``date``, ``hour``, ``minute`` (null unless valid; days
+    in ``zone``, UTC by default).
 
     The value is parsed once, reading only the named fields (unknown fields
     such as large traces are skipped, not materialised); then each field's
@@ -91,32 +93,32 @@ def parse_app_logs(messages: DataFrame, log_type: str, strings: list[str], integ
         ts.alias("_ts"),
     )
     ms = F.when(F.col("reason").isNull(), F.col("_ts"))
-    parts = tp.time_parts(ms)
+    parts = tp.time_parts(ms, zone)
     return staged.select(
         *keep, "reason", "mid", *strings, *integers, ms.alias("ts"), *[v.alias(k) for k, v in parts.items()]
     )
 
 
-def parse_startups(messages: DataFrame) -> DataFrame:
+def parse_startups(messages: DataFrame, zone: str = tp.UTC) -> DataFrame:
     """All messages of the start-up topic, typed, with a ``reason`` for invalid ones."""
     topic = messages.where(F.col("topic") == STARTUP_TOPIC)
-    return parse_app_logs(topic, STARTUP_TYPE, STARTUP_DIMENSIONS)
+    return parse_app_logs(topic, STARTUP_TYPE, STARTUP_DIMENSIONS, zone=zone)
 
 
-def startups(messages: DataFrame) -> DataFrame:
+def startups(messages: DataFrame, zone: str = tp.UTC) -> DataFrame:
     """Valid start-ups only (every repeat kept; dedup is the caller's choice)."""
-    return parse_startups(messages).where(F.col("reason").isNull()).drop("reason")
+    return parse_startups(messages, zone).where(F.col("reason").isNull()).drop("reason")
 
 
-def parse_events(messages: DataFrame) -> DataFrame:
+def parse_events(messages: DataFrame, zone: str = tp.UTC) -> DataFrame:
     """All messages of the event topic, typed, with a ``reason`` for invalid ones."""
     topic = messages.where(F.col("topic") == EVENT_TOPIC)
-    return parse_app_logs(topic, EVENT_TYPE, EVENT_STRINGS, EVENT_INTEGERS)
+    return parse_app_logs(topic, EVENT_TYPE, EVENT_STRINGS, EVENT_INTEGERS, zone=zone)
 
 
-def events(messages: DataFrame) -> DataFrame:
+def events(messages: DataFrame, zone: str = tp.UTC) -> DataFrame:
     """Valid events only (every repeat kept)."""
-    return parse_events(messages).where(F.col("reason").isNull()).drop("reason")
+    return parse_events(messages, zone).where(F.col("reason").isNull()).drop("reason")
 
 
 def drop_copies(messages: DataFrame) -> DataFrame:

@@ -146,3 +146,13 @@ def test_seen_set_merge_is_idempotent(spark):
     once = activity.merge_seen_devices(seen, ups)
     twice = activity.merge_seen_devices(once, ups)
     assert once.count() == twice.count() == 9
+
+
+def test_business_zone_moves_the_day(spark):
+    # 2024-01-01 20:30 UTC is 2024-01-02 04:30 in a UTC+8 zone.
+    rows = [("app_startup", 0, 1, "2024-01-01 21:00", startup("a", "2024-01-01 20:30"))]
+    utc = startups(log_messages(spark, rows)).first()
+    local = startups(log_messages(spark, rows), zone="Asia/Shanghai").first()
+    assert (str(utc.date), utc.hour, utc.minute) == ("2024-01-01", "20", "30")
+    assert (str(local.date), local.hour, local.minute) == ("2024-01-02", "04", "30")
+    assert local.ts == utc.ts
