@@ -11,7 +11,7 @@ import os
 import duckdb
 import pytest
 
-from daypulse.plans import sql as cross_check
+from daypulse.plans import cross_check
 
 from .helpers import assert_same
 

@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from daypulse.plans import activity, actions, dashboard, intake, orders
-from daypulse.plans import sql as cross_check
+from daypulse.plans import cross_check
 from daypulse.sources import tables
 
 TABLES = ["log_messages", "log_requests", "change_entries", "order_messages", "dau_seen"]
