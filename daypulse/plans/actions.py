@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from daypulse.functions import jsonlog
 from daypulse.operators import metrics
-from daypulse.operators.applog import drop_copies, events, materialize, startups, unpack
+from daypulse.operators.applog import drop_copies, events, materialize, parse_events, startups, unpack
 from daypulse.sources import tables
 
 EVENT_COLUMNS = [
@@ -32,6 +32,13 @@ def _events(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFra
     return drop_copies(ev.select("topic", "kafka_partition", "kafka_offset", *columns))
 
 
+def event_reject_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event-topic messages the event parse rejects, counted by reason (copies once)."""
+    parsed = parse_events(tables.log_messages(spark, tables_dir))
+    bad = parsed.where(F.col("reason").isNotNull()).select("topic", "kafka_partition", "kafka_offset", "reason")
+    return drop_copies(bad).groupBy("reason").agg(F.count("*").alias("messages"))
+
+
 def event_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The event topic typed as a table of user actions with UTC time parts."""
     cols = [c for c in EVENT_COLUMNS if c not in ("kafka_partition", "kafka_offset")]
