@@ -6,12 +6,15 @@ needs state without expiry that can be revised, so each micro-batch is
 merged into three day-partitioned tables under ``base``:
 
 * ``device_days`` -- ``(date, mid, first_ts)``, merged with ``min``;
-* ``orders``      -- one row per order id (``create_date``, hour, amount);
+* ``orders``      -- one row per order id (``create_date``, hour, amount),
+  kept unique by the stream's own dedup state on ``order_id`` (no expiry)
+  and written per micro-batch, so a replayed batch rewrites its own rows;
 * ``metrics``     -- ``(date, hour, dau, amount)``, recomputed for the days
   the batch touched.
 
-Every step is idempotent (a min-merge, an anti-join on order id, a
-recomputation), so a micro-batch replayed after a failure changes nothing.
+Every step is idempotent (a min-merge, an overwrite of the batch's own
+order rows, a recomputation), so a micro-batch replayed after a failure
+changes nothing.
 Merged results are checkpointed before they overwrite the partitions they
 were read from. Only the days a batch touches are read and rewritten.
 """
@@ -33,7 +36,7 @@ from daypulse.sources import sinks
 MICRO_BATCH = {"processingTime": "5 seconds"}
 
 DEVICE_DAYS = "mid STRING, first_ts BIGINT, date DATE"
-ORDERS = "order_id STRING, create_hour STRING, total_amount DECIMAL(18,2), date DATE"
+ORDERS = "order_id STRING, create_hour STRING, total_amount DECIMAL(18,2), date DATE, batch BIGINT"
 METRICS = "hour STRING, dau BIGINT, amount DECIMAL(18,2), date DATE"
 
 ARRIVALS = (
@@ -50,7 +53,9 @@ def arrivals(log_stream: DataFrame, order_stream: DataFrame) -> DataFrame:
         F.lit(None).cast("decimal(18,2)").alias("total_amount"),
         "kafka_time", "kafka_partition", "kafka_offset",
     )
-    orders = order_ops.parse_order_messages(order_stream).where(F.col("reason").isNull()).select(
+    valid = order_ops.parse_order_messages(order_stream).where(F.col("reason").isNull())
+    # Each order id once, for as long as the stream runs (state in the checkpoint).
+    orders = valid.dropDuplicates(["order_id"]).select(
         F.lit("order").alias("kind"), F.col("create_date").alias("date"),
         F.lit(None).cast("string").alias("mid"), F.lit(None).cast("bigint").alias("ts"),
         "order_id", "create_hour", "total_amount", "kafka_time", "kafka_partition", "kafka_offset",
@@ -70,7 +75,7 @@ def _read(spark, path: str, schema: str, days: list) -> DataFrame:
     return spark.read.schema(schema).parquet(path).where(F.col("date").isin(days))
 
 
-def merge_batch(batch: DataFrame, base: str) -> None:
+def merge_batch(batch: DataFrame, base: str, batch_id: int = 0) -> None:
     """Merge one micro-batch of arrivals into the state tables and refresh the touched days."""
     spark = batch.sparkSession
     batch = stable(batch)
@@ -88,13 +93,13 @@ def merge_batch(batch: DataFrame, base: str) -> None:
     device_days = stable(device_days)
     sinks.overwrite_days(device_days.select("mid", "first_ts", "date"), dd_path)
 
-    known = spark.read.schema(ORDERS).parquet(ord_path).select("order_id") if _exists(spark, ord_path) else None
-    new_orders = order_ops.first_per_order(
-        batch.where(F.col("kind") == "order"), ["date", "create_hour", "total_amount"]
+    new_orders = batch.where(F.col("kind") == "order").select(
+        "order_id", "create_hour", "total_amount", "date", F.lit(batch_id).cast("bigint").alias("batch")
+    )
+    (
+        new_orders.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("date", "batch").parquet(ord_path)
     )
-    if known is not None:
-        new_orders = new_orders.join(known, "order_id", "left_anti")
-    sinks.append_days(stable(new_orders.select("order_id", "create_hour", "total_amount", "date")), ord_path)
 
     dau = device_days.groupBy("date", tp.utc_hour(F.col("first_ts")).alias("hour")).agg(F.count("*").alias("dau"))
     amount = (
@@ -114,7 +119,7 @@ def metrics_stream(log_stream: DataFrame, order_stream: DataFrame, base: str, ch
     """Start the hourly metrics stream over start-up and order messages."""
     return (
         arrivals(log_stream, order_stream).writeStream
-        .foreachBatch(lambda df, _batch_id: merge_batch(df, base))
+        .foreachBatch(lambda df, batch_id: merge_batch(df, base, batch_id))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or MICRO_BATCH))
         .start()
