@@ -5,12 +5,16 @@ the day, and each order id counts once, however late anything arrives. That
 needs state without expiry that can be revised, so each micro-batch is
 merged into three day-partitioned tables under ``base``:
 
-* ``device_days`` -- ``(date, mid, first_ts)``, merged with ``min``;
+* ``device_days`` -- ``(date, mid, first_ts)``, merged with ``min``, split
+  into hash buckets of ``mid`` so a batch rewrites only the buckets it
+  touches;
+* ``hourly_parts`` -- first-seen device counts per (date, bucket, hour),
+  recomputed for the touched buckets;
 * ``orders``      -- one row per order id (``create_date``, hour, amount),
   kept unique by the stream's own dedup state on ``order_id`` (no expiry)
   and written per micro-batch, so a replayed batch rewrites its own rows;
 * ``metrics``     -- ``(date, hour, dau, amount)``, recomputed for the days
-  the batch touched.
+  the batch touched from the small hourly parts and that day's orders.
 
 Every step is idempotent (a min-merge, an overwrite of the batch's own
 order rows, a recomputation), so a micro-batch replayed after a failure
@@ -35,7 +39,10 @@ from daypulse.sources import sinks
 
 MICRO_BATCH = {"processingTime": "5 seconds"}
 
-DEVICE_DAYS = "mid STRING, first_ts BIGINT, date DATE"
+DEVICE_DAYS = "mid STRING, first_ts BIGINT, date DATE, bucket INT"
+HOURLY_PARTS = "hour STRING, dau BIGINT, date DATE, bucket INT"
+# Hash buckets of device ids within a day of state.
+BUCKETS = 32
 ORDERS = "order_id STRING, create_hour STRING, total_amount DECIMAL(18,2), date DATE, batch BIGINT"
 METRICS = "hour STRING, dau BIGINT, amount DECIMAL(18,2), date DATE"
 
@@ -75,23 +82,43 @@ def _read(spark, path: str, schema: str, days: list) -> DataFrame:
     return spark.read.schema(schema).parquet(path).where(F.col("date").isin(days))
 
 
-def merge_batch(batch: DataFrame, base: str, batch_id: int = 0) -> None:
+def _bucket(mid: F.Column, buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64(mid), F.lit(buckets)).cast("int")
+
+
+def merge_batch(batch: DataFrame, base: str, batch_id: int = 0, buckets: int = BUCKETS) -> None:
     """Merge one micro-batch of arrivals into the state tables and refresh the touched days."""
     spark = batch.sparkSession
-    batch = stable(batch)
-    # The days a batch touches: a calendar-bounded list.
+    batch = stable(batch.withColumn("bucket", _bucket(F.col("mid"), buckets)))
+    # The days and (day, bucket) pairs a batch touches: bounded by the calendar and the bucket count.
     days = [r.date for r in batch.select("date").where(F.col("date").isNotNull()).distinct().collect()]
     if not days:
         return
-    dd_path, ord_path, met_path = (os.path.join(base, n) for n in ("device_days", "orders", "metrics"))
-
-    ups = batch.where(F.col("kind") == "startup").select("date", "mid", F.col("ts").alias("first_ts"))
-    device_days = (
-        _read(spark, dd_path, DEVICE_DAYS, days).select("date", "mid", "first_ts").unionByName(ups)
-        .groupBy("date", "mid").agg(F.min("first_ts").alias("first_ts"))
+    ups = batch.where(F.col("kind") == "startup").select("date", "bucket", "mid", F.col("ts").alias("first_ts"))
+    touched = ups.select("date", "bucket").distinct()
+    touched_buckets = [r.bucket for r in touched.select("bucket").distinct().collect()]
+    dd_path, parts_path, ord_path, met_path = (
+        os.path.join(base, n) for n in ("device_days", "hourly_parts", "orders", "metrics")
     )
-    device_days = stable(device_days)
-    sinks.overwrite_days(device_days.select("mid", "first_ts", "date"), dd_path)
+
+    if touched_buckets:
+        existing = _read(spark, dd_path, DEVICE_DAYS, days).where(F.col("bucket").isin(touched_buckets))
+        existing = existing.join(touched, ["date", "bucket"], "left_semi")
+        device_days = stable(
+            existing.select("date", "bucket", "mid", "first_ts").unionByName(ups)
+            .groupBy("date", "bucket", "mid").agg(F.min("first_ts").alias("first_ts"))
+        )
+        (
+            device_days.select("mid", "first_ts", "date", "bucket").write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic").partitionBy("date", "bucket").parquet(dd_path)
+        )
+        parts = device_days.groupBy("date", "bucket", tp.utc_hour(F.col("first_ts")).alias("hour")).agg(
+            F.count("*").alias("dau")
+        )
+        (
+            parts.select("hour", "dau", "date", "bucket").write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic").partitionBy("date", "bucket").parquet(parts_path)
+        )
 
     new_orders = batch.where(F.col("kind") == "order").select(
         "order_id", "create_hour", "total_amount", "date", F.lit(batch_id).cast("bigint").alias("batch")
@@ -101,14 +128,14 @@ def merge_batch(batch: DataFrame, base: str, batch_id: int = 0) -> None:
         .partitionBy("date", "batch").parquet(ord_path)
     )
 
-    dau = device_days.groupBy("date", tp.utc_hour(F.col("first_ts")).alias("hour")).agg(F.count("*").alias("dau"))
+    dau = _read(spark, parts_path, HOURLY_PARTS, days).groupBy("date", "hour").agg(F.sum("dau").alias("dau"))
     amount = (
         _read(spark, ord_path, ORDERS, days)
         .groupBy("date", F.col("create_hour").alias("hour"))
         .agg(F.coalesce(F.sum("total_amount"), F.lit(0).cast("decimal(18,2)")).cast("decimal(18,2)").alias("amount"))
     )
     metrics = dau.join(amount, ["date", "hour"], "full").select(
-        "hour", F.coalesce("dau", F.lit(0)).alias("dau"),
+        "hour", F.coalesce("dau", F.lit(0)).cast("bigint").alias("dau"),
         F.coalesce("amount", F.lit(0).cast("decimal(18,2)")).alias("amount"), "date",
     )
     sinks.overwrite_days(stable(metrics), met_path)
