@@ -97,3 +97,16 @@ def test_metrics_stream_uses_smallest_ts_hour(spark, scratch):
     assert jan1 == {"08": (1, 0.0), "09": (0, 15.1), "10": (1, 0.0), "12": (1, 0.0), "22": (1, 0.0), "23": (1, 0.0)}
     assert sum(v[0] for v in got.values()) == 9
     assert ms("2024-01-01 00:00") > 0
+
+
+def test_earliest_start_up_per_closed_day(spark, scratch):
+    landing, out, ckpt = (os.path.join(scratch, n) for n in ("landing", "out", "ckpt"))
+    land(spark, landing, [0, 1, 2, 3])
+    run(spark, landing, lambda s: jobs.dau_stream_earliest(s, out, ckpt, trigger=ONCE))
+    land(spark, landing, [4, 5])
+    run(spark, landing, lambda s: jobs.dau_stream_earliest(s, out, ckpt, trigger=ONCE))
+    rows = {(str(r.date), r.mid): r.kafka_offset for r in spark.read.parquet(out).collect()}
+    # Jan 1 and Jan 2 are closed once Jan 5 data moves the watermark; their rows are the earliest.
+    assert rows[("2024-01-01", "a")] == 4 and rows[("2024-01-01", "c")] == 6
+    assert {k for k in rows if k[0] == "2024-01-01"} == {("2024-01-01", m) for m in "abcd"}
+    assert rows[("2024-01-02", "a")] == 9 and rows[("2024-01-02", "c")] == 7
