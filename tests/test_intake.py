@@ -63,7 +63,7 @@ def test_decode_reasons_in_order(spark):
 
 
 def _python_decode(body):
-    """Brute-force reference of the decoding rules, one body at a time."""
+    """Brute-force version of the decoding rules, one body at a time."""
     if body is None or body == "":
         return "no_body", None
     fields = [f for f in body.split("&") if f.split("=", 1)[0] == "log"]
