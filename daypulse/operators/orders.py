@@ -68,37 +68,38 @@ def after_image_message(image: Column) -> Column:
     return F.map_from_entries(first_of_key)
 
 
-def capture_orders(entries: DataFrame) -> DataFrame:
-    """One order message per inserted row: ``seq``, ``row_index``, ``order_id``, ``message``.
+def capture_rows(entries: DataFrame) -> DataFrame:
+    """One order message per inserted row, with a ``reason`` when the row cannot be decoded.
 
-    Narrow and map-only after the copy removal: ``posexplode`` flattens
-    multi-row entries in place.
+    Output: ``seq``, ``row_index``, ``order_id``, ``message`` and ``reason``
+    (``no_after_image``: no after-image columns; ``unnamed_column``: a column
+    without a name; null otherwise). Narrow and map-only: ``posexplode``
+    flattens multi-row entries in place.
     """
     inserts = table_changes(entries, INSERT)
     rows = inserts.select("seq", F.posexplode("rows").alias("row_index", "row"))
     after = F.col("row.after")
+    reason = (
+        F.when(F.coalesce(F.size(after), F.lit(0)) == 0, F.lit("no_after_image"))
+        .when(F.exists(after, lambda c: c["name"].isNull()), F.lit("unnamed_column"))
+    )
     return rows.select(
         "seq",
         F.col("row_index").cast("int").alias("row_index"),
         image_value(after, "id").alias("order_id"),
         after_image_message(after).alias("message"),
+        reason.alias("reason"),
     )
 
 
-def capture_rejects(entries: DataFrame) -> DataFrame:
-    """Kept insert entries whose rows cannot be decoded, with a reason.
+def capture_orders(entries: DataFrame) -> DataFrame:
+    """One order message per inserted row: ``seq``, ``row_index``, ``order_id``, ``message``."""
+    return capture_rows(entries).drop("reason")
 
-    ``no_after_image``: a row without after-image columns; ``unnamed_column``:
-    a column without a name. Such rows still produce a (partial) message.
-    """
-    inserts = table_changes(entries, INSERT)
-    rows = inserts.select("seq", F.posexplode("rows").alias("row_index", "row"))
-    after = F.col("row.after")
-    reason = (
-        F.when(F.coalesce(F.size(after), F.lit(0)) == 0, F.lit("no_after_image"))
-        .when(F.exists(after, lambda c: c["name"].isNull()), F.lit("unnamed_column"))
-    )
-    return rows.select("seq", "row_index", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+def capture_rejects(entries: DataFrame) -> DataFrame:
+    """Inserted rows that cannot be decoded, with their reason; they still produce a (partial) message."""
+    return capture_rows(entries).where(F.col("reason").isNotNull()).select("seq", "row_index", "reason")
 
 
 # --- order facts ----------------------------------------------------------

@@ -38,14 +38,19 @@ def _entries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_capture(entries: DataFrame, base: str, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
-    """Publish captured order messages as JSON text to the order topic and quarantine undecodable rows."""
-    captured = stable(ops.capture_orders(entries))
+    """Publish captured order messages as JSON text to the order topic and quarantine undecodable rows.
+
+    Both outputs come from one checkpointed pass over the entries. Returns
+    the captured messages.
+    """
+    rows = stable(ops.capture_rows(entries))
     topics.publish(
-        captured.select(F.lit(ORDER_TOPIC_NAME).alias("topic"), F.to_json("message").alias("value")),
+        rows.select(F.lit(ORDER_TOPIC_NAME).alias("topic"), F.to_json("message").alias("value")),
         os.path.join(base, "topics"), fmt, options,
     )
-    sinks.write_records(ops.capture_rejects(entries), os.path.join(base, "quarantine"))
-    return captured
+    bad = rows.where(F.col("reason").isNotNull()).select("seq", "row_index", "reason")
+    sinks.write_records(bad, os.path.join(base, "quarantine"))
+    return rows.drop("reason")
 
 
 def order_capture(spark: SparkSession, tables_dir: str) -> DataFrame:
