@@ -78,8 +78,10 @@ def incremental_load(startups: DataFrame, seen_path: str, dau_path: str, tags: d
     """
     spark = startups.sparkSession
     seen = read_seen_table(spark, seen_path)
-    fresh = activity.drop_seen_devices(startups, seen)
-    rows = activity.first_startup_per_device_day(fresh)
+    # Reduce to one row per device-day first (partial aggregation collapses
+    # a hot device before any shuffle), then drop the pairs already seen:
+    # the anti join then carries one row per key on each side.
+    rows = activity.drop_seen_devices(activity.first_startup_per_device_day(startups), seen)
     for name, value in (tags or {}).items():
         rows = rows.withColumn(name, F.lit(value))
     rows = stable(rows)
@@ -139,7 +141,7 @@ def replay_equivalent(messages: DataFrame, seen: DataFrame) -> DataFrame:
         .where(F.col("reason").isNull())
         .withColumn("load_day", tp.utc_date(F.unix_millis(F.col("kafka_time"))))
     )
-    fresh = activity.drop_seen_devices(arrived, seen)
     first = F.min(F.struct("load_day", "ts", "kafka_partition", "kafka_offset")).alias("_f")
-    return fresh.groupBy("date", "mid").agg(first).select("date", "mid", "_f.load_day", "_f.ts")
+    reduced = arrived.groupBy("date", "mid").agg(first).select("date", "mid", "_f.load_day", "_f.ts")
+    return activity.drop_seen_devices(reduced, seen)
 
