@@ -68,3 +68,11 @@ def test_split_scans_are_not_redistributed(spark, scratch):
     assert "REPARTITION_BY_NUM" not in plan_text(spread(scan, ["seq"]))
     one = spark.read.parquet(os.path.join(scratch, "many")).coalesce(1)
     assert "REPARTITION_BY_NUM" in plan_text(spread(one, ["seq"]))
+
+
+def test_command_line_lists_every_job():
+    from daypulse.__main__ import jobs
+
+    names = set(jobs())
+    assert {"dau_by_day", "order_capture", "log_intake_fanout", "realtime_total", "event_parse"} <= names
+    assert all(not n.startswith("_") for n in names)
