@@ -236,6 +236,11 @@ def dau_by_version(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _dau_by_dimension(spark, tables_dir, "vs")
 
 
+def dau_by_app(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Device-days per day and app (``appid`` of the earliest start-up)."""
+    return _dau_by_dimension(spark, tables_dir, "appid")
+
+
 def dau_by_os(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Device-days per day and platform (``os`` of the earliest start-up)."""
     return _dau_by_dimension(spark, tables_dir, "os")
