@@ -71,13 +71,16 @@ def after_image_message(image: Column) -> Column:
 def capture_rows(entries: DataFrame) -> DataFrame:
     """One order message per inserted row, with a ``reason`` when the row cannot be decoded.
 
-    Output: ``seq``, ``row_index``, ``order_id``, ``message`` and ``reason``
+    Output: ``seq``, ``row_index``, ``order_id``, ``message``, ``reason``
     (``no_after_image``: no after-image columns; ``unnamed_column``: a column
-    without a name; null otherwise). Narrow and map-only: ``posexplode``
-    flattens multi-row entries in place.
+    without a name; null otherwise) and ``date`` (UTC day the statement ran).
+    Narrow and map-only: ``posexplode`` flattens multi-row entries in place.
     """
     inserts = table_changes(entries, INSERT)
-    rows = inserts.select("seq", F.posexplode("rows").alias("row_index", "row"))
+    rows = inserts.select(
+        "seq", tp.utc_date(F.unix_millis("execute_time")).alias("date"),
+        F.posexplode("rows").alias("row_index", "row"),
+    )
     after = F.col("row.after")
     reason = (
         F.when(F.coalesce(F.size(after), F.lit(0)) == 0, F.lit("no_after_image"))
@@ -89,12 +92,13 @@ def capture_rows(entries: DataFrame) -> DataFrame:
         image_value(after, "id").alias("order_id"),
         after_image_message(after).alias("message"),
         reason.alias("reason"),
+        "date",
     )
 
 
 def capture_orders(entries: DataFrame) -> DataFrame:
     """One order message per inserted row: ``seq``, ``row_index``, ``order_id``, ``message``."""
-    return capture_rows(entries).drop("reason")
+    return capture_rows(entries).drop("reason", "date")
 
 
 def capture_rejects(entries: DataFrame) -> DataFrame:

@@ -47,8 +47,9 @@ def write_intake(routed: DataFrame, base: str, fmt: str = "parquet", options: di
         F.when(F.col("route") == ops.STARTUP_ROUTE, F.lit(STARTUP_TOPIC_NAME))
         .otherwise(F.lit(EVENT_TOPIC_NAME)).alias("topic"),
         F.col("stamped").alias("value"),
+        "date",
     )
-    topics.publish(messages, os.path.join(base, "topics"), fmt, options)
+    topics.publish(messages, os.path.join(base, "topics"), fmt, options, day_column="date")
     bad = routed.where(F.col("route") == ops.QUARANTINE).select("seq", "reason", "received_ms", "date")
     sinks.overwrite_days(bad, os.path.join(base, "quarantine"))
     return routed

@@ -45,12 +45,12 @@ def write_capture(entries: DataFrame, base: str, fmt: str = "parquet", options:
     """
     rows = stable(ops.capture_rows(entries))
     topics.publish(
-        rows.select(F.lit(ORDER_TOPIC_NAME).alias("topic"), F.to_json("message").alias("value")),
-        os.path.join(base, "topics"), fmt, options,
+        rows.select(F.lit(ORDER_TOPIC_NAME).alias("topic"), F.to_json("message").alias("value"), "date"),
+        os.path.join(base, "topics"), fmt, options, day_column="date",
     )
     bad = rows.where(F.col("reason").isNotNull()).select("seq", "row_index", "reason")
     sinks.write_records(bad, os.path.join(base, "quarantine"))
-    return rows.drop("reason")
+    return rows.drop("reason", "date")
 
 
 def order_capture(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -127,3 +127,19 @@ def test_receive_time_falls_back_to_the_clock(spark):
     assert stamped.route == "startup" and stamped.ts > 1_700_000_000_000
     kept = intake.with_receive_time(requests(spark, ["x"]))
     assert kept.first().received_ms == 9000
+
+
+def test_later_intake_keeps_earlier_days(spark, scratch):
+    day1 = spark.createDataFrame([(1, form('{"type":"startup"}'), 86_400_000)], tables.LOG_REQUESTS)
+    day2 = spark.createDataFrame([(2, form('{"type":"startup"}'), 2 * 86_400_000)], tables.LOG_REQUESTS)
+    write_intake(intake.intake(day1), scratch)
+    write_intake(intake.intake(day2), scratch)
+    assert spark.read.parquet(f"{scratch}/topics").count() == 2
+
+
+def test_topic_read_back(spark, scratch):
+    from daypulse.sources import topics
+
+    write_intake(intake.intake(requests(spark, [form(t) for t, _ in ROUTING])), scratch)
+    assert topics.read_topic(spark, f"{scratch}/topics", "app_startup").count() == 2
+    assert topics.read_topic(spark, f"{scratch}/topics", "app_event").count() == 5
