@@ -22,6 +22,11 @@ def form_field(body: Column, name: str) -> Column:
     return F.when(first.contains("="), F.substr(first, F.instr(first, "=") + 1)).when(first.isNotNull(), F.lit(""))
 
 
+# A '%' that does not start two hex digits; checked explicitly because the
+# built-in decoder also accepts a sign there (as in "%+2").
+BROKEN_ESCAPE = r"%(?![0-9A-Fa-f]{2})"
+
+
 def percent_decode(raw: Column) -> Column:
     """Percent-decoding with ``+`` as a space; null for a broken escape."""
-    return F.try_url_decode(raw)
+    return F.when(~raw.rlike(BROKEN_ESCAPE), F.try_url_decode(raw))

@@ -143,3 +143,9 @@ def test_topic_read_back(spark, scratch):
     write_intake(intake.intake(requests(spark, [form(t) for t, _ in ROUTING])), scratch)
     assert topics.read_topic(spark, f"{scratch}/topics", "app_startup").count() == 2
     assert topics.read_topic(spark, f"{scratch}/topics", "app_event").count() == 5
+
+
+def test_signed_escape_is_broken(spark):
+    # Made-up bodies: an escape with a sign is not two hex digits.
+    got = {r.seq: r.reason for r in intake.decode_bodies(requests(spark, ["log=%+2", "log=%7B%7D%-1"])).collect()}
+    assert got == {0: "bad_encoding", 1: "bad_encoding"}
