@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daypulse.llm import tables
-from daypulse.llm.textblocks import MESSAGE, TextBlocks, column, is_copy, least_by_key, messages, of_kind, spans
+from daypulse.llm.textblocks import MESSAGE, TextBlocks, column, is_copy, least_by_key, messages, of_kind, runs_by_text
 from daypulse.llm.wordarrays import NO_ID, RunHasher, Words, covered, found_in, group_starts, per_text, repeated, sliding_min
 
 WINDOW = 13
@@ -82,21 +82,9 @@ def remove(texts: pa.Table, sent: pa.Table) -> pa.Table:
     near_keys, near_first = least_by_key(np.concatenate([keys, far_keys]), np.concatenate([own, far_first]))
     gone.append(at[near_first[np.searchsorted(near_keys, keys)] < own])
     removed = covered(np.concatenate(gone), WINDOW, len(words))
-
-    # Repeats, cut where texts meet.
-    edge = np.zeros(len(words) + 1, dtype=bool)
-    edge[words.first] = True
-    first, last = spans(removed)
-    inner = np.flatnonzero(edge[: len(words)] & removed & np.concatenate([[False], removed[:-1]]))
-    first, last = np.sort(np.concatenate([first, inner])), np.sort(np.concatenate([last, inner])) - 1
-    begin = words.first[words.text[first]]
-    repeats = pa.ListArray.from_arrays(
-        np.searchsorted(first, words.first).astype(np.int32),
-        pa.StructArray.from_arrays([pa.array((first - begin).astype(np.int32)), pa.array((last - begin).astype(np.int32))], names=["first", "last"]),
-    )
     return pa.table({
         "doc_id": pa.array(docs, mask=docs == NO_ID), "n_words": words.counts, "n_removed": per_text(removed, words.first),
-        "repeats": repeats, "kept_text": joined_words(words, ~removed),
+        "repeats": runs_by_text(removed, words.first), "kept_text": joined_words(words, ~removed),
     })
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from daypulse.llm import tables
 from daypulse.llm.wordarrays import NO_ID, group_starts
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 
 MESSAGE = "block int, kind int, key long, value long, size long"
 COPY = 0  # key: a document whose whole text also stands in a document with a smaller id
@@ -92,3 +92,15 @@ def spans(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and end of each run of true flags."""
     edge = np.diff(np.concatenate([[0], flags.astype(np.int8), [0]]))
     return np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
+
+
+def runs_by_text(removed: np.ndarray, first: np.ndarray) -> pa.Array:
+    """For each text (``first[i]:first[i + 1]``), the first and last place of each run of true flags."""
+    edge = np.zeros(len(removed) + 1, dtype=bool)
+    edge[first] = True
+    inner = np.flatnonzero(edge[: len(removed)] & removed & np.concatenate([[False], removed[:-1]])[: len(removed)])
+    start, end = spans(removed)
+    start, end = np.sort(np.concatenate([start, inner])), np.sort(np.concatenate([end, inner])) - 1
+    begin = first[np.searchsorted(first, start, side="right") - 1]
+    pairs = pa.StructArray.from_arrays([pa.array((start - begin).astype(np.int32)), pa.array((end - begin).astype(np.int32))], names=["first", "last"])
+    return pa.ListArray.from_arrays(np.searchsorted(start, first).astype(np.int32), pairs)

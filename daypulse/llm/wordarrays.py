@@ -64,6 +64,15 @@ class RunHasher:
         return mix(run + (end - start).astype(U64) * U64(0xD6E8FEB86659FD93))
 
 
+def rolling_hash(values: np.ndarray, n: int) -> np.ndarray:
+    """Hash of every run of ``n`` values."""
+    if len(values) < n:
+        return np.zeros(0, dtype=U64)
+    sums = np.zeros(len(values) + 1, dtype=U64)
+    np.cumsum(values * _powers(_BASE, len(values))[: len(values)], out=sums[1:])
+    return mix((sums[n:] - sums[:-n]) * _powers(_INVERSE, len(values))[: len(sums) - n])
+
+
 def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The texts as one buffer, a space after each, and the offset of each text (null: empty)."""
     if isinstance(texts, pa.ChunkedArray):
