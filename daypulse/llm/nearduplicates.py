@@ -181,6 +181,15 @@ def verify(rows: pa.Table) -> pa.Table:
     return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
 
 
+def with_enough_in_common(sets: DataFrame) -> DataFrame:
+    """Leave out documents that have too many shingles to themselves to link with any other."""
+    shingles = sets.select("doc", F.explode("shingles").alias("shingle"))
+    alone = shingles.groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc").alias("of")).where("n = 1")
+    counts = alone.groupBy("of").agg(F.count("*").alias("alone"))
+    too_many = counts.join(sets.select("doc", "n_shingles"), F.col("of") == F.col("doc")).where(f"100 * (n_shingles - alone) < {PERCENT} * n_shingles")
+    return sets.join(too_many.select("of"), F.col("doc") == F.col("of"), "left_anti")
+
+
 def candidate_families(profiles: DataFrame) -> DataFrame:
     """Documents that share index entries, directly or over others: id and component."""
     entries = profiles.select("doc", F.explode("entries").alias("entry"))
@@ -202,7 +211,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     shared = blocks.meet(blocks.run(send_prefixes, None, COUNTED), count_shingles, COUNTED)
     profiles = tables.stable(blocks.run(profile, shared.withColumn("size", F.lit(0).cast("long")), PROFILE))
 
-    sets = profiles.where(F.size("entries") > 0).dropDuplicates(["doc"])
+    sets = tables.stable(with_enough_in_common(profiles.where(F.size("entries") > 0).dropDuplicates(["doc"])))
     families = tables.stable(candidate_families(sets))
     # A large family is compared in blocks of documents, each with itself and every other.
     parts = families.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_DOCS).cast("int").alias("parts"))
@@ -216,8 +225,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     with_words = profiles.where("n_shingles > 0").select(F.col("doc").alias("a"))
     found = connected_components(links.union(copies.join(with_words, "a", "left_semi")))
     result = profiles.join(found, profiles.doc == found.id, "left")
-    known = lambda c: F.when(c != NO_ID, c)
-    return result.select(known(F.col("doc")).alias("doc_id"), "n_shingles", known(F.coalesce("component", "doc")).alias("component_id"))
+    component = F.coalesce("component", "doc")
+    return result.select(F.when(F.col("doc") != NO_ID, F.col("doc")).alias("doc_id"), "n_shingles", F.when(component != NO_ID, component).alias("component_id"))
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
