@@ -182,8 +182,11 @@ def verify(rows: pa.Table) -> pa.Table:
 
 
 def with_enough_in_common(sets: DataFrame) -> DataFrame:
-    """Leave out documents that have too many shingles to themselves to link with any other."""
-    shingles = sets.select("doc", F.explode("shingles").alias("shingle"))
+    """Leave out documents that have too many shingles to themselves to link with any other.
+
+    48 bits of a shingle do here: where two share them, a candidate stays that could go.
+    """
+    shingles = sets.select("doc", F.explode("shingles").alias("shingle")).withColumn("shingle", F.col("shingle").bitwiseAND(F.lit((1 << 48) - 1)))
     alone = shingles.groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc").alias("of")).where("n = 1")
     counts = alone.groupBy("of").agg(F.count("*").alias("alone"))
     too_many = counts.join(sets.select("doc", "n_shingles"), F.col("of") == F.col("doc")).where(f"100 * (n_shingles - alone) < {PERCENT} * n_shingles")
