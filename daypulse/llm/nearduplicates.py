@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from daypulse.llm import tables
 from daypulse.llm.components import connected_components
-from daypulse.llm.textblocks import TextBlocks, column, is_copy, messages, of_kind
+from daypulse.llm.textblocks import KEYS, TextBlocks, column, is_copy, keys_of, messages, of_kind
 from daypulse.llm.wordarrays import LOWER, NO_ID, RunHasher, Words, group_starts, mix
 
 SHINGLE = 5
@@ -28,7 +28,6 @@ EXTENSION = 0.1  # of a set: what the prefix has beyond the part that may differ
 FREQUENT = 16  # documents that have a shingle in their prefix; from here on, pairs are indexed
 
 SHARED = 1
-COUNTED = "block int, kind int, key long, value long"
 PROFILE = "doc long, n_shingles long, entries array<long>, shingles array<long>"
 BLOCK_DOCS = 256
 
@@ -63,8 +62,7 @@ def send_prefixes(texts: pa.Table, sent: pa.Table) -> pa.Table:
     """Shingles in extended prefixes, each with the number of the block's documents that have it there."""
     sets = ShingleSets(texts.filter(pa.array(~is_copy(texts, sent))).column("text"))
     keys, counts = np.unique(sets.hashes[sets.in_prefix], return_counts=True)
-    block = texts.column("block")[0].as_py() if texts.num_rows else 0
-    return messages(np.full(len(keys), block), SHARED, keys.view(np.int64), counts).drop_columns(["size"])
+    return keys_of(texts, keys, counts)
 
 
 def count_shingles(rows: pa.Table) -> pa.Table:
@@ -75,8 +73,8 @@ def count_shingles(rows: pa.Table) -> pa.Table:
     totals = np.add.reduceat(column(rows, "value")[order], start)
     counts = np.empty(len(keys), dtype=np.int64)
     counts[order] = np.repeat(totals, np.diff(np.concatenate([start, [len(keys)]])))
-    rows = rows.set_column(rows.schema.get_field_index("value"), "value", pa.array(counts))
-    return rows.filter(pa.array(counts > 1))
+    several = counts > 1
+    return messages(column(rows, "block")[several], SHARED, keys[several], counts[several])
 
 
 def index_entries(sets: ShingleSets, keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -211,8 +209,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     with a null id gets null for its component unless links lead to another.
     """
     blocks = TextBlocks(docs, doc_id, text)
-    shared = blocks.meet(blocks.run(send_prefixes, None, COUNTED), count_shingles, COUNTED)
-    profiles = tables.stable(blocks.run(profile, shared.withColumn("size", F.lit(0).cast("long")), PROFILE))
+    shared = blocks.meet(blocks.run(send_prefixes, None, KEYS), count_shingles)
+    profiles = tables.stable(blocks.run(profile, shared, PROFILE))
 
     sets = tables.stable(with_enough_in_common(profiles.where(F.size("entries") > 0).dropDuplicates(["doc"])))
     families = tables.stable(candidate_families(sets))

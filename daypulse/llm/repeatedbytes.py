@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from daypulse.llm import tables
 from daypulse.llm.suffixarray import common_prefixes, suffix_array
-from daypulse.llm.textblocks import MESSAGE, TextBlocks, column, is_copy, least_by_key, messages, of_kind, runs_by_text, spans
+from daypulse.llm.textblocks import KEYS, TextBlocks, column, is_copy, keys_of, least_by_key, messages, of_kind, runs_by_text, spans
 from daypulse.llm.wordarrays import BYTE_CODES, NO_ID, RunHasher, found_in, group_starts, per_text, repeated, rolling_hash, sliding_min, text_bytes
 
 LENGTH = 50
@@ -27,7 +27,9 @@ SHARD_BYTES = 1 << 20
 
 SHARED_SHARD, REMOVED = 1, 2
 
-PIECES = "key long, block int, doc long, at long, size long, piece binary"
+# A piece, or a range without text that is already known to be repeated.
+PIECES = "key long, doc long, at long, size long, piece binary"
+GONE = "key long, value long, size long"
 RESULT = "doc_id long, n_bytes long, n_removed long, repeats array<struct<first: int, last: int>>, kept binary"
 
 
@@ -56,22 +58,19 @@ def originals(texts: pa.Table, sent: pa.Table) -> pa.Table:
     return texts.filter(pa.array(~is_copy(texts, sent)))
 
 
-def block_of(texts: pa.Table) -> int:
-    return texts.column("block")[0].as_py() if texts.num_rows else 0
-
-
 def send_shards(texts: pa.Table, sent: pa.Table) -> pa.Table:
     """Each shard that the block reaches, and whether two of its documents do."""
     pieces = Pieces(originals(texts, sent))
     keys, least = least_by_key(pieces.shard, pieces.doc)
     _, most = least_by_key(pieces.shard, -pieces.doc)
-    return messages(np.full(len(keys), block_of(texts)), SHARED_SHARD, keys.view(np.int64), (least != -most).astype(np.int64))
+    return keys_of(texts, keys, (least != -most).astype(np.int64))
 
 
 def join_shards(rows: pa.Table) -> pa.Table:
     """Tell each block which of its shards at least two documents reach."""
-    keys = column(rows, "key").view(np.uint64)
-    return rows.filter(pa.array(found_in(keys, repeated(keys)) | (column(rows, "value") > 0)))
+    block, keys = column(rows, "block"), column(rows, "key")
+    shared = found_in(keys.view(np.uint64), repeated(keys.view(np.uint64))) | (column(rows, "value") > 0)
+    return messages(block[shared], SHARED_SHARD, keys[shared])
 
 
 def send_pieces(texts: pa.Table, sent: pa.Table) -> pa.Table:
@@ -87,8 +86,8 @@ def send_pieces(texts: pa.Table, sent: pa.Table) -> pa.Table:
     offsets = np.concatenate([[0], np.cumsum(stored)]).astype(np.int32)
     text = pa.BinaryArray.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(offsets), pa.py_buffer(pieces.data[ranges(start, stored)])])
     return pa.table({
-        "key": pieces.shard[shared].view(np.int64), "block": np.full(len(size), block_of(texts), np.int32), "doc": doc,
-        "at": start - pieces.offsets[pieces.text[shared]], "size": size, "piece": text,
+        "key": pieces.shard[shared].view(np.int64), "doc": doc, "at": start - pieces.offsets[pieces.text[shared]],
+        "size": size - stored, "piece": text,
     })
 
 
@@ -114,18 +113,19 @@ def repeated_strings(pieces: pa.Array, docs: np.ndarray) -> tuple[np.ndarray, np
 
 
 def sort_shards(rows: pa.Table) -> pa.Table:
-    """Find the strings of each shard that a smaller document has, and tell the blocks."""
-    block, doc, at, size = (column(rows, c) for c in ("block", "doc", "at", "size"))
-    has_text = pc.binary_length(rows.column("piece")).to_numpy() > 0
-    gone = [np.stack([block, doc, at, size])[:, ~has_text]]
+    """Find the strings of each shard that a smaller document has: ranges of documents."""
+    doc, at, size = (column(rows, c) for c in ("doc", "at", "size"))
+    has_text = size == 0
+    gone = [np.stack([doc, at, size])[:, ~has_text]]
 
-    rows, block, doc, at, size = rows.filter(pa.array(has_text)), block[has_text], doc[has_text], at[has_text], size[has_text]
+    rows, doc, at = rows.filter(pa.array(has_text)), doc[has_text], at[has_text]
+    size = pc.binary_length(rows.column("piece")).to_numpy().astype(np.int64)
     if rows.num_rows:
         codes = rows.column("piece").combine_chunks().dictionary_encode()
         content = codes.indices.to_numpy()
         _, first = least_by_key(content, doc)
         later = first[content] < doc
-        gone.append(np.stack([block, doc, at, size])[:, later])
+        gone.append(np.stack([doc, at, size])[:, later])
 
         # One of each piece goes into the suffix array of its shard; a shard with a single piece has nothing to compare.
         _, one = np.unique(content, return_index=True)
@@ -143,9 +143,8 @@ def sort_shards(rows: pa.Table) -> pa.Table:
             low, high = (np.searchsorted(content[kept], some[piece], side=side) for side in ("left", "right"))
             row = kept[ranges(low, high - low)]
             start, length = np.repeat(start, high - low), np.repeat(length, high - low)
-            gone.append(np.stack([block[row], doc[row], at[row] + start, length]))
-    block, doc, at, size = np.concatenate(gone, axis=1)
-    return messages(block, REMOVED, doc, at, size)
+            gone.append(np.stack([doc[row], at[row] + start, length]))
+    return pa.table(list(np.concatenate(gone, axis=1)), names=["key", "value", "size"])
 
 
 def remove(texts: pa.Table, sent: pa.Table) -> pa.Table:
@@ -182,9 +181,9 @@ def remove_repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     every other.
     """
     blocks = TextBlocks(docs, doc_id, text)
-    shards = blocks.meet(blocks.run(send_shards, None, MESSAGE), join_shards)
-    gone = blocks.meet(blocks.run(send_pieces, shards, PIECES), sort_shards)
-    return blocks.run(remove, gone, RESULT)
+    shards = blocks.meet(blocks.run(send_shards, None, KEYS), join_shards)
+    gone = blocks.meet(blocks.run(send_pieces, shards, PIECES), sort_shards, GONE)
+    return blocks.run(remove, gone.withColumns({"block": blocks.block_of("key"), "kind": F.lit(REMOVED)}), RESULT)
 
 
 def document_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daypulse.llm import tables
-from daypulse.llm.textblocks import MESSAGE, TextBlocks, column, is_copy, least_by_key, messages, of_kind, runs_by_text
+from daypulse.llm.textblocks import KEYS, TextBlocks, column, is_copy, keys_of, least_by_key, messages, of_kind, runs_by_text
 from daypulse.llm.wordarrays import NO_ID, RunHasher, Words, covered, found_in, group_starts, per_text, repeated, sliding_min
 
 WINDOW = 13
@@ -39,13 +39,14 @@ def seeded_windows(words: Words) -> tuple[np.ndarray, np.ndarray]:
 def send_seeds(texts: pa.Table, sent: pa.Table) -> pa.Table:
     _, seeds = seeded_windows(Words(texts.filter(pa.array(~is_copy(texts, sent))).column("text")))
     seeds = np.unique(seeds[group_starts(seeds)])
-    return messages(np.full(len(seeds), texts.column("block")[0].as_py() if texts.num_rows else 0), SHARED_SEED, seeds.view(np.int64))
+    return keys_of(texts, seeds)
 
 
 def join_seeds(rows: pa.Table) -> pa.Table:
     """Tell each block which of its seeds another block has too."""
-    shared = repeated(column(rows, "key").view(np.uint64))
-    return rows.filter(pa.array(found_in(column(rows, "key").view(np.uint64), shared)))
+    block, keys = column(rows, "block"), column(rows, "key")
+    shared = found_in(keys.view(np.uint64), repeated(keys.view(np.uint64)))
+    return messages(block[shared], SHARED_SEED, keys[shared])
 
 
 def send_windows(texts: pa.Table, sent: pa.Table) -> pa.Table:
@@ -55,7 +56,7 @@ def send_windows(texts: pa.Table, sent: pa.Table) -> pa.Table:
     at, seeds = seeded_windows(words)
     at = at[found_in(seeds, np.sort(column(of_kind(sent, SHARED_SEED), "key").view(np.uint64)))]
     keys, first = least_by_key(RunHasher(words.hash)(at, at + WINDOW), column(own, "doc")[words.text[at]])
-    return messages(np.full(len(keys), texts.column("block")[0].as_py() if texts.num_rows else 0), EARLIER_WINDOW, keys.view(np.int64), first)
+    return keys_of(texts, keys, first)
 
 
 def join_windows(rows: pa.Table) -> pa.Table:
@@ -112,8 +113,8 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     document; a null id counts as larger than every other.
     """
     blocks = TextBlocks(docs, doc_id, text)
-    seeds = blocks.meet(blocks.run(send_seeds, None, MESSAGE), join_seeds)
-    windows = blocks.meet(blocks.run(send_windows, seeds, MESSAGE), join_windows)
+    seeds = blocks.meet(blocks.run(send_seeds, None, KEYS), join_seeds)
+    windows = blocks.meet(blocks.run(send_windows, seeds, KEYS), join_windows)
     return blocks.run(remove, windows, RESULT)
 
 

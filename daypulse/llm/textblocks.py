@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daypulse.llm import tables
@@ -24,6 +24,7 @@ from daypulse.llm.wordarrays import NO_ID, group_starts
 BLOCK_BYTES = 2 << 20
 
 MESSAGE = "block int, kind int, key long, value long, size long"
+KEYS = "block int, key long, value long"  # what blocks send out
 COPY = 0  # key: a document whose whole text also stands in a document with a smaller id
 
 
@@ -38,12 +39,15 @@ class TextBlocks:
         conf = docs.sparkSession.conf
         self.meeting_places = max(int(conf.get("spark.sql.shuffle.partitions")), self.count // 4)
 
-        block = F.pmod(F.xxhash64("doc"), F.lit(self.count)).cast("int").alias("block")
+        block = self.block_of("doc").alias("block")
         self.texts = docs.select(number.alias("doc"), F.col(text).alias("text")).select(block, "doc", "text")
         first = prints.where("size > 0").groupBy("print").agg(F.min("doc").alias("first"), F.count("*").alias("n")).where("n > 1")
         copies = prints.join(first, "print").where("doc > first")
         self.copies = copies.select(block, F.lit(COPY).alias("kind"), F.col("doc").alias("key"), F.col("first").alias("value"), F.lit(0).cast("long").alias("size"))
 
+    def block_of(self, doc: str) -> Column:
+        return F.pmod(F.xxhash64(doc), F.lit(self.count)).cast("int")
+
     def run(self, work: Callable[[pa.Table, pa.Table], pa.Table], messages: DataFrame | None, schema: str) -> DataFrame:
         """One pass: ``work(texts, messages)`` for each block; copies are always among the messages."""
         sent = self.copies if messages is None else self.copies.unionByName(messages)
@@ -72,6 +76,12 @@ def messages(block: np.ndarray, kind: int, key: np.ndarray, value: np.ndarray |
     })
 
 
+def keys_of(texts: pa.Table, key: np.ndarray, value: np.ndarray | None = None) -> pa.Table:
+    """What a block sends out: 64-bit hashes, each with a number."""
+    block = texts.column("block")[0].as_py() if texts.num_rows else 0
+    return pa.table({"block": np.full(len(key), block, np.int32), "key": key.view(np.int64), "value": np.zeros(len(key), np.int64) if value is None else value})
+
+
 def of_kind(sent: pa.Table, kind: int) -> pa.Table:
     return sent.filter(pa.array(column(sent, "kind") == kind))
 
