@@ -18,7 +18,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DIGITS = r"^[0-9]+$"
+DIGITS = r"^[0-9]+\z"
+
+# The text is parsed as the value of one field of a wrapper object. Anything after
+# the object breaks the wrapper, which a parser alone would ignore.
+_VALUE, _END = "_object_", "_end_"
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _wrapped(text: Column) -> Column:
+    return F.concat(F.lit(f'{{"{_VALUE}":'), text, F.lit(f',"{_END}":true}}'))
 
 
 def json_object(text: Column) -> Column:
@@ -27,7 +36,9 @@ def json_object(text: Column) -> Column:
     Arrays, scalars, ``null``, truncated text and objects with a repeated
     key all give null.
     """
-    return F.when(text.rlike(r"^\s*\{"), F.try_parse_json(text))
+    whole = F.try_parse_json(_wrapped(text))
+    complete = text.rlike(r"^\s*\{") & F.try_variant_get(whole, f"$.{_END}", "boolean")
+    return F.when(complete, F.variant_get(whole, f"$.{_VALUE}", "variant"))
 
 
 def _path(name: str) -> str:
@@ -75,9 +86,11 @@ def read_fields(text: Column, names: list[str]) -> Column:
     ``null`` are not objects. Fields not named are skipped by the parser,
     so large unknown fields cost a scan but no allocation.
     """
-    schema = ", ".join(f"`{n}` VARIANT" for n in names) + ", _corrupt_record STRING"
-    parsed = F.from_json(text, schema)
-    ok = parsed.isNotNull() & parsed["_corrupt_record"].isNull()
+    fields = ", ".join(f"`{n}`: VARIANT" for n in names)
+    whole = F.from_json(_wrapped(text), f"{_VALUE} STRUCT<{fields}>, {_END} BOOLEAN, _corrupt_record STRING", STRICT)
+    parsed = whole[_VALUE]
+    # A text that names the wrapper's own fields could close the object and start another.
+    ok = parsed.isNotNull() & whole[_END] & whole["_corrupt_record"].isNull() & ~text.rlike(f'"({_VALUE}|{_END})"')
     return F.struct(F.coalesce(ok, F.lit(False)).alias("_ok"), *[parsed[n].alias(n) for n in names])
 
 

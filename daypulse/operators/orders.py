@@ -23,8 +23,8 @@ ORDER_TABLE = "order_info"
 INSERT = "INSERT"
 UPDATE = "UPDATE"
 
-CREATE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-AMOUNT_PATTERN = r"^[0-9]+(\.[0-9]{1,2})?$"
+CREATE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
 ORDER_FIELDS = ["id", "userId", "totalAmount", "createTime"]
 ARRIVAL = ["kafka_time", "kafka_partition", "kafka_offset"]
 
@@ -59,7 +59,7 @@ def after_image_message(image: Column) -> Column:
     If two columns map to the same key, the first one wins.
     """
     entries = F.transform(
-        image, lambda c: F.struct(camel_case(c["name"]).alias("k"), F.when(~c["is_null"], c["value"]).alias("v"))
+        image, lambda c: F.struct(camel_case(c["name"]).alias("k"), F.when(~F.coalesce(c["is_null"], F.lit(False)), c["value"]).alias("v"))
     )
     keys = F.transform(entries, lambda e: e["k"])
     first_of_key = F.filter(
@@ -102,8 +102,8 @@ def capture_orders(entries: DataFrame) -> DataFrame:
 
 
 def capture_rejects(entries: DataFrame) -> DataFrame:
-    """Inserted rows that cannot be decoded, with their reason; they still produce a (partial) message."""
-    return capture_rows(entries).where(F.col("reason").isNotNull()).select("seq", "row_index", "reason")
+    """Inserted rows that cannot be decoded, with their reason and day; they are not published."""
+    return capture_rows(entries).where(F.col("reason").isNotNull()).select("seq", "row_index", "reason", "date")
 
 
 # --- order facts ----------------------------------------------------------

@@ -45,7 +45,7 @@ def write_capture(entries: DataFrame, base: str, fmt: str = "parquet", options:
     """
     rows = stable(ops.capture_rows(entries))
     topics.publish(
-        rows.select(F.lit(ORDER_TOPIC_NAME).alias("topic"), F.to_json("message").alias("value"), "date"),
+        rows.where(F.col("reason").isNull()).select(F.lit(ORDER_TOPIC_NAME).alias("topic"), F.to_json("message").alias("value"), "date"),
         os.path.join(base, "topics"), fmt, options, day_column="date",
     )
     bad = rows.where(F.col("reason").isNotNull()).select("seq", "row_index", "reason")
@@ -58,6 +58,13 @@ def order_capture(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_capture(_entries(spark, tables_dir), work_folder(spark, "order_capture"))
 
 
+def order_capture_reject_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inserted order rows that cannot form a message, per day and reason, over the current and the older change log."""
+    logs = [tables.change_entries(spark, tables_dir), tables.change_history(spark, tables_dir)]
+    current, older = (ops.capture_rejects(ops.distinct_entries(log)) for log in logs)
+    return current.unionByName(older).groupBy("date", "reason").agg(F.count("*").alias("rows"))
+
+
 def load_order_table(messages: DataFrame, table_path: str, quarantine_path: str) -> None:
     """Type order messages, quarantine bad ones, and write one row per order id.
 

@@ -34,6 +34,7 @@ SCHEMAS = {
     "log_messages": LOG_MESSAGES,
     "log_requests": LOG_REQUESTS,
     "change_entries": CHANGE_ENTRIES,
+    "change_history": CHANGE_ENTRIES,
     "order_messages": ORDER_MESSAGES,
     "dau_seen": DAU_SEEN,
 }
@@ -47,32 +48,9 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-# Columns that identify a landed row; copies of a row share them.
-IDENTITY = {
-    "log_messages": ["topic", "kafka_partition", "kafka_offset"],
-    "log_requests": ["seq"],
-    "change_entries": ["seq"],
-    "order_messages": ["kafka_partition", "kafka_offset"],
-    "dau_seen": ["date", "mid"],
-}
-
-
-def spread(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Give a scan at least the cluster's default parallelism.
-
-    A landed file with a single row group is read by one task, which would
-    then parse every JSON value alone. Such scans are hash-distributed on
-    the row identity, so copies of a row meet in one partition and a later
-    copy removal on those keys needs no second shuffle. Scans that already
-    have enough splits (any large table) are left exactly as they are.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target, *keys) if df.rdd.getNumPartitions() < target else df
-
-
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Scan one landed table with its declared schema."""
-    return spread(spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name)), IDENTITY[name])
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
 def log_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,6 +65,11 @@ def change_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "change_entries")
 
 
+def change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entries that an older capture client landed; their ``seq`` values are their own."""
+    return read_table(spark, tables_dir, "change_history")
+
+
 def order_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "order_messages")
 

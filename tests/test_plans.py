@@ -58,18 +58,6 @@ def test_first_row_per_device_uses_partial_aggregation(spark, data_dir):
     assert "Window" not in text
 
 
-def test_split_scans_are_not_redistributed(spark, scratch):
-    from daypulse.sources.tables import spread
-
-    many = spark.range(0, 1000, 1, 16).selectExpr("id AS seq")
-    many.write.parquet(os.path.join(scratch, "many"))
-    scan = spark.read.parquet(os.path.join(scratch, "many"))
-    assert scan.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
-    assert "REPARTITION_BY_NUM" not in plan_text(spread(scan, ["seq"]))
-    one = spark.read.parquet(os.path.join(scratch, "many")).coalesce(1)
-    assert "REPARTITION_BY_NUM" in plan_text(spread(one, ["seq"]))
-
-
 def test_command_line_lists_every_job():
     from daypulse.__main__ import jobs
 

@@ -1,5 +1,6 @@
 """Streaming jobs over a hand-built file stream, one file per micro-batch, across a restart."""
 
+import json
 import os
 import time
 
@@ -110,3 +111,34 @@ def test_earliest_start_up_per_closed_day(spark, scratch):
     assert rows[("2024-01-01", "a")] == 4 and rows[("2024-01-01", "c")] == 6
     assert {k for k in rows if k[0] == "2024-01-01"} == {("2024-01-01", m) for m in "abcd"}
     assert rows[("2024-01-02", "a")] == 9 and rows[("2024-01-02", "c")] == 7
+
+
+def lagging(spark, folder, schema, batches, start):
+    """Drain ``batches`` one after another, each in a run of its own that resumes the last."""
+    for number, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder + "/in")
+        start(spark.readStream.schema(schema).parquet(folder + "/in")).awaitTermination()
+
+
+def test_rows_far_behind_the_others_are_kept_once(spark, scratch):
+    event = json.dumps({"type": "event", "mid": "m", "evid": "addCart", "ts": ms("2026-03-10 12:00")})
+    times = ["2026-03-20 12:00", "2026-03-20 12:01", "2026-03-02 01:00"]
+    rows = [[("app_event", 0, n, ts(t), event)] * 2 for n, t in enumerate(times)]
+    lagging(spark, scratch + "/e", tables.LOG_MESSAGES, [*rows, rows[0]], lambda s: jobs.event_table_stream(s, scratch + "/e/out", scratch + "/e/c", trigger=ONCE))
+    assert sorted(r.kafka_offset for r in spark.read.parquet(scratch + "/e/out").collect()) == [0, 1, 2]
+
+    body = "log=%7B%22type%22%3A%22startup%22%7D"
+    rows = [[(n, body, ms(t))] * 2 for n, t in enumerate(times)]
+    lagging(spark, scratch + "/b", tables.LOG_REQUESTS, [*rows, rows[0]], lambda s: jobs.log_intake_stream(s, scratch + "/b/out", scratch + "/b/c", trigger=ONCE))
+    assert sorted(r.seq for r in spark.read.parquet(scratch + "/b/out/routed").collect()) == [0, 1, 2]
+
+    orders = [json.dumps({"id": str(n), "createTime": t + ":00", "totalAmount": "-5.00"}) for n, t in enumerate(times)]
+    rows = [[(0, n, ts("2026-03-21 00:00"), order)] for n, order in enumerate(orders)]
+    lagging(spark, scratch + "/o", tables.ORDER_MESSAGES, [*rows, rows[0]], lambda s: jobs.order_table_stream(s, scratch + "/o/out", scratch + "/o/c", trigger=ONCE))
+    assert sorted(r.order_id for r in spark.read.parquet(scratch + "/o/out").collect()) == ["0", "1", "2"]
+
+    image = [("id", "9", None)]
+    rows = [[(n, "f", n, ts(t), "shop", "order_info", "INSERT", [(None, image)])] for n, t in enumerate(times)]
+    lagging(spark, scratch + "/c", tables.CHANGE_ENTRIES, [*rows, rows[0]], lambda s: jobs.order_capture_stream(s, scratch + "/c/out", scratch + "/c/c", trigger=ONCE))
+    got = spark.read.parquet(scratch + "/c/out").collect()
+    assert sorted(r.seq for r in got) == [0, 1, 2] and {r.value for r in got} == {'{"id":"9"}'}
