@@ -182,7 +182,11 @@ def score_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", th
     both = features.join(known, features.doc_id == known.of, "left").drop("of")
 
     def some(which: str, n: int) -> pa.Table:
-        return both.where(which).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n).toArrow()
+        rows = both.where(which)
+        # A hash thins the rows out first, so that few more than n are sorted.
+        share = min(1.0, 1.2 * n / max(1, rows.count()))
+        thinned = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) <= F.lit(int(share * (1 << 20))))
+        return thinned.orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id").limit(n).toArrow()
 
     labelled = some("good is not null", LABELLED_ROWS)
     good = labelled.column("good").to_numpy().astype(float)

@@ -31,11 +31,11 @@ COPY = 0  # key: a document whose whole text also stands in a document with a sm
 class TextBlocks:
     """Documents in blocks, and which of them are whole copies of earlier ones."""
 
-    def __init__(self, docs: DataFrame, doc_id: str = "doc_id", text: str = "text", block_bytes: int = BLOCK_BYTES):
+    def __init__(self, docs: DataFrame, doc_id: str = "doc_id", text: str = "text"):
         number = F.coalesce(F.col(doc_id).cast("long"), F.lit(NO_ID))
         size = F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
         prints = tables.stable(docs.select(number.alias("doc"), size.alias("size"), F.unhex(F.sha2(F.col(text), 256)).alias("print")))
-        self.count = 1 + (prints.agg(F.sum("size")).first()[0] or 0) // block_bytes
+        self.count = 1 + (prints.agg(F.sum("size")).first()[0] or 0) // BLOCK_BYTES
         conf = docs.sparkSession.conf
         self.meeting_places = max(int(conf.get("spark.sql.shuffle.partitions")), self.count // 4)
 
