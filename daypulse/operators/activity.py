@@ -1,7 +1,7 @@
 """Daily active devices: first start-up per device-day, seen-device sets, new devices.
 
 Skew: one device may send a third of all logs. Every per-device step here is
-a hash aggregate (``min`` of a struct, ``groupBy().agg``) rather than a
+an aggregate (``min`` of a struct, ``groupBy().agg``) rather than a
 window over the device's rows, so each map task collapses a hot device to
 one row before the shuffle (partial aggregation), and no task ever holds one
 device's full history.
@@ -23,20 +23,21 @@ DAU_COLUMNS = [
 DEVICE_DAY = ["date", "mid"]
 
 
-def first_startup_per_device_day(startups: DataFrame) -> DataFrame:
+def first_startup_per_device_day(startups: DataFrame, dimensions: list[str] = STARTUP_DIMENSIONS) -> DataFrame:
     """One row per ``(date, mid)``: the start-up with the smallest ``(ts, kafka_partition, kafka_offset)``.
 
     ``min`` over a struct ordered as ``(ts, kafka_partition, kafka_offset,
     ...)`` picks exactly that row and is computed partially on the map side,
     so repeats and hot devices shrink before the shuffle on ``(date, mid)``.
+    Name the ``dimensions`` needed to carry no others through the shuffle.
     """
-    first = F.min(F.struct("ts", "kafka_partition", "kafka_offset", *STARTUP_DIMENSIONS)).alias("_first")
+    first = F.min(F.struct("ts", "kafka_partition", "kafka_offset", *dimensions)).alias("_first")
     return (
         startups.groupBy(*DEVICE_DAY)
         .agg(first)
         .select(*DEVICE_DAY, "_first.*")
         .select(
-            "date", "mid", *STARTUP_DIMENSIONS, "ts",
+            "date", "mid", *dimensions, "ts",
             tp.event_time(F.col("ts")).alias("event_time"),
             tp.utc_hour(F.col("ts")).alias("hour"),
             tp.utc_minute(F.col("ts")).alias("minute"),

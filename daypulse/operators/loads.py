@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark import StorageLevel
 
 from daypulse.functions import timeparts as tp
 from daypulse.operators import activity
@@ -20,6 +19,8 @@ from daypulse.session import stable
 from daypulse.sources import sinks
 
 STARTUP_QUARANTINE = ["kafka_partition", "kafka_offset", "kafka_time", "reason"]
+# Load id of the pairs a seen-device table starts with.
+INITIAL_LOAD = "initial"
 
 
 def load_dau_table(messages: DataFrame, dau_path: str, quarantine_path: str | None = None) -> None:
@@ -27,36 +28,33 @@ def load_dau_table(messages: DataFrame, dau_path: str, quarantine_path: str | No
     write one row per device-day to the DAU table.
 
     Days present in the input are replaced, others untouched, so a rerun over
-    the same messages leaves the table unchanged.
+    the same messages leaves the table unchanged. The input must hold all
+    start-ups of its days; ``incremental_load`` adds part of a day.
     """
     parsed = parse_startups(messages)
     if quarantine_path:
-        # Both writes read the parsed rows; a lost block is re-parsed from
-        # the (immutable) landed messages, so caching is enough here.
-        parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
-        bad = parsed.where(F.col("reason").isNotNull()).select(*STARTUP_QUARANTINE)
-        sinks.write_records(bad, quarantine_path)
+        day = tp.utc_date(F.unix_millis("kafka_time")).alias("date")
+        bad = parsed.where(F.col("reason").isNotNull()).select(*STARTUP_QUARANTINE, day)
+        sinks.overwrite_days(bad, quarantine_path)
     good = parsed.where(F.col("reason").isNull())
     sinks.overwrite_days(activity.first_startup_per_device_day(good), dau_path)
-    if quarantine_path:
-        parsed.unpersist()
 
 
 def rebuild_dau_day(messages: DataFrame, day, dau_path: str) -> None:
     """Recompute one day of the DAU table from all its start-ups; other days stay as they are.
 
     The day filter sits right after parsing, so only that day's start-ups
-    reach the shuffle.
+    reach the shuffle. A day without start-ups ends up empty.
     """
     good = parse_startups(messages).where(
         F.col("reason").isNull() & (F.col("date") == F.lit(day).cast("date"))
     )
-    sinks.overwrite_days(activity.first_startup_per_device_day(good), dau_path)
+    sinks.replace_day(activity.first_startup_per_device_day(good), dau_path, day)
 
 
 def create_seen_table(seen: DataFrame, seen_path: str) -> None:
     """Start a seen-device table from existing ``(date, mid)`` pairs."""
-    sinks.overwrite_days(seen.select("mid", "date").distinct(), seen_path)
+    sinks.overwrite_load(seen.select("mid", "date").distinct(), seen_path, INITIAL_LOAD)
 
 
 def read_seen_table(spark: SparkSession, seen_path: str) -> DataFrame:
@@ -67,26 +65,23 @@ def read_dau_table(spark: SparkSession, dau_path: str) -> DataFrame:
     return sinks.scan(spark, dau_path, sinks.DAU_TABLE, activity.DAU_COLUMNS)
 
 
-def incremental_load(startups: DataFrame, seen_path: str, dau_path: str, tags: dict | None = None) -> DataFrame:
-    """Append start-ups of devices not yet counted that day, then record them as seen.
+def incremental_load(startups: DataFrame, seen_path: str, dau_path: str, load_id: str) -> DataFrame:
+    """Add start-ups of devices not yet counted that day, then record them as seen.
 
-    ``startups`` are valid start-ups. Returns the appended rows (read from
-    the checkpoint). Because the new pairs are, by construction, absent from
-    the seen set, appending them keeps the set duplicate-free, and a rerun
-    after the merge appends nothing. ``tags`` adds constant audit columns
-    (name -> value) to the appended rows.
+    ``startups`` are valid start-ups. Returns the added rows (read from the
+    checkpoint). Both tables keep ``load_id``. A load looks only at pairs that
+    other loads have added and replaces its own, so one that stopped halfway
+    can simply run again under its id. Only the seen set's partitions of the
+    load's days are read.
     """
-    spark = startups.sparkSession
-    seen = read_seen_table(spark, seen_path)
     # Reduce to one row per device-day first (partial aggregation collapses
     # a hot device before any shuffle), then drop the pairs already seen:
     # the anti join then carries one row per key on each side.
-    rows = activity.drop_seen_devices(activity.first_startup_per_device_day(startups), seen)
-    for name, value in (tags or {}).items():
-        rows = rows.withColumn(name, F.lit(value))
-    rows = stable(rows)
-    sinks.append_days(rows, dau_path)
-    sinks.append_days(rows.select("mid", "date"), seen_path)
+    first = stable(activity.first_startup_per_device_day(startups))
+    seen = sinks.scan(startups.sparkSession, seen_path, sinks.SEEN_TABLE).where(F.col("load_id") != load_id)
+    rows = stable(activity.drop_seen_devices(first, sinks.on_days_of(seen, first)))
+    sinks.overwrite_load(rows, dau_path, load_id)
+    sinks.overwrite_load(rows.select("mid", "date"), seen_path, load_id)
     return rows
 
 
@@ -96,8 +91,8 @@ def replay_daily_loads(messages: DataFrame, seen: DataFrame, seen_path: str, dau
 
     Starting from ``seen``, each load day runs ``incremental_load`` on the
     start-ups that arrived that day, in day order, so each load sees the
-    seen set left by the one before. Each load's rows carry their
-    ``load_day`` in the DAU table.
+    seen set left by the one before. The load day is the load's id in the
+    DAU table.
 
     Valid start-ups are parsed once and written as a table partitioned by
     load day (at ``arrivals_path``, by default beside the seen table), so
@@ -119,14 +114,13 @@ def replay_daily_loads(messages: DataFrame, seen: DataFrame, seen_path: str, dau
     days = [r.load_day for r in stored.select("load_day").distinct().orderBy("load_day").collect()]
     for day in days:
         todays = stored.where(F.col("load_day") == F.lit(day)).drop("load_day")
-        incremental_load(todays, seen_path, dau_path, {"load_day": day})
+        incremental_load(todays, seen_path, dau_path, str(day))
 
 
 def replay_result(spark: SparkSession, dau_path: str) -> DataFrame:
     """Rows appended by ``replay_daily_loads``: ``(date, mid, load_day, ts)``."""
-    return sinks.scan(
-        spark, dau_path, sinks.DAU_TABLE + ", load_day DATE", ["date", "mid", "load_day", "ts"]
-    )
+    rows = sinks.scan(spark, dau_path, sinks.DAU_TABLE + ", load_id STRING")
+    return rows.select("date", "mid", F.col("load_id").cast("date").alias("load_day"), "ts")
 
 
 def replay_equivalent(messages: DataFrame, seen: DataFrame) -> DataFrame:

@@ -166,7 +166,7 @@ def first_per_order(orders: DataFrame, columns: list[str]) -> DataFrame:
     A ``min`` over a struct led by the arrival position, computed partially
     before the shuffle on ``order_id``.
     """
-    first = F.min(F.struct(*ARRIVAL, *columns)).alias("_first")
+    first = F.min(F.struct(*ARRIVAL, *[c for c in columns if c not in ARRIVAL])).alias("_first")
     return orders.groupBy("order_id").agg(first).select("order_id", *[F.col(f"_first.{c}") for c in columns])
 
 

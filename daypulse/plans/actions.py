@@ -134,12 +134,11 @@ def top_devices_by_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     mids = drop_copies(mids.where(F.col("mid").isNotNull() & (F.col("mid") != "")))
     per = mids.groupBy("mid").agg(F.count("*").alias("messages"))
-    total = per.agg(F.sum("messages").alias("_total"))
+    total = per.agg(F.sum("messages")).scalar()
     top = metrics.top_n(per, [F.desc("messages"), F.asc("mid")], 10)
-    # The grand total is a single row; joining on a constant key attaches it.
-    return top.withColumn("_k", F.lit(1)).join(total.withColumn("_k", F.lit(1)), "_k").select(
+    return top.select(
         F.col("rank").cast("int").alias("rank"), "mid", "messages",
-        (F.col("messages") / F.col("_total")).cast("double").alias("share"),
+        (F.col("messages") / total).cast("double").alias("share"),
     )
 
 

@@ -80,7 +80,7 @@ def dau_incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = work_folder(spark, "dau_incremental_load")
     seen_path, dau_path = os.path.join(base, "seen"), os.path.join(base, "dau")
     loads.create_seen_table(tables.dau_seen(spark, tables_dir), seen_path)
-    loads.incremental_load(_startups(spark, tables_dir), seen_path, dau_path)
+    loads.incremental_load(_startups(spark, tables_dir), seen_path, dau_path, "full")
     return loads.read_dau_table(spark, dau_path)
 
 
@@ -217,7 +217,7 @@ def dau_hour_map(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _dau_by_dimension(spark: SparkSession, tables_dir: str, dim: str) -> DataFrame:
-    first = activity.first_startup_per_device_day(_startups(spark, tables_dir))
+    first = activity.first_startup_per_device_day(_startups(spark, tables_dir), [dim])
     return first.groupBy("date", dim).agg(F.count("*").alias("devices"))
 
 

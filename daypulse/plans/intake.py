@@ -20,45 +20,50 @@ from daypulse.sources import sinks, tables, topics
 # Topic names the intake publishes to.
 STARTUP_TOPIC_NAME = "app_startup"
 EVENT_TOPIC_NAME = "app_event"
+# Load id of the jobs that take in a whole table at once.
+FULL_LOAD = "full"
 
 
 def _intake(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.intake(tables.log_requests(spark, tables_dir))
 
 
-def write_intake(routed: DataFrame, base: str, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
+def _archive(good: DataFrame, base: str, load_id: str) -> None:
+    """File stamped logs as JSON lines under their UTC day and load."""
+    lines = good.select(F.col("stamped").alias("value"), "date")
+    sinks.overwrite_load(lines, os.path.join(base, "archive"), load_id, fmt="text")
+
+
+def write_intake(routed: DataFrame, base: str, load_id: str, fmt: str = "parquet",
+                 options: dict | None = None) -> DataFrame:
     """Archive, publish and quarantine routed requests under ``base``.
 
     ``routed`` is the output of ``operators.intake.intake``; it is checkpointed
     first so that all three outputs come from the same stamped rows. The
     archive is JSON lines partitioned by UTC day; the topics get the stamped
-    logs; quarantine keeps ``seq``, reason and receive time. Every write
-    replaces what it covers, so a rerun over the same input adds nothing.
-    Returns the checkpointed routed rows.
+    logs; quarantine keeps ``seq``, reason and receive time. ``load_id`` names
+    the batch: other batches of the same day stay, and running a batch again
+    replaces its own output. Returns the checkpointed routed rows.
     """
     routed = stable(routed)
     good = routed.where(F.col("route") != ops.QUARANTINE)
-    archive = good.select(F.col("stamped").alias("value"), "date")
-    (
-        archive.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date").text(os.path.join(base, "archive"))
-    )
+    _archive(good, base, load_id)
     messages = good.select(
         F.when(F.col("route") == ops.STARTUP_ROUTE, F.lit(STARTUP_TOPIC_NAME))
         .otherwise(F.lit(EVENT_TOPIC_NAME)).alias("topic"),
         F.col("stamped").alias("value"),
         "date",
     )
-    topics.publish(messages, os.path.join(base, "topics"), fmt, options, day_column="date")
+    topics.publish(messages, os.path.join(base, "topics"), load_id, fmt, options)
     bad = routed.where(F.col("route") == ops.QUARANTINE).select("seq", "reason", "received_ms", "date")
-    sinks.overwrite_days(bad, os.path.join(base, "quarantine"))
+    sinks.overwrite_load(bad, os.path.join(base, "quarantine"), load_id)
     return routed
 
 
 def log_intake_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batch intake: archive, publish to the start-up or event topic, or quarantine each request."""
     base = work_folder(spark, "log_intake_fanout")
-    routed = write_intake(_intake(spark, tables_dir), base)
+    routed = write_intake(_intake(spark, tables_dir), base, FULL_LOAD)
     return routed.select("seq", "route", "reason", "ts", "log_type", "mid")
 
 
@@ -84,11 +89,7 @@ def raw_log_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stamped log as one JSON line under its UTC receive day; written, then returned."""
     base = work_folder(spark, "raw_log_archive")
     good = stable(_intake(spark, tables_dir).where(F.col("reason").isNull()))
-    (
-        good.select(F.col("stamped").alias("value"), "date")
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date").text(os.path.join(base, "archive"))
-    )
+    _archive(good, base, FULL_LOAD)
     return good.select("date", "seq", F.col("stamped").alias("line"))
 
 

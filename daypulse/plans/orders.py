@@ -14,6 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daypulse.functions import timeparts as tp
 from daypulse.operators import metrics
 from daypulse.operators import orders as ops
 from daypulse.session import stable, work_folder
@@ -37,25 +38,26 @@ def _entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.distinct_entries(tables.change_entries(spark, tables_dir))
 
 
-def write_capture(entries: DataFrame, base: str, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
+def write_capture(entries: DataFrame, base: str, load_id: str, fmt: str = "parquet",
+                  options: dict | None = None) -> DataFrame:
     """Publish captured order messages as JSON text to the order topic and quarantine undecodable rows.
 
-    Both outputs come from one checkpointed pass over the entries. Returns
-    the captured messages.
+    Both outputs come from one checkpointed pass over the entries. Running
+    the load ``load_id`` again replaces its own output only. Returns the
+    captured messages.
     """
     rows = stable(ops.capture_rows(entries))
-    topics.publish(
-        rows.where(F.col("reason").isNull()).select(F.lit(ORDER_TOPIC_NAME).alias("topic"), F.to_json("message").alias("value"), "date"),
-        os.path.join(base, "topics"), fmt, options, day_column="date",
-    )
-    bad = rows.where(F.col("reason").isNotNull()).select("seq", "row_index", "reason")
-    sinks.write_records(bad, os.path.join(base, "quarantine"))
+    good = rows.where(F.col("reason").isNull())
+    messages = good.select(F.lit(ORDER_TOPIC_NAME).alias("topic"), F.to_json("message").alias("value"), "date")
+    topics.publish(messages, os.path.join(base, "topics"), load_id, fmt, options)
+    bad = rows.where(F.col("reason").isNotNull()).select("seq", "row_index", "reason", "date")
+    sinks.overwrite_load(bad, os.path.join(base, "quarantine"), load_id)
     return rows.drop("reason", "date")
 
 
 def order_capture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inserted order rows of the change log as camelCase order messages; published to the order topic."""
-    return write_capture(_entries(spark, tables_dir), work_folder(spark, "order_capture"))
+    return write_capture(_entries(spark, tables_dir), work_folder(spark, "order_capture"), "full")
 
 
 def order_capture_reject_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,17 +68,21 @@ def order_capture_reject_report(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def load_order_table(messages: DataFrame, table_path: str, quarantine_path: str) -> None:
-    """Type order messages, quarantine bad ones, and write one row per order id.
+    """Type order messages, quarantine bad ones, and add the orders to the table, one row per order id.
 
-    The table is partitioned by ``create_date``; days present in the load
-    are replaced, so a rerun over the same messages adds nothing.
+    The table is partitioned by ``create_date``. The days of the new orders
+    are read back, and each id keeps its earliest message by arrival, so
+    batches may come in any order and a rerun adds nothing. Copies of an order
+    name the same creation time; an id is not looked up on other days.
     """
     parsed = stable(ops.parse_order_messages(messages))
-    bad = parsed.where(F.col("reason").isNotNull()).select(*ops.ARRIVAL, "reason")
-    sinks.write_records(bad, quarantine_path)
-    valid = parsed.where(F.col("reason").isNull())
-    facts = ops.first_per_order(valid, ops.ORDER_COLUMNS).select("order_id", *ops.ORDER_COLUMNS)
-    sinks.overwrite_days(facts, table_path, "create_date")
+    bad = parsed.where(F.col("reason").isNotNull()).select(
+        *ops.ARRIVAL, "reason", tp.utc_date(F.unix_millis("kafka_time")).alias("date")
+    )
+    sinks.merge_days(bad, quarantine_path, lambda rows: rows.dropDuplicates(["kafka_partition", "kafka_offset"]))
+    columns = [*ops.ORDER_COLUMNS, *ops.ARRIVAL]
+    valid = parsed.where(F.col("reason").isNull()).select("order_id", *columns)
+    sinks.merge_days(valid, table_path, lambda rows: ops.first_per_order(rows, columns), "create_date")
 
 
 def order_table_load(spark: SparkSession, tables_dir: str) -> DataFrame:

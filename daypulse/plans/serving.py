@@ -55,6 +55,13 @@ def order_amount(spark: SparkSession, orders_path: str, day) -> DataFrame:
     ).select(_day(day).alias("create_date"), "amount")
 
 
+def order_amount_by_hour(spark: SparkSession, orders_path: str, day) -> DataFrame:
+    """One day's revenue by creation hour, from its order-table partition."""
+    rows = order_table(spark, orders_path).where(F.col("create_date") == _day(day))
+    zero = F.lit(0).cast("decimal(18,2)")
+    return rows.groupBy("create_hour").agg(F.coalesce(F.sum("total_amount"), zero).cast("decimal(18,2)").alias("amount"))
+
+
 def realtime_total(spark: SparkSession, dau_path: str, orders_path: str, day) -> DataFrame:
     """The three-row dashboard summary of one day, served from the owned tables."""
     values = {

@@ -1,13 +1,23 @@
 """Table sinks and scans of the tables the jobs own.
 
-Owned tables are Parquet folders partitioned by day. Batch loads replace
-only the days they carry (dynamic partition overwrite), so rerunning a load
-adds no row; incremental loads append.
+Owned tables are Parquet folders partitioned by day. There are three ways to
+write them, and a rerun adds no row with any:
+
+* ``overwrite_days`` replaces the days it is given, which must be whole;
+* ``overwrite_load`` adds a load to the days and replaces only what the same
+  load wrote before;
+* ``merge_days`` reduces new rows together with the stored rows of their days.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from daypulse.session import stable
 
 # The DAU table: one row per (date, mid).
 DAU_TABLE = (
@@ -15,13 +25,15 @@ DAU_TABLE = (
     "ts BIGINT, event_time TIMESTAMP, hour STRING, minute STRING, "
     "kafka_partition INT, kafka_offset BIGINT, date DATE"
 )
-# The seen-device set: one row per (date, mid).
-SEEN_TABLE = "mid STRING, date DATE"
-# The order table: one row per order id.
+# The seen-device set: one row per (date, mid), with the load that added it.
+SEEN_TABLE = "mid STRING, date DATE, load_id STRING"
+# The order table: one row per order id, with the place of the message it comes from.
 ORDER_TABLE = (
     "order_id STRING, user_id STRING, total_amount DECIMAL(18,2), create_time TIMESTAMP, "
-    "create_hour STRING, create_date DATE"
+    "create_hour STRING, kafka_time TIMESTAMP, kafka_partition INT, kafka_offset BIGINT, create_date DATE"
 )
+# Days are told apart by their number modulo this when partitions are pruned.
+DAY_SLOTS = 4096
 
 
 def overwrite_days(df: DataFrame, path: str, day_column: str = "date") -> None:
@@ -34,20 +46,60 @@ def overwrite_days(df: DataFrame, path: str, day_column: str = "date") -> None:
     )
 
 
-def append_days(df: DataFrame, path: str, day_column: str = "date") -> None:
-    """Append ``df`` to a day-partitioned table."""
-    df.write.mode("append").partitionBy(day_column).parquet(path)
+def overwrite_load(df: DataFrame, path: str, load_id: str, keys: tuple[str, ...] = ("date",),
+                   fmt: str = "parquet", options: dict | None = None) -> None:
+    """Write one load's rows partitioned by ``keys`` and the load.
+
+    Other loads of the same day stay. Running the load again over the same
+    input replaces its own rows.
+    """
+    (
+        df.withColumn("load_id", F.lit(load_id))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*keys, "load_id")
+        .format(fmt)
+        .options(**(options or {}))
+        .save(path)
+    )
+
+
+def replace_day(df: DataFrame, path: str, day, day_column: str = "date") -> None:
+    """Make ``df`` the whole content of one day, also when it has no rows."""
+    df.drop(day_column).write.mode("overwrite").parquet(os.path.join(path, f"{day_column}={day}"))
+
+
+def merge_days(df: DataFrame, path: str, reduce: Callable[[DataFrame], DataFrame], day_column: str = "date") -> None:
+    """Rewrite the days that ``df`` holds with ``reduce(stored rows and new rows)``."""
+    spark = df.sparkSession
+    if exists(spark, path):
+        stored = spark.read.schema(df.schema).parquet(path)
+        df = df.unionByName(on_days_of(stored, df, day_column))
+    overwrite_days(stable(reduce(df)), path, day_column)
+
+
+def _slot(day: Column) -> Column:
+    return F.coalesce(F.pmod(F.unix_date(day), F.lit(DAY_SLOTS)), F.lit(-1))
+
+
+def on_days_of(table: DataFrame, rows: DataFrame, day_column: str = "date") -> DataFrame:
+    """``table`` without the day partitions that ``rows`` do not touch.
+
+    Days that lie a multiple of 4,096 days apart are not told apart, so a few
+    more whole days may be read. That bounds what the filter holds, however
+    many days wrong client clocks make up.
+    """
+    slots = [r[0] for r in rows.select(_slot(F.col(day_column))).distinct().collect()]
+    return table.where(_slot(F.col(day_column)).isin(slots))
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any file system Spark can reach."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
 
 
 def scan(spark: SparkSession, path: str, schema: str, columns: list[str] | None = None) -> DataFrame:
     """Read an owned table with its schema, optionally in a given column order."""
     df = spark.read.schema(schema).parquet(path)
     return df.select(*columns) if columns else df
-
-
-def write_records(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Append plain records (quarantine, reports) as Parquet."""
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)

@@ -1,158 +1,73 @@
 """Hourly metrics kept current from the start-up and order streams.
 
 The metric is exact: a device counts in the hour of its smallest ``ts`` of
-the day, and each order id counts once, however late anything arrives. That
-needs state without expiry that can be revised, so each micro-batch is
-merged into three day-partitioned tables under ``base``:
-
-* ``device_days`` -- ``(date, mid, first_ts)``, merged with ``min``, split
-  into hash buckets of ``mid`` so a batch rewrites only the buckets it
-  touches;
-* ``hourly_parts`` -- first-seen device counts per (date, bucket, hour),
-  recomputed for the touched buckets;
-* ``orders``      -- one row per order id (``create_date``, hour, amount),
-  kept unique by the stream's own dedup state on ``order_id`` (no expiry)
-  and written per micro-batch, so a replayed batch rewrites its own rows;
-* ``metrics``     -- ``(date, hour, dau, amount)``, recomputed for the days
-  the batch touched from the small hourly parts and that day's orders.
-
-Every step is idempotent (a min-merge, an overwrite of the batch's own
-order rows, a recomputation), so a micro-batch replayed after a failure
-changes nothing.
-Merged results are checkpointed before they overwrite the partitions they
-were read from. Only the days a batch touches are read and rewritten.
+the day, and each order id counts once, however late anything arrives. The
+stream's state store keeps the smallest ``ts`` of each device-day and the
+order ids seen, without expiry. What a micro-batch changes is added to one
+table, ``changes``, partitioned by day: a device that turns up in an earlier
+hour adds 1 there and takes 1 from the hour it was in. Adding up a day's
+changes gives its metrics.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from daypulse.functions import timeparts as tp
 from daypulse.operators import orders as order_ops
 from daypulse.operators.applog import startups
-from daypulse.session import stable
-from daypulse.sources import sinks
+from daypulse.streaming.jobs import _start
 
-MICRO_BATCH = {"processingTime": "5 seconds"}
+CHANGES = "hour STRING, dau BIGINT, orders BIGINT, amount DECIMAL(18,2), date DATE"
 
-DEVICE_DAYS = "mid STRING, first_ts BIGINT, date DATE, bucket INT"
-HOURLY_PARTS = "hour STRING, dau BIGINT, date DATE, bucket INT"
-# Hash buckets of device ids within a day of state.
-BUCKETS = 32
-ORDERS = "order_id STRING, create_hour STRING, total_amount DECIMAL(18,2), date DATE, batch BIGINT"
-METRICS = "hour STRING, dau BIGINT, amount DECIMAL(18,2), date DATE"
 
-ARRIVALS = (
-    "kind STRING, date DATE, mid STRING, ts BIGINT, order_id STRING, create_hour STRING, "
-    "total_amount DECIMAL(18,2), kafka_time TIMESTAMP, kafka_partition INT, kafka_offset BIGINT"
-)
+def first_seen_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """How new start-ups of one device-day change the hours it counts in, each hour given by a ``ts``."""
+    first = min(int(batch["ts"].min()) for batch in batches)
+    known = state.get[0] if state.exists else None
+    if known is None or first < known:
+        state.update((first,))
+        yield pd.DataFrame({"ts": [first], "dau": [1]})
+        if known is not None:
+            yield pd.DataFrame({"ts": [known], "dau": [-1]})
 
 
-def arrivals(log_stream: DataFrame, order_stream: DataFrame) -> DataFrame:
-    """One stream of valid start-ups and valid orders in a common shape."""
-    ups = startups(log_stream).select(
-        F.lit("startup").alias("kind"), "date", "mid", "ts",
-        F.lit(None).cast("string").alias("order_id"), F.lit(None).cast("string").alias("create_hour"),
-        F.lit(None).cast("decimal(18,2)").alias("total_amount"),
-        "kafka_time", "kafka_partition", "kafka_offset",
+def changes(log_stream: DataFrame, order_stream: DataFrame) -> DataFrame:
+    """What start-ups and orders change in the hourly metrics."""
+    # Days go to Python as numbers: client clocks name years that its dates cannot hold.
+    ups = startups(log_stream).select(F.unix_date("date").alias("day"), "mid", "ts")
+    devices = ups.groupBy("day", "mid").applyInPandasWithState(
+        first_seen_changes, "ts BIGINT, dau BIGINT", "first_ts BIGINT", "append", GroupStateTimeout.NoTimeout
     )
     valid = order_ops.parse_order_messages(order_stream).where(F.col("reason").isNull())
-    # Each order id once, for as long as the stream runs (state in the checkpoint).
-    orders = valid.dropDuplicates(["order_id"]).select(
-        F.lit("order").alias("kind"), F.col("create_date").alias("date"),
-        F.lit(None).cast("string").alias("mid"), F.lit(None).cast("bigint").alias("ts"),
-        "order_id", "create_hour", "total_amount", "kafka_time", "kafka_partition", "kafka_offset",
-    )
-    return ups.unionByName(orders)
-
-
-def _exists(spark, path: str) -> bool:
-    """Whether ``path`` exists, on any file system Spark can reach."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
-
-
-def _read(spark, path: str, schema: str, days: list) -> DataFrame:
-    if not _exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).where(F.col("date").isin(days))
-
-
-def _bucket(mid: F.Column, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(mid), F.lit(buckets)).cast("int")
-
-
-def merge_batch(batch: DataFrame, base: str, batch_id: int = 0, buckets: int = BUCKETS) -> None:
-    """Merge one micro-batch of arrivals into the state tables and refresh the touched days."""
-    spark = batch.sparkSession
-    batch = stable(batch.withColumn("bucket", _bucket(F.col("mid"), buckets)))
-    # The days and (day, bucket) pairs a batch touches: bounded by the calendar and the bucket count.
-    days = [r.date for r in batch.select("date").where(F.col("date").isNotNull()).distinct().collect()]
-    if not days:
-        return
-    ups = batch.where(F.col("kind") == "startup").select("date", "bucket", "mid", F.col("ts").alias("first_ts"))
-    touched = ups.select("date", "bucket").distinct()
-    touched_buckets = [r.bucket for r in touched.select("bucket").distinct().collect()]
-    dd_path, parts_path, ord_path, met_path = (
-        os.path.join(base, n) for n in ("device_days", "hourly_parts", "orders", "metrics")
-    )
-
-    if touched_buckets:
-        existing = _read(spark, dd_path, DEVICE_DAYS, days).where(F.col("bucket").isin(touched_buckets))
-        existing = existing.join(touched, ["date", "bucket"], "left_semi")
-        device_days = stable(
-            existing.select("date", "bucket", "mid", "first_ts").unionByName(ups)
-            .groupBy("date", "bucket", "mid").agg(F.min("first_ts").alias("first_ts"))
-        )
-        (
-            device_days.select("mid", "first_ts", "date", "bucket").write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic").partitionBy("date", "bucket").parquet(dd_path)
-        )
-        parts = device_days.groupBy("date", "bucket", tp.utc_hour(F.col("first_ts")).alias("hour")).agg(
-            F.count("*").alias("dau")
-        )
-        (
-            parts.select("hour", "dau", "date", "bucket").write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic").partitionBy("date", "bucket").parquet(parts_path)
-        )
-
-    new_orders = batch.where(F.col("kind") == "order").select(
-        "order_id", "create_hour", "total_amount", "date", F.lit(batch_id).cast("bigint").alias("batch")
-    )
-    (
-        new_orders.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date", "batch").parquet(ord_path)
-    )
-
-    dau = _read(spark, parts_path, HOURLY_PARTS, days).groupBy("date", "hour").agg(F.sum("dau").alias("dau"))
-    amount = (
-        _read(spark, ord_path, ORDERS, days)
-        .groupBy("date", F.col("create_hour").alias("hour"))
-        .agg(F.coalesce(F.sum("total_amount"), F.lit(0).cast("decimal(18,2)")).cast("decimal(18,2)").alias("amount"))
-    )
-    metrics = dau.join(amount, ["date", "hour"], "full").select(
-        "hour", F.coalesce("dau", F.lit(0)).cast("bigint").alias("dau"),
-        F.coalesce("amount", F.lit(0).cast("decimal(18,2)")).alias("amount"), "date",
-    )
-    sinks.overwrite_days(stable(metrics), met_path)
+    orders = valid.dropDuplicates(["order_id"])
+    return devices.select(
+        tp.utc_hour(F.col("ts")).alias("hour"), "dau", F.lit(0).cast("bigint").alias("orders"),
+        F.lit(0).cast("decimal(18,2)").alias("amount"), tp.utc_date(F.col("ts")).alias("date"),
+    ).unionByName(orders.select(
+        F.col("create_hour").alias("hour"), F.lit(0).cast("bigint").alias("dau"), F.lit(1).cast("bigint").alias("orders"),
+        F.col("total_amount").alias("amount"), F.col("create_date").alias("date"),
+    ))
 
 
 def metrics_stream(log_stream: DataFrame, order_stream: DataFrame, base: str, checkpoint: str,
                    trigger: dict | None = None) -> StreamingQuery:
     """Start the hourly metrics stream over start-up and order messages."""
-    return (
-        arrivals(log_stream, order_stream).writeStream
-        .foreachBatch(lambda df, batch_id: merge_batch(df, base, batch_id))
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or MICRO_BATCH))
-        .start()
-    )
+    return _start(changes(log_stream, order_stream), os.path.join(base, "changes"), checkpoint, "date", trigger)
 
 
 def read_metrics(spark, base: str) -> DataFrame:
-    """The current hourly metrics: ``(date, hour, dau, amount)``."""
-    return spark.read.schema(METRICS).parquet(os.path.join(base, "metrics")).select("date", "hour", "dau", "amount")
+    """The current hourly metrics: ``(date, hour, dau, amount)``; a filter on ``date`` reads only those days."""
+    rows = spark.read.schema(CHANGES).parquet(os.path.join(base, "changes"))
+    hours = rows.groupBy("date", "hour").agg(
+        F.sum("dau").alias("dau"), F.sum("orders").alias("orders"),
+        F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(18,2)").alias("amount"),
+    )
+    return hours.where("dau > 0 OR orders > 0").select("date", "hour", "dau", "amount")

@@ -111,8 +111,8 @@ def test_matches_brute_force_on_landed_bodies(spark, data_dir):
 def test_fanout_lands_each_request_once(spark, scratch):
     bodies = [form(t) for t, _ in ROUTING] + [None]
     reqs = requests(spark, bodies).unionByName(requests(spark, bodies))
-    routed = write_intake(intake.intake(reqs), scratch)
-    write_intake(intake.intake(reqs), scratch)
+    routed = write_intake(intake.intake(reqs), scratch, "1")
+    write_intake(intake.intake(reqs), scratch, "1")
     topics = spark.read.parquet(f"{scratch}/topics")
     quarantine = spark.read.parquet(f"{scratch}/quarantine")
     archive = spark.read.text(f"{scratch}/archive")
@@ -132,15 +132,23 @@ def test_receive_time_falls_back_to_the_clock(spark):
 def test_later_intake_keeps_earlier_days(spark, scratch):
     day1 = spark.createDataFrame([(1, form('{"type":"startup"}'), 86_400_000)], tables.LOG_REQUESTS)
     day2 = spark.createDataFrame([(2, form('{"type":"startup"}'), 2 * 86_400_000)], tables.LOG_REQUESTS)
-    write_intake(intake.intake(day1), scratch)
-    write_intake(intake.intake(day2), scratch)
+    write_intake(intake.intake(day1), scratch, "1")
+    write_intake(intake.intake(day2), scratch, "2")
     assert spark.read.parquet(f"{scratch}/topics").count() == 2
 
 
+def test_two_batches_of_one_day_both_stay(spark, scratch):
+    for load, text in [("1", '{"type":"startup"}'), ("2", '{"type":"event"}'), ("1", '{"type":"startup"}')]:
+        write_intake(intake.intake(requests(spark, [form(text), "made-up=1"])), scratch, load)
+    assert spark.read.parquet(f"{scratch}/topics").count() == 2
+    assert spark.read.text(f"{scratch}/archive").count() == 2
+    assert spark.read.parquet(f"{scratch}/quarantine").count() == 2
+
+
 def test_topic_read_back(spark, scratch):
     from daypulse.sources import topics
 
-    write_intake(intake.intake(requests(spark, [form(t) for t, _ in ROUTING])), scratch)
+    write_intake(intake.intake(requests(spark, [form(t) for t, _ in ROUTING])), scratch, "1")
     assert topics.read_topic(spark, f"{scratch}/topics", "app_startup").count() == 2
     assert topics.read_topic(spark, f"{scratch}/topics", "app_event").count() == 5
 

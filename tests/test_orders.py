@@ -131,13 +131,27 @@ def test_order_table_load_rerun_adds_nothing(spark, scratch):
     load_order_table(order_messages(spark, msgs), table, quarantine)
     rows = spark.read.parquet(table).collect()
     assert sorted(r.order_id for r in rows) == ["1", "3"]
-    assert {r.reason for r in spark.read.parquet(quarantine).collect()} == {"bad_amount"}
+    assert [r.reason for r in spark.read.parquet(quarantine).collect()] == ["bad_amount"]
+
+
+def test_order_batches_of_one_day_keep_the_earliest_message(spark, scratch):
+    from daypulse.plans.orders import load_order_table
+
+    order = '{"id":"%s","totalAmount":"%s","createTime":"2024-01-01 00:00:00"}'
+    batches = [[(5, order % (1, 5)), (6, order % (2, 6))], [(3, order % (1, 3)), (7, order % (3, 7)), (8, "{bad")]]
+    table, quarantine = f"{scratch}/orders", f"{scratch}/quarantine"
+    for batch in [*batches, batches[0]]:
+        rows = [(0, offset, ts(f"2024-01-03 00:0{offset}"), value) for offset, value in batch]
+        load_order_table(spark.createDataFrame(rows, tables.ORDER_MESSAGES), table, quarantine)
+    got = {r.order_id: int(r.total_amount) for r in spark.read.parquet(table).collect()}
+    assert got == {"1": 3, "2": 6, "3": 7}
+    assert spark.read.parquet(quarantine).count() == 1
 
 
 def test_capture_publishes_json_messages(spark, scratch):
     from daypulse.plans.orders import write_capture
 
-    captured = write_capture(ops.distinct_entries(change_entries(spark)), scratch)
+    captured = write_capture(ops.distinct_entries(change_entries(spark)), scratch, "1")
     published = [json.loads(r.value) for r in spark.read.parquet(f"{scratch}/topics").collect()]
     assert len(published) == captured.count() == 6
     assert sorted(m["id"] for m in published) == ["1", "2", "3", "4", "4", "5"]

@@ -35,6 +35,14 @@ def test_hours_from_table_match_raw(spark, owned):
     assert_same(got, want)
 
 
+def test_hourly_revenue_from_table_matches_raw(spark, owned):
+    src, _, ords = owned
+    got = serving.order_amount_by_hour(spark, ords, "2026-03-10").toPandas()
+    raw = orders.order_amount_by_hour(spark, src).where("create_date = '2026-03-10'")
+    assert len(got) > 0
+    assert_same(got, raw.select("create_hour", "amount").toPandas())
+
+
 def test_single_day_read_prunes_partitions(spark, owned):
     _, dau, _ = owned
     plan = serving.dau_total(spark, dau, "2026-03-10")._jdf.queryExecution().executedPlan().toString()

@@ -2,6 +2,7 @@
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from daypulse.operators import activity, loads
@@ -92,8 +93,8 @@ def test_incremental_load_rerun_adds_nothing(spark, scratch):
     )
     seen_path, dau_path = f"{scratch}/seen", f"{scratch}/dau"
     loads.create_seen_table(seen, seen_path)
-    first = loads.incremental_load(ups, seen_path, dau_path).count()
-    again = loads.incremental_load(ups, seen_path, dau_path).count()
+    first = loads.incremental_load(ups, seen_path, dau_path, "1").count()
+    again = loads.incremental_load(ups, seen_path, dau_path, "2").count()
     table = loads.read_dau_table(spark, dau_path)
     assert first == 8 and again == 0
     assert table.count() == 8
@@ -102,6 +103,36 @@ def test_incremental_load_rerun_adds_nothing(spark, scratch):
     assert merged.count() == merged.distinct().count() == 9
 
 
+def test_load_that_stopped_halfway_runs_again(spark, scratch, monkeypatch):
+    ups, seen_path, dau_path = startups(dedup_messages(spark)), f"{scratch}/seen", f"{scratch}/dau"
+    loads.create_seen_table(spark.createDataFrame([], "date date, mid string"), seen_path)
+    loads.incremental_load(ups.where("kafka_offset < 5"), seen_path, dau_path, "1")
+    write = loads.sinks.overwrite_load
+
+    def stop_before_seen(rows, path, load_id):
+        if path == seen_path:
+            raise InterruptedError
+        write(rows, path, load_id)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(loads.sinks, "overwrite_load", stop_before_seen)
+        with pytest.raises(InterruptedError):
+            loads.incremental_load(ups, seen_path, dau_path, "2")
+    for load in ("2", "1", "2"):
+        loads.incremental_load(ups if load == "2" else ups.where("kafka_offset < 5"), seen_path, dau_path, load)
+    assert loads.read_dau_table(spark, dau_path).count() == 9
+    assert loads.read_seen_table(spark, seen_path).count() == 9
+
+
+def test_only_touched_days_of_the_seen_set_are_read(spark, scratch):
+    ups = startups(dedup_messages(spark))
+    loads.create_seen_table(ups, scratch + "/seen")
+    seen = loads.sinks.on_days_of(loads.read_seen_table(spark, scratch + "/seen"), ups.where("date = '2024-01-02'"))
+    assert {str(r.date) for r in seen.collect()} == {"2024-01-02"}
+    plan = seen._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [(coalesce(pmod(unix_date(date" in plan
+
+
 def test_batch_load_rerun_replaces_days(spark, scratch):
     msgs = dedup_messages(spark)
     path = f"{scratch}/dau"
@@ -118,6 +149,8 @@ def test_day_rebuild_touches_one_day(spark, scratch):
     table = loads.read_dau_table(spark, path)
     assert table.where(F.col("date") == "2024-01-01").count() == 4
     assert table.where(F.col("date") != "2024-01-01").count() == 4
+    loads.rebuild_dau_day(msgs.where("false"), "2024-01-01", path)
+    assert loads.read_dau_table(spark, path).count() == 4
 
 
 def test_daily_replay_matches_set_form(spark, scratch):

@@ -97,7 +97,17 @@ def test_metrics_stream_uses_smallest_ts_hour(spark, scratch):
     jan1 = {h: v for (d, h), v in got.items() if d == "2024-01-01"}
     assert jan1 == {"08": (1, 0.0), "09": (0, 15.1), "10": (1, 0.0), "12": (1, 0.0), "22": (1, 0.0), "23": (1, 0.0)}
     assert sum(v[0] for v in got.values()) == 9
-    assert ms("2024-01-01 00:00") > 0
+
+
+def test_metrics_stream_survives_clocks_in_microseconds(spark, scratch):
+    micros = json.dumps({"type": "startup", "mid": "m", "ts": ms("2026-03-10 12:00") * 1000})
+    usual = startup("m", "2026-03-10 12:00")
+    os.makedirs(scratch + "/orders")
+    ords = spark.readStream.schema(tables.ORDER_MESSAGES).parquet(scratch + "/orders")
+    rows = [[("app_startup", 0, n, ts("2026-03-10 12:00"), value)] for n, value in enumerate([micros, usual, micros])]
+    lagging(spark, scratch + "/m", tables.LOG_MESSAGES, rows, lambda s: metrics.metrics_stream(s, ords, scratch + "/m/state", scratch + "/m/c", trigger=ONCE))
+    got = metrics.read_metrics(spark, scratch + "/m/state").select(F.year("date").alias("year"), "dau").collect()
+    assert sorted((r.year, r.dau) for r in got) == [(2026, 1), (58158, 1)]
 
 
 def test_earliest_start_up_per_closed_day(spark, scratch):
@@ -131,6 +141,11 @@ def test_rows_far_behind_the_others_are_kept_once(spark, scratch):
     rows = [[(n, body, ms(t))] * 2 for n, t in enumerate(times)]
     lagging(spark, scratch + "/b", tables.LOG_REQUESTS, [*rows, rows[0]], lambda s: jobs.log_intake_stream(s, scratch + "/b/out", scratch + "/b/c", trigger=ONCE))
     assert sorted(r.seq for r in spark.read.parquet(scratch + "/b/out/routed").collect()) == [0, 1, 2]
+    for _ in range(2):
+        for query in jobs.intake_output_streams(spark, scratch + "/b/out", scratch + "/b/o", trigger=ONCE):
+            query.awaitTermination()
+    assert spark.read.text(scratch + "/b/out/archive").count() == 3
+    assert [r.topic for r in spark.read.parquet(scratch + "/b/out/topics").collect()] == ["app_startup"] * 3
 
     orders = [json.dumps({"id": str(n), "createTime": t + ":00", "totalAmount": "-5.00"}) for n, t in enumerate(times)]
     rows = [[(0, n, ts("2026-03-21 00:00"), order)] for n, order in enumerate(orders)]
