@@ -60,24 +60,6 @@ def string_field(obj: Column, name: str) -> Column:
     return F.when(json_kind(obj, name) == "STRING", F.variant_get(obj, _path(name), "string"))
 
 
-def integer_field(obj: Column, name: str, sql_type: str = "bigint") -> Column:
-    """A JSON integer, or a string of ASCII digits, as ``sql_type``.
-
-    Null when missing, of another JSON type (decimals, floats, booleans...),
-    or out of range for ``sql_type``. Both forms are read through their text,
-    which keeps the generated code small.
-    """
-    kind = json_kind(obj, name)
-    text = F.variant_get(obj, _path(name), "string")
-    integral = (kind == "BIGINT") | ((kind == "STRING") & text.rlike(DIGITS))
-    return F.when(integral, text.try_cast(sql_type))
-
-
-def has_field(obj: Column, name: str) -> Column:
-    """True when the object has the key (even with a JSON null value)."""
-    return field(obj, name).isNotNull()
-
-
 def read_fields(text: Column, names: list[str]) -> Column:
     """Parse a JSON object once, keeping only ``names`` as VARIANT fields.
 

@@ -71,16 +71,6 @@ def time_parts(ms: Column, zone: str = UTC) -> dict[str, Column]:
     }
 
 
-def timestamp_ms(ts: Column) -> Column:
-    """Epoch milliseconds of a TIMESTAMP."""
-    return F.unix_millis(ts)
-
-
 def now_ms() -> Column:
     """The current time in epoch milliseconds (one value per query)."""
     return F.unix_millis(F.current_timestamp())
-
-
-def today() -> Column:
-    """The current UTC day."""
-    return utc_date(now_ms())

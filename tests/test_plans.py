@@ -33,7 +33,7 @@ def test_no_python_in_plan(spark, data_dir, job):
 def test_topic_filter_and_columns_reach_the_scan(spark, data_dir):
     text = plan_text(activity.dau_by_day(spark, os.path.join(data_dir, "sf0.001")))
     assert "PushedFilters: [IsNotNull(topic), EqualTo(topic,app_startup)]" in text
-    assert "ReadSchema: struct<topic:string,kafka_partition:int,kafka_offset:bigint,value:string>" in text
+    assert "ReadSchema: struct<topic:string,value:string>" in text
 
 
 def test_order_jobs_do_not_read_unused_columns(spark, data_dir):
