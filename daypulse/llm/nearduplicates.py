@@ -112,16 +112,23 @@ def index_entries(sets: ShingleSets, keys: np.ndarray, counts: np.ndarray) -> tu
 
 
 def profile(texts: pa.Table, sent: pa.Table) -> pa.Table:
-    """Size of each set; for texts with index entries, also those and the set. Copies have neither."""
+    """Size of each set; for texts with index entries, also those and the set.
+
+    Copies have neither, and of rows with equal ids, which share a block, only one has them.
+    """
     sets, copy = ShingleSets(texts.column("text")), is_copy(texts, sent)
     shared = of_kind(sent, SHARED)
     keys = column(shared, "key").view(np.uint64)
     order = np.argsort(keys)
     text, entries = index_entries(sets, keys[order], column(shared, "value")[order])
-    order = np.argsort(text, kind="stable")[~copy[np.sort(text)]]
-    text, entries = text[order], entries[order]
+    with_entries = np.unique(text)
+    with_entries = with_entries[~copy[with_entries]]
+    _, one = np.unique(column(texts, "doc")[with_entries], return_index=True)
     indexed = np.zeros(len(copy), dtype=bool)
-    indexed[text] = True
+    indexed[with_entries[one]] = True
+    text, entries = text[indexed[text]], entries[indexed[text]]
+    order = np.argsort(text, kind="stable")
+    text, entries = text[order], entries[order]
     kept = indexed[sets.text]
 
     def lists(owner: np.ndarray, values: np.ndarray) -> pa.Array:
@@ -180,7 +187,7 @@ def verify(rows: pa.Table) -> pa.Table:
 
 
 def with_enough_in_common(sets: DataFrame) -> DataFrame:
-    """Leave out documents that have too many shingles to themselves to link with any other.
+    """Index entries of all documents but those that have too many shingles to themselves to link with any other.
 
     48 bits of a shingle do here: where two share them, a candidate stays that could go.
     """
@@ -188,12 +195,12 @@ def with_enough_in_common(sets: DataFrame) -> DataFrame:
     alone = shingles.groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc").alias("of")).where("n = 1")
     counts = alone.groupBy("of").agg(F.count("*").alias("alone"))
     too_many = counts.join(sets.select("doc", "n_shingles"), F.col("of") == F.col("doc")).where(f"100 * (n_shingles - alone) < {PERCENT} * n_shingles")
-    return sets.join(too_many.select("of"), F.col("doc") == F.col("of"), "left_anti")
+    return sets.select("doc", "entries").join(too_many.select("of"), F.col("doc") == F.col("of"), "left_anti")
 
 
-def candidate_families(profiles: DataFrame) -> DataFrame:
+def candidate_families(indexed: DataFrame) -> DataFrame:
     """Documents that share index entries, directly or over others: id and component."""
-    entries = profiles.select("doc", F.explode("entries").alias("entry"))
+    entries = indexed.select("doc", F.explode("entries").alias("entry"))
     first = entries.groupBy("entry").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
     return connected_components(entries.join(first, "entry").where("doc > first").select(F.col("doc").alias("a"), F.col("first").alias("b")))
 
@@ -212,8 +219,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     shared = blocks.meet(blocks.run(send_prefixes, None, KEYS), count_shingles)
     profiles = tables.stable(blocks.run(profile, shared, PROFILE))
 
-    sets = tables.stable(with_enough_in_common(profiles.where(F.size("entries") > 0).dropDuplicates(["doc"])))
-    families = tables.stable(candidate_families(sets))
+    sets = profiles.where(F.size("entries") > 0)
+    families = tables.stable(candidate_families(tables.stable(with_enough_in_common(sets))))
     # A large family is compared in blocks of documents, each with itself and every other.
     parts = families.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_DOCS).cast("int").alias("parts"))
     part = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
