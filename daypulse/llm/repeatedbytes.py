@@ -61,9 +61,12 @@ def originals(texts: pa.Table, sent: pa.Table) -> pa.Table:
 def send_shards(texts: pa.Table, sent: pa.Table) -> pa.Table:
     """Each shard that the block reaches, and whether two of its documents do."""
     pieces = Pieces(originals(texts, sent))
-    keys, least = least_by_key(pieces.shard, pieces.doc)
-    _, most = least_by_key(pieces.shard, -pieces.doc)
-    return keys_of(texts, keys, (least != -most).astype(np.int64))
+    order = np.argsort(pieces.shard)
+    keys, docs = pieces.shard[order], pieces.doc[order]
+    start = group_starts(keys)
+    changes = np.concatenate([[0], np.cumsum(docs[1:] != docs[:-1])])[: len(docs)]
+    several = changes[np.concatenate([start[1:], [len(docs)]])[: len(start)] - 1] > changes[start]
+    return keys_of(texts, keys[start], several.astype(np.int64))
 
 
 def join_shards(rows: pa.Table) -> pa.Table:

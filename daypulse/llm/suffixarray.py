@@ -69,20 +69,30 @@ def _induce(s: np.ndarray, small: np.ndarray, leftmost: np.ndarray, sizes: np.nd
     return out
 
 
-def _order_of_names(names: np.ndarray) -> np.ndarray:
-    """Sort the suffixes of a string of names: pairs of names get names until all differ."""
-    n, reach = len(names), 1
+def _order_of_names(order: np.ndarray, fresh: np.ndarray) -> np.ndarray:
+    """Sort the suffixes of a string of names, given their order by first name alone.
+
+    ``fresh`` marks where the next name begins. Suffixes that still tie are compared by what
+    follows, twice as far each time; all others keep their place.
+    """
+    n, reach = len(order), 1
+    order, places = order.copy(), np.arange(n)
+    rank = np.full(n, -1, dtype=np.int64)  # of each suffix: the place where its ties begin
+    rank[order] = np.maximum.accumulate(np.where(fresh, places, 0))
+    tied = places
     while True:
-        order = np.argsort(names, kind="stable")
-        ranked = names[order]
-        fresh = np.concatenate([[0], np.cumsum(ranked[1:] != ranked[:-1])])
-        if fresh[-1] == n - 1:
+        alone = fresh & np.concatenate([fresh[1:], [True]])
+        tied = tied[~alone]
+        if not len(tied):
             return order
-        rank = np.empty(n, dtype=np.int64)
-        rank[order] = fresh
-        after = np.zeros(n, dtype=np.int64)
-        after[: n - reach] = rank[reach:] + 1
-        names = rank * (n + 1) + after
+        suffixes = order[tied]
+        after = np.where(suffixes + reach < n, rank[np.minimum(suffixes + reach, n - 1)] + 1, 0)
+        keys = rank[suffixes] * (n + 1) + after
+        by_key = np.argsort(keys, kind="stable")
+        keys, suffixes = keys[by_key], suffixes[by_key]
+        order[tied] = suffixes
+        fresh = np.concatenate([[True], keys[1:] != keys[:-1]])
+        rank[suffixes] = np.maximum.accumulate(np.where(fresh, tied, 0))
         reach *= 2
 
 
@@ -101,9 +111,8 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
         stop = np.concatenate([leftmost[1:] + 1, [len(s)]])
         code = RunHasher(mix(s.astype(np.uint64) + np.uint64(1)))(leftmost, stop)
         where = np.searchsorted(leftmost, pieces)
-        names = np.empty(len(leftmost), dtype=np.int64)
-        names[where] = np.concatenate([[0], np.cumsum(code[where][1:] != code[where][:-1])])
-        out = _induce(s, small, leftmost[_order_of_names(names)], sizes)
+        fresh = np.concatenate([[True], code[where][1:] != code[where][:-1]])
+        out = _induce(s, small, leftmost[_order_of_names(where, fresh)], sizes)
     return out[1:]
 
 

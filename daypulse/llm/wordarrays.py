@@ -24,15 +24,23 @@ ALPHANUMERIC[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[0x41:0x5B] += 32
 
+CACHED = 1 << 14  # values worked on at a time where many steps follow one another
+
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the entropy of 64-bit values over all their bits."""
-    x = (x ^ (x >> U64(30))) * U64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> U64(27))) * U64(0x94D049BB133111EB)
-    return x ^ (x >> U64(31))
+    out = np.empty_like(x)
+    for low in range(0, len(x), CACHED):  # a piece at a time, which stays in the processor's cache
+        part, mixed = x[low : low + CACHED], out[low : low + CACHED]
+        np.bitwise_xor(part, part >> U64(30), out=mixed)
+        mixed *= U64(0xBF58476D1CE4E5B9)
+        mixed ^= mixed >> U64(27)
+        mixed *= U64(0x94D049BB133111EB)
+        mixed ^= mixed >> U64(31)
+    return out
 
 
 BYTE_CODES = mix(np.arange(1, 257, dtype=U64) * U64(_BASE))
@@ -70,7 +78,9 @@ def rolling_hash(values: np.ndarray, n: int) -> np.ndarray:
         return np.zeros(0, dtype=U64)
     sums = np.zeros(len(values) + 1, dtype=U64)
     np.cumsum(values * _powers(_BASE, len(values))[: len(values)], out=sums[1:])
-    return mix((sums[n:] - sums[:-n]) * _powers(_INVERSE, len(values))[: len(sums) - n])
+    runs = sums[n:] - sums[:-n]
+    runs *= _powers(_INVERSE, len(values))[: len(runs)]
+    return mix(runs)
 
 
 def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
