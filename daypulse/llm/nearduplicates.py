@@ -28,7 +28,7 @@ EXTENSION = 0.1  # of a set: what the prefix has beyond the part that may differ
 FREQUENT = 16  # documents that have a shingle in their prefix; from here on, pairs are indexed
 
 SHARED = 1
-PROFILE = "doc long, n_shingles long, entries array<long>, shingles array<long>"
+PROFILE = "row long, doc long, n_shingles long, entries array<long>, shingles array<long>"
 BLOCK_DOCS = 256
 
 
@@ -114,7 +114,7 @@ def index_entries(sets: ShingleSets, keys: np.ndarray, counts: np.ndarray) -> tu
 def profile(texts: pa.Table, sent: pa.Table) -> pa.Table:
     """Size of each set; for texts with index entries, also those and the set.
 
-    Copies have neither, and of rows with equal ids, which share a block, only one has them.
+    Copies have neither, and of equal rows, which share a block, only one has them.
     """
     sets, copy = ShingleSets(texts.column("text")), is_copy(texts, sent)
     shared = of_kind(sent, SHARED)
@@ -123,7 +123,7 @@ def profile(texts: pa.Table, sent: pa.Table) -> pa.Table:
     text, entries = index_entries(sets, keys[order], column(shared, "value")[order])
     with_entries = np.unique(text)
     with_entries = with_entries[~copy[with_entries]]
-    _, one = np.unique(column(texts, "doc")[with_entries], return_index=True)
+    _, one = np.unique(column(texts, "row")[with_entries], return_index=True)
     indexed = np.zeros(len(copy), dtype=bool)
     indexed[with_entries[one]] = True
     text, entries = text[indexed[text]], entries[indexed[text]]
@@ -135,12 +135,13 @@ def profile(texts: pa.Table, sent: pa.Table) -> pa.Table:
         return pa.ListArray.from_arrays(np.searchsorted(owner, np.arange(len(copy) + 1)).astype(np.int32), values.view(np.int64))
 
     return pa.table({
-        "doc": texts.column("doc"), "n_shingles": sets.size, "entries": lists(text, entries), "shingles": lists(sets.text[kept], sets.hashes[kept]),
+        "row": texts.column("row"), "doc": texts.column("doc"), "n_shingles": sets.size,
+        "entries": lists(text, entries), "shingles": lists(sets.text[kept], sets.hashes[kept]),
     })
 
 
 def linked(docs: np.ndarray, sizes: np.ndarray, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Verify all pairs of a few documents; each with links gets one to the smallest document it reaches."""
+    """Verify all pairs of a few documents; each with links gets one to the smallest row key it reaches."""
     n = len(docs)
     owner = np.repeat(np.arange(n), sizes)
     order = np.argsort(shingles, kind="stable")
@@ -173,7 +174,7 @@ def linked(docs: np.ndarray, sizes: np.ndarray, shingles: np.ndarray) -> tuple[n
 def verify(rows: pa.Table) -> pa.Table:
     """Links among documents of the same group (``key``)."""
     rows = rows.sort_by("key")
-    keys, docs, sizes = column(rows, "key"), column(rows, "doc"), column(rows, "n_shingles")
+    keys, docs, sizes = column(rows, "key"), column(rows, "row"), column(rows, "n_shingles")
     shingles = rows.column("shingles").combine_chunks().flatten().to_numpy()
     ends = np.concatenate([[0], np.cumsum(sizes)])
     start = group_starts(keys)
@@ -191,18 +192,18 @@ def with_enough_in_common(sets: DataFrame) -> DataFrame:
 
     48 bits of a shingle do here: where two share them, a candidate stays that could go.
     """
-    shingles = sets.select("doc", F.explode("shingles").alias("shingle")).withColumn("shingle", F.col("shingle").bitwiseAND(F.lit((1 << 48) - 1)))
-    alone = shingles.groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc").alias("of")).where("n = 1")
+    shingles = sets.select("row", F.explode("shingles").alias("shingle")).withColumn("shingle", F.col("shingle").bitwiseAND(F.lit((1 << 48) - 1)))
+    alone = shingles.groupBy("shingle").agg(F.count("*").alias("n"), F.min("row").alias("of")).where("n = 1")
     counts = alone.groupBy("of").agg(F.count("*").alias("alone"))
-    too_many = counts.join(sets.select("doc", "n_shingles"), F.col("of") == F.col("doc")).where(f"100 * (n_shingles - alone) < {PERCENT} * n_shingles")
-    return sets.select("doc", "entries").join(too_many.select("of"), F.col("doc") == F.col("of"), "left_anti")
+    too_many = counts.join(sets.select("row", "n_shingles"), F.col("of") == F.col("row")).where(f"100 * (n_shingles - alone) < {PERCENT} * n_shingles")
+    return sets.select("row", "entries").join(too_many.select("of"), F.col("row") == F.col("of"), "left_anti")
 
 
 def candidate_families(indexed: DataFrame) -> DataFrame:
-    """Documents that share index entries, directly or over others: id and component."""
-    entries = indexed.select("doc", F.explode("entries").alias("entry"))
-    first = entries.groupBy("entry").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
-    return connected_components(entries.join(first, "entry").where("doc > first").select(F.col("doc").alias("a"), F.col("first").alias("b")))
+    """Documents that share index entries, directly or over others: row key and component."""
+    entries = indexed.select("row", F.explode("entries").alias("entry"))
+    first = entries.groupBy("entry").agg(F.min("row").alias("first"), F.max("row").alias("last")).where("first < last")
+    return connected_components(entries.join(first, "entry").where("row > first").select(F.col("row").alias("a"), F.col("first").alias("b")))
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -212,8 +213,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     ``component_id``, the smallest id that links lead to, its own included.
     Words are what stands between ASCII white space, with ASCII letters
     lower-cased; a text of fewer than five words is one shingle; one without
-    words has none and links with nothing. Rows with equal ids count as one document. A row
-    with a null id gets null for its component unless links lead to another.
+    words has none and links with nothing. Rows with equal ids and different
+    texts are compared like any others. A row with a null id gets null for its component unless links lead to another.
     """
     blocks = TextBlocks(docs, doc_id, text)
     shared = blocks.meet(blocks.run(send_prefixes, None, KEYS), count_shingles)
@@ -226,14 +227,16 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     part = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
     members = families.join(parts, "component").withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     groups = members.select("id", F.xxhash64("component", F.least("part", "other"), F.greatest("part", "other")).alias("key"))
-    rows = groups.join(sets, groups.id == sets.doc).select("key", "doc", "n_shingles", "shingles")
+    rows = groups.join(sets, groups.id == sets.row).select("key", "row", "n_shingles", "shingles")
     links = blocks.meet(rows, verify, "a long, b long")
 
     copies = blocks.copies.select(F.col("key").alias("a"), F.col("value").alias("b"))
-    with_words = profiles.where("n_shingles > 0").select(F.col("doc").alias("a"))
+    with_words = profiles.where("n_shingles > 0").select(F.col("row").alias("a"))
     found = connected_components(links.union(copies.join(with_words, "a", "left_semi")))
-    result = profiles.join(found, profiles.doc == found.id, "left")
-    component = F.coalesce("component", "doc")
+    smallest = found.join(profiles.select("row", "doc"), F.col("id") == F.col("row")).groupBy("component").agg(F.min("doc").alias("smallest"))
+    grouped = found.join(smallest, "component").select("id", "smallest")
+    result = profiles.join(grouped, profiles.row == grouped.id, "left")
+    component = F.coalesce("smallest", "doc")
     return result.select(F.when(F.col("doc") != NO_ID, F.col("doc")).alias("doc_id"), "n_shingles", F.when(component != NO_ID, component).alias("component_id"))
 
 

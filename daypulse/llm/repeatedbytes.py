@@ -24,12 +24,13 @@ from daypulse.llm.wordarrays import BYTE_CODES, NO_ID, RunHasher, found_in, grou
 LENGTH = 50
 SEED = 16
 SHARD_BYTES = 1 << 20
+SHARD_BITS = np.uint64((1 << 48) - 1)  # of the hash that names a shard; two that fall together only share an array
 
 SHARED_SHARD, REMOVED = 1, 2
 
 # A piece, or a range without text that is already known to be repeated.
-PIECES = "key long, doc long, at long, size long, piece binary"
-GONE = "key long, value long, size long"
+PIECES = "key long, row long, doc long, range long, piece binary"
+GONE = "key long, value long, size long"  # row key, id and range
 RESULT = "doc_id long, n_bytes long, n_removed long, repeats array<struct<first: int, last: int>>, kept binary"
 
 
@@ -38,6 +39,15 @@ def ranges(start: np.ndarray, size: np.ndarray) -> np.ndarray:
     return np.arange(size.sum()) + np.repeat(start - (np.cumsum(size) - size), size)
 
 
+def packed(at: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Ranges as one number each; a text has fewer than 2 ** 31 bytes."""
+    return at << 32 | size
+
+
+def unpacked(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return places >> 32, places & 0xFFFFFFFF
+
+
 class Pieces:
     """Runs of 50-byte strings of one text that belong to one shard."""
 
@@ -46,12 +56,12 @@ class Pieces:
         strings = np.maximum(0, np.diff(self.offsets) - LENGTH)
         at = ranges(self.offsets[:-1], strings)
         hashes = rolling_hash(BYTE_CODES[self.data], SEED)
-        shard = sliding_min(hashes, LENGTH - SEED + 1)[at] if len(at) else hashes[:0]
+        shard = sliding_min(hashes, LENGTH - SEED + 1)[at] & SHARD_BITS if len(at) else hashes[:0]
         text = np.repeat(np.arange(len(strings)), strings)
         first = np.flatnonzero(np.concatenate([[True], (shard[1:] != shard[:-1]) | (text[1:] != text[:-1])])[: len(at)])
         last = np.concatenate([first[1:], [len(at)]])[: len(first)] - 1
         self.shard, self.text, self.start, self.end = shard[first], text[first], at[first], at[last] + LENGTH
-        self.doc = column(texts, "doc")[self.text]
+        self.row, self.doc = column(texts, "row")[self.text], column(texts, "doc")[self.text]
 
 
 def originals(texts: pa.Table, sent: pa.Table) -> pa.Table:
@@ -89,8 +99,8 @@ def send_pieces(texts: pa.Table, sent: pa.Table) -> pa.Table:
     offsets = np.concatenate([[0], np.cumsum(stored)]).astype(np.int32)
     text = pa.BinaryArray.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(offsets), pa.py_buffer(pieces.data[ranges(start, stored)])])
     return pa.table({
-        "key": pieces.shard[shared].view(np.int64), "doc": doc, "at": start - pieces.offsets[pieces.text[shared]],
-        "size": size - stored, "piece": text,
+        "key": pieces.shard[shared].view(np.int64), "row": pieces.row[shared], "doc": doc,
+        "range": packed(start - pieces.offsets[pieces.text[shared]], size - stored), "piece": text,
     })
 
 
@@ -117,18 +127,19 @@ def repeated_strings(pieces: pa.Array, docs: np.ndarray) -> tuple[np.ndarray, np
 
 def sort_shards(rows: pa.Table) -> pa.Table:
     """Find the strings of each shard that a smaller document has: ranges of documents."""
-    doc, at, size = (column(rows, c) for c in ("doc", "at", "size"))
+    owner, (at, size) = np.stack([column(rows, "row"), column(rows, "doc")]), unpacked(column(rows, "range"))
     has_text = size == 0
-    gone = [np.stack([doc, at, size])[:, ~has_text]]
+    gone = [np.vstack([owner, packed(at, size)])[:, ~has_text]]
 
-    rows, doc, at = rows.filter(pa.array(has_text)), doc[has_text], at[has_text]
+    rows, owner, at = rows.filter(pa.array(has_text)), owner[:, has_text], at[has_text]
+    doc = owner[1]
     size = pc.binary_length(rows.column("piece")).to_numpy().astype(np.int64)
     if rows.num_rows:
         codes = rows.column("piece").combine_chunks().dictionary_encode()
         content = codes.indices.to_numpy()
         _, first = least_by_key(content, doc)
         later = first[content] < doc
-        gone.append(np.stack([doc, at, size])[:, later])
+        gone.append(np.vstack([owner, packed(at, size)])[:, later])
 
         # One of each piece goes into the suffix array of its shard; a shard with a single piece has nothing to compare.
         _, one = np.unique(content, return_index=True)
@@ -146,20 +157,22 @@ def sort_shards(rows: pa.Table) -> pa.Table:
             low, high = (np.searchsorted(content[kept], some[piece], side=side) for side in ("left", "right"))
             row = kept[ranges(low, high - low)]
             start, length = np.repeat(start, high - low), np.repeat(length, high - low)
-            gone.append(np.stack([doc[row], at[row] + start, length]))
+            gone.append(np.vstack([owner[:, row], packed(at[row] + start, length)]))
     return pa.table(list(np.concatenate(gone, axis=1)), names=["key", "value", "size"])
 
 
 def remove(texts: pa.Table, sent: pa.Table) -> pa.Table:
-    docs, (data, offsets) = column(texts, "doc"), text_bytes(texts.column("text"))
+    keys, docs, (data, offsets) = column(texts, "row"), column(texts, "doc"), text_bytes(texts.column("text"))
     size = np.diff(offsets) - 1
     gone = of_kind(sent, REMOVED)
-    # Rows with equal ids hold the same text and lose the same bytes.
-    order = np.argsort(docs, kind="stable")
-    low, high = (np.searchsorted(docs[order], column(gone, "key"), side=side) for side in ("left", "right"))
-    row = order[ranges(low, high - low)]
-    start = offsets[row] + np.repeat(column(gone, "value"), high - low)
-    end = start + np.repeat(column(gone, "size"), high - low)
+    # Rows with equal keys and ids hold the same text and lose the same bytes.
+    order = np.argsort(keys, kind="stable")
+    low, high = (np.searchsorted(keys[order], column(gone, "key"), side=side) for side in ("left", "right"))
+    row, sent_as = order[ranges(low, high - low)], np.repeat(np.arange(len(low)), high - low)
+    same = docs[row] == column(gone, "value")[sent_as]
+    at, length = unpacked(column(gone, "size")[sent_as[same]])
+    start = offsets[row[same]] + at
+    end = start + length
     copies = np.flatnonzero(is_copy(texts, sent) & (size >= LENGTH))
     start, end = np.concatenate([start, offsets[copies]]), np.concatenate([end, offsets[copies] + size[copies]])
     removed = np.cumsum(np.bincount(start, minlength=len(data) + 1) - np.bincount(end, minlength=len(data) + 1))[: len(data)] > 0
@@ -180,8 +193,8 @@ def remove_repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     (first and last byte of each removed run, from 0) and ``kept``, the other
     bytes of the UTF-8 text. What to remove is judged on the input alone;
     strings never reach over the end of a document. A null text is empty. Rows
-    with equal ids count as one document; a null id counts as larger than
-    every other.
+    with equal ids take nothing from each other; a null id counts as larger
+    than every other.
     """
     blocks = TextBlocks(docs, doc_id, text)
     shards = blocks.meet(blocks.run(send_shards, None, KEYS), join_shards)

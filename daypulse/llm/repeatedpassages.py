@@ -109,8 +109,8 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     Words are what stands between ASCII white space. Returns a row per input
     row: ``doc_id, n_words, n_removed, repeats`` (first and last word of each
     removed run, from 0) and ``kept_text``. What to remove is judged on the
-    input alone. Null and empty texts have no words. Rows with equal ids count as one
-    document; a null id counts as larger than every other.
+    input alone. Null and empty texts have no words. Rows with equal ids take
+    nothing from each other; a null id counts as larger than every other.
     """
     blocks = TextBlocks(docs, doc_id, text)
     seeds = blocks.meet(blocks.run(send_seeds, None, KEYS), join_seeds)

@@ -1,7 +1,7 @@
 """Compare all texts with each other in bounded blocks.
 
-Texts are dealt into blocks of a few megabytes by a hash of their ids. In
-a pass, every block works on its texts in one task and sends out short rows
+Texts are dealt into blocks of a few megabytes by their row keys, hashes of id and
+text: rows without an id, or with equal ids, stay apart unless their texts are equal too. In a pass, every block works on its texts in one task and sends out short rows
 (a 64-bit key with a little data). Rows with equal keys meet, and what they
 show goes back to the blocks as messages, which the next pass reads beside
 the texts. A block sends a key once, however many of its texts share it, so a key that
@@ -25,7 +25,7 @@ BLOCK_BYTES = 2 << 20
 
 MESSAGE = "block int, kind int, key long, value long, size long"
 KEYS = "block int, key long, value long"  # what blocks send out
-COPY = 0  # key: a document whose whole text also stands in a document with a smaller id
+COPY = 0  # key and size: row key and id of a row whose whole text a document with a smaller id has; value: that one's row key
 
 
 class TextBlocks:
@@ -34,19 +34,20 @@ class TextBlocks:
     def __init__(self, docs: DataFrame, doc_id: str = "doc_id", text: str = "text"):
         number = F.coalesce(F.col(doc_id).cast("long"), F.lit(NO_ID))
         size = F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
-        prints = tables.stable(docs.select(number.alias("doc"), size.alias("size"), F.unhex(F.sha2(F.col(text), 256)).alias("print")))
+        digest = F.unhex(F.sha2(F.col(text), 256))
+        prints = tables.stable(docs.select(number.alias("doc"), size.alias("size"), digest.alias("print")))
         self.count = 1 + (prints.agg(F.sum("size")).first()[0] or 0) // BLOCK_BYTES
         conf = docs.sparkSession.conf
         self.meeting_places = max(int(conf.get("spark.sql.shuffle.partitions")), self.count // 4)
 
-        block = self.block_of("doc").alias("block")
-        self.texts = docs.select(number.alias("doc"), F.col(text).alias("text")).select(block, "doc", "text")
+        block = self.block_of("row").alias("block")
+        self.texts = docs.select(F.xxhash64(number, digest).alias("row"), number.alias("doc"), F.col(text).alias("text")).select(block, "row", "doc", "text")
         first = prints.where("size > 0").groupBy("print").agg(F.min("doc").alias("first"), F.count("*").alias("n")).where("n > 1")
-        copies = prints.join(first, "print").where("doc > first")
-        self.copies = copies.select(block, F.lit(COPY).alias("kind"), F.col("doc").alias("key"), F.col("first").alias("value"), F.lit(0).cast("long").alias("size"))
+        copies = prints.join(first, "print").where("doc > first").select(F.xxhash64("doc", "print").alias("row"), "doc", F.xxhash64("first", "print").alias("first"))
+        self.copies = copies.select(block, F.lit(COPY).alias("kind"), F.col("row").alias("key"), F.col("first").alias("value"), F.col("doc").alias("size"))
 
-    def block_of(self, doc: str) -> Column:
-        return F.pmod(F.xxhash64(doc), F.lit(self.count)).cast("int")
+    def block_of(self, row: str) -> Column:
+        return F.pmod(F.xxhash64(row), F.lit(self.count)).cast("int")
 
     def run(self, work: Callable[[pa.Table, pa.Table], pa.Table], messages: DataFrame | None, schema: str) -> DataFrame:
         """One pass: ``work(texts, messages)`` for each block; copies are always among the messages."""
@@ -87,7 +88,8 @@ def of_kind(sent: pa.Table, kind: int) -> pa.Table:
 
 
 def is_copy(texts: pa.Table, sent: pa.Table) -> np.ndarray:
-    return np.isin(column(texts, "doc"), column(of_kind(sent, COPY), "key"))
+    copies = of_kind(sent, COPY)
+    return np.isin(column(texts, "row"), column(copies, "key")) & np.isin(column(texts, "doc"), column(copies, "size"))
 
 
 def least_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

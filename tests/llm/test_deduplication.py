@@ -82,6 +82,27 @@ def test_near_duplicates(docs):
     assert got == sorted((d, len(sets[d]), group[d]) for d, _ in texts())
 
 
+def unnumbered(spark):
+    """Rows without an id and with equal ids, each with a text of its own; two of them repeat the first text."""
+    rng = random.Random(8)
+    copied, *others = (" ".join(f"n{rng.randrange(10_000)}" for _ in range(n)) for n in (60, 90, 14, 40, 70, 30))
+    rows = [(1, copied), (None, copied), (7, copied), *zip((None, None, 7, 7, None), others), (None, others[0] + " " + copied), (7, copied + " " + others[3])]
+    return rows, spark.createDataFrame(rows, "doc_id long, text string")
+
+
+@pytest.mark.parametrize("size", [400, 1 << 20])
+def test_rows_without_an_id_of_their_own_keep_their_texts(spark, monkeypatch, size):
+    monkeypatch.setattr(textblocks, "BLOCK_BYTES", size)
+    rows, docs = unnumbered(spark)
+    ranked = [(1 << 60 if d is None else d, t) for d, t in rows]
+    want = sorted(" ".join(w for i, w in enumerate(u) if i not in gone) for _, u, gone in removed(ranked, str.split, 13))
+    assert sorted(r.kept_text for r in repeatedpassages.remove_repeated_passages(docs).collect()) == want
+    want = sorted(bytes(b for i, b in enumerate(u) if i not in gone) for _, u, gone in removed(ranked, str.encode, 50))
+    assert sorted(bytes(r.kept) for r in repeatedbytes.remove_repeated_bytes(docs).collect()) == want
+    got = sorted((r.doc_id or 0, r.n_shingles, r.component_id) for r in nearduplicates.near_duplicates(docs).collect())
+    assert got == sorted((d or 0, len(t.split()) - 4, 1 if t == rows[0][1] else d) for d, t in rows)
+
+
 def test_empty_table(docs):
     none = docs.limit(0)
     assert repeatedpassages.remove_repeated_passages(none).count() == 0
