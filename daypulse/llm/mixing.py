@@ -1,18 +1,21 @@
 """Interleave sources by target weight with a Pfair schedule.
 
-Each source's documents are cut into blocks of equal bytes. With weight w,
-block k of a source may run from slot (k - 1) / w on and must run before slot
-k / w; taking the earliest deadline first meets them all, so after any number
-of slots each source is less than one block away from its target. With whole-number
-weights the schedule repeats, so one short period places every
-block by arithmetic, and Spark does so for all rows in parallel.
+Each source's documents are cut into blocks of equal bytes. Sources share the
+slots by their exact weights; one that is used up leaves its share to the others.
+This gives every block the slots between which it is due, and taking the earliest deadline
+first keeps each source within two blocks of its target, however long the mix. What is
+due by a slot follows from the weights alone, so Spark places the slots of
+many periods in parallel. Sources too small for two slots a period take turns
+by their own weights in a lane that has their summed weight.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,63 +24,111 @@ from daypulse.llm.runningtotals import running_totals
 
 BLOCK_BYTES = 64 << 10
 TEMPERATURE = 0.5
-LANES = 200  # sources with a lane of their own; smaller ones share one
-PERIOD = 2_000  # slots after which a schedule repeats
+PERIOD = 2_000  # slots that one task places at a time
+LEAST_SLOTS = 2  # a period, for a source with a lane of its own
 SPANS = 256
 REST = "(other sources)"
 
-PLAN = "lane string, first long, last long, per_period int, start long, slots array<int>"
-
-
-def whole_weights(weights: Mapping[str, float], period: int = PERIOD) -> dict[str, int]:
-    """Slots of each source in a period: at least one each, ``period`` in all."""
-    total, spare = sum(weights.values()), period - len(weights)
-    share = {s: spare * w / total for s, w in weights.items()}
-    out = {s: 1 + int(x) for s, x in share.items()}
-    by_rest = sorted(share, key=lambda s: (int(share[s]) - share[s], s))
-    for s in by_rest[: period - sum(out.values())]:
-        out[s] += 1
-    return out
-
-
-def one_period(slots: Mapping[str, int]) -> dict[str, list[int]]:
-    """The slots that each source gets in one period, earliest deadline first."""
-    period = sum(slots.values())
-    waiting = [(0, s, 0) for s in slots]  # release, source, blocks done
-    heapq.heapify(waiting)
-    ready: list[tuple[int, str, int]] = []
-    out: dict[str, list[int]] = {s: [] for s in slots}
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, s, done = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(done + 1) * period // slots[s]), s, done))
-        _, s, done = heapq.heappop(ready)
-        out[s].append(slot)
-        if done + 1 < slots[s]:
-            heapq.heappush(waiting, ((done + 1) * period // slots[s], s, done + 1))
-    return out
-
-
-def schedule(blocks: Mapping[str, int], weights: Mapping[str, float]) -> list[tuple]:
-    """Rows of ``PLAN`` that place ``blocks`` blocks of each source.
-
-    When a source runs out, the others go on with the same weights among them.
+ENDS = 64  # steps per doubling, in which the ends of small sources are summed up
+TURN_SPANS = 1_024  # ranges per doubling, in which their turns are sorted
+UNIT = 1 << 20  # parts of a block
+
+
+class Pace:
+    """How many blocks of each lane are due by a slot.
+
+    In turn ``v``, a source with weight ``w`` has had ``v * w`` blocks, or all. ``small``
+    has the last turn, blocks and weight of groups of small sources, which share the last lane.
     """
-    rest, done, start, plan = {s: n for s, n in blocks.items() if n}, dict.fromkeys(blocks, 0), 0, []
-    while rest:
-        slots = whole_weights({s: weights[s] for s in rest})
-        period = one_period(slots)
-        ends = {s: (n - 1) // slots[s] * PERIOD + period[s][(n - 1) % slots[s]] + 1 for s, n in rest.items()}
-        length = min(ends.values())
-        for s in list(rest):
-            used = length // PERIOD * slots[s] + sum(x < length % PERIOD for x in period[s])
-            plan.append((s, done[s], done[s] + used, slots[s], start, period[s]))
-            done[s] += used
-            rest[s] -= used
-            if not rest[s]:
-                del rest[s]
-        start += length
-    return plan
+
+    def __init__(self, blocks: Sequence[int], weights: Sequence[float], small: Sequence[tuple[float, int, float]] = ()):
+        self.weights = np.array(weights, dtype=float)
+        ends, n, w = (np.array(x, dtype=float) for x in (zip(*sorted(small)) if small else ((), (), ())))
+        self.small_turns = np.concatenate([[0.0], ends])
+        self.small_blocks = np.concatenate([[0.0], np.cumsum(n) + ends * (w.sum() - np.cumsum(w))])
+        if small:
+            self.small_blocks[-1] = n.sum()
+        self.blocks = np.array([*blocks, int(n.sum())], dtype=np.int64)
+        self.total = int(self.blocks.sum())
+        self.turns = np.unique(np.concatenate([self.small_turns, self.blocks[:-1] / self.weights]))
+        self.slots = np.array([self.due(v).sum() for v in self.turns])
+
+    def due(self, turn: float) -> np.ndarray:
+        own = np.minimum(turn * self.weights, self.blocks[:-1])
+        return np.append(own, np.interp(turn, self.small_turns, self.small_blocks))
+
+    def targets(self, slot: int) -> np.ndarray:
+        """Blocks of each lane that are due before ``slot``, with fractions."""
+        return self.due(np.interp(slot, self.slots, self.turns))
+
+    def done(self, slot: int) -> np.ndarray:
+        """The targets in whole blocks, ``slot`` in all; what is rounded off goes on to the next lane."""
+        if slot >= self.total:
+            return self.blocks
+        parts = np.rint(self.targets(slot) * UNIT).astype(np.int64)
+        parts[np.argmax(self.blocks * UNIT - parts)] += slot * UNIT - parts.sum()
+        return np.diff(np.cumsum(parts) // UNIT, prepend=0)
+
+    def slot_of(self, lane: np.ndarray, block: np.ndarray) -> np.ndarray:
+        """When so many blocks of a lane are due."""
+        shared = lane == len(self.weights)
+        turn = np.where(shared, np.interp(block, self.small_blocks, self.small_turns), block / np.append(self.weights, 1.0)[lane])
+        return np.interp(turn, self.turns, self.slots)
+
+    def period(self, number: int) -> tuple[np.ndarray, np.ndarray]:
+        """Lane and block in each slot of a period, earliest deadline first."""
+        start, end = number * PERIOD, min((number + 1) * PERIOD, self.total)
+        first, last = self.done(start), self.done(end)
+        lane = np.repeat(np.arange(len(first)), last - first)
+        block = np.concatenate([np.arange(a, b) for a, b in zip(first, last)])
+        # Slots are whole; a little slack keeps rounding errors from moving them by one.
+        release = np.floor(self.slot_of(lane, block) + 1e-6)
+        deadline = np.ceil(self.slot_of(lane, block + 1) - 1e-6).tolist()
+        waiting, ready, order, n = np.argsort(release, kind="stable").tolist(), [], [], 0
+        for slot in range(start, end):
+            while n < len(waiting) and (not ready or release[waiting[n]] <= slot):
+                heapq.heappush(ready, (deadline[waiting[n]], waiting[n]))
+                n += 1
+            order.append(heapq.heappop(ready)[1])
+        return lane[order], block[order]
+
+
+def placed(spark: SparkSession, pace: Pace) -> DataFrame:
+    """``number`` of the lane, ``place`` (its block) and ``slot`` of every block."""
+
+    def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number in batch.column(0).to_pylist():
+                lane, block = pace.period(number)
+                yield pa.record_batch({"number": lane, "place": block, "slot": number * PERIOD + np.arange(len(lane))})
+
+    return spark.range(-(-pace.total // PERIOD)).mapInArrow(place, "number long, place long, slot long")
+
+
+def turns_of_small(small: DataFrame) -> DataFrame:
+    """The blocks of small sources, each with its ``place`` among all of them."""
+    shift = (F.pmod(F.xxhash64("lane"), F.lit(UNIT)) + 0.5) / UNIT  # so that equal sources do not all start at once
+    blocks = small.select("lane", "weight", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
+    turns = blocks.withColumn("turn", (F.col("block") + shift) / F.col("weight")).withColumns({"span": F.floor(F.log2("turn") * TURN_SPANS), "one": F.lit(1)})
+    return running_totals(turns, [], "span", [F.col("turn"), F.col("lane"), F.col("block")], "one").select("lane", "block", F.col("rows_before").alias("place"))
+
+
+def block_slots(sources: DataFrame) -> DataFrame:
+    """``lane, block, slot`` and target ``weight`` for ``sources`` (``lane, blocks, weight``)."""
+    spark = sources.sparkSession
+    total = sources.agg(F.sum("weight")).first()[0] or 1.0
+    large = F.col("weight") * PERIOD >= total * LEAST_SLOTS
+    own = sources.where(large).orderBy("lane").collect()
+    small = sources.where(~large)
+    last = F.ceil(F.log2(F.col("blocks") / F.col("weight")) * ENDS)
+    ends = small.groupBy(last.alias("last")).agg(F.sum("blocks").alias("n"), F.sum("weight").alias("w")).collect()
+    slots = placed(spark, Pace([r.blocks for r in own], [r.weight for r in own], [(2 ** (r["last"] / ENDS), r.n, r.w) for r in ends]))
+    lanes = spark.createDataFrame([(n, r.lane) for n, r in enumerate(own)], "of long, lane string")
+    out = slots.join(F.broadcast(lanes), F.col("number") == F.col("of")).select("lane", F.col("place").alias("block"), "slot")
+    if ends:
+        shared = slots.where(F.col("number") == len(own)).select("place", "slot")
+        out = out.union(turns_of_small(small).join(shared, "place").select("lane", "block", "slot"))
+    return out.join(sources.select("lane", (F.col("weight") / total).alias("weight")), "lane")
 
 
 def mix_sources(
@@ -88,32 +139,25 @@ def mix_sources(
 
     Returns ``doc_id, source, n_bytes, lane, block, slot, weight`` for every
     row; read in the order of ``slot``, the mix keeps to the weights until a
-    source is used up, and leaves no document out. Without ``weights``, a
+    source is used up, and leaves no document out. ``weight`` is the share of
+    the source while all have documents left. Without ``weights``, a
     source's weight is the square root of its bytes, which lifts small
-    sources. Sources without a weight, null ones and those beyond the 200
-    largest share one lane, weighted by the same rule (with given weights: by
-    the smallest of them).
+    sources. Null sources, and with given weights all without one, share
+    a lane, weighted by the same rule (with given weights: by the smallest of them).
     """
     size = F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 1
     rows = tables.stable(docs.select(F.col(doc_id).alias("doc_id"), F.col(source).cast("string").alias("source"), size.alias("n_bytes")))
-    if weights is None:
-        largest = rows.where("source is not null").groupBy("source").agg(F.sum("n_bytes").alias("n")).orderBy(F.desc("n"), "source").limit(LANES)
-        own = {r.source: r.n**TEMPERATURE for r in largest.collect()}
-    else:
-        own = {s: w for s, w in weights.items() if w > 0}
-    lane = F.when(F.col("source").isin(list(own)), F.col("source")).otherwise(REST) if own else F.lit(REST)
+    lane, weight = F.coalesce("source", F.lit(REST)), F.pow(F.col("n").cast("double"), F.lit(TEMPERATURE))
+    if weights is not None:
+        own = {s: float(w) for s, w in weights.items() if w > 0}
+        lane = F.when(F.col("source").isin(list(own)), F.col("source")).otherwise(REST)
+        given = F.create_map(*[F.lit(x) for pair in own.items() for x in pair]) if own else F.lit(None).cast("map<string,double>")
+        weight = F.coalesce(given[F.col("lane")], F.lit(min(own.values(), default=1.0)))
     rows = rows.withColumn("lane", lane).withColumn("span", F.pmod(F.xxhash64("doc_id"), F.lit(SPANS)))
-    totals = {r.lane: r.n for r in rows.groupBy("lane").agg(F.sum("n_bytes").alias("n")).collect()}
-    if REST in totals:
-        own[REST] = totals[REST] ** TEMPERATURE if weights is None else min(own.values(), default=1.0)
-    plan = rows.sparkSession.createDataFrame(schedule({s: 1 + (n - 1) // block_bytes for s, n in totals.items()}, own), PLAN)
+    totals = rows.groupBy("lane").agg(F.sum("n_bytes").alias("n"))
+    sources = tables.stable(totals.select("lane", (1 + F.floor((F.col("n") - 1) / block_bytes)).alias("blocks"), weight.alias("weight")))
     blocks = running_totals(rows, ["lane"], "span", [F.col("doc_id")], "n_bytes").withColumn("block", F.floor(F.col("bytes_before") / block_bytes))
-    turn = F.col("block") - F.col("first")
-    slot = F.col("start") + F.floor(turn / F.col("per_period")) * PERIOD + F.get("slots", (turn % F.col("per_period")).cast("int"))
-    here = (blocks["lane"] == plan["lane"]) & (F.col("block") >= F.col("first")) & (F.col("block") < F.col("last"))
-    return blocks.join(F.broadcast(plan), here).select(
-        "doc_id", "source", "n_bytes", blocks["lane"], "block", slot.alias("slot"), (F.col("per_period") / PERIOD).alias("weight")
-    )
+    return blocks.join(block_slots(sources), ["lane", "block"]).select("doc_id", "source", "n_bytes", "lane", "block", "slot", "weight")
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from daypulse.llm import decontamination, licenses, mixing, qualityclassifier, qualityrules, sharding, urlfilter
@@ -65,16 +66,43 @@ def test_shards_are_even_and_gapless(spark):
 
 
 def test_mix_keeps_to_the_weights(spark):
-    period = mixing.one_period({"a": 50, "b": 30, "c": 20})
-    for source, slots in period.items():
-        for t in range(101):
-            assert abs(sum(s < t for s in slots) - t * len(slots) / 100) < 1
+    pace = mixing.Pace([5_000, 3_000, 2_000], [50, 30, 20])
+    lanes = np.concatenate([pace.period(n)[0] for n in range(5)])
+    for lane, share in enumerate((0.5, 0.3, 0.2)):
+        assert np.abs(np.cumsum(lanes == lane) - share * np.arange(1, 10_001)).max() < 1
     rows = mixing.mix_sources(documents(spark), block_bytes=2_000).collect()
     assert len(rows) == 402
     assert len({(r.lane, r.block) for r in rows}) == len({r.slot for r in rows})
     assert mixing.mix_sources(documents(spark).limit(0)).count() == 0
 
 
+def test_mix_does_not_drift_over_many_periods():
+    for blocks, weights in (([30_000] + [150] * 200, [0.5] + [0.0025] * 200), ([20_000] + [2_000] * 20, [1 / 3] + [1 / 30] * 20), ([9_000, 500, 7_001], [0.61, 0.2, 0.19])):
+        pace = mixing.Pace(blocks, weights)
+        periods = [pace.period(n) for n in range(-(-pace.total // mixing.PERIOD))]
+        lanes, places = (np.concatenate(x) for x in zip(*periods))
+        for lane, n in enumerate(blocks):
+            assert places[lanes == lane].tolist() == list(range(n))
+        done = np.zeros(len(blocks) + 1)
+        for slot, lane in enumerate(lanes.tolist()):
+            done[lane] += 1
+            if slot % 7 == 0:
+                assert np.abs(done - pace.targets(slot + 1)).max() < 2
+
+
+def test_small_sources_keep_their_own_weights(spark):
+    # One source has half of all weight; of 3,000 small ones, every third has twice the weight and blocks of the others.
+    rows = [("large", 4_000, 4_000.0)] + [(f"s{n}", 2, 2.0) if n % 3 == 0 else (f"s{n}", 1, 1.0) for n in range(3_000)]
+    slots = mixing.block_slots(spark.createDataFrame(rows, "lane string, blocks long, weight double")).collect()
+    assert sorted(r.slot for r in slots) == list(range(8_000))
+    half = [r for r in slots if r.slot < 4_000]
+    assert abs(sum(r.lane == "large" for r in half) - 2_000) < 2
+    double = {r.lane for r in half if r.lane != "large" and int(r.lane[1:]) % 3 == 0}
+    assert len(double) > 950
+    weights = {r[0]: r[2] / 8_000 for r in rows}
+    assert all(r.weight == weights[r.lane] for r in slots)
+
+
 def test_quality_rules(spark):
     rng = random.Random(1)
     good = " ".join("".join(rng.choice("etaoinshr") for _ in range(rng.randrange(2, 9))) for _ in range(300))
