@@ -11,11 +11,9 @@ by their own weights in a lane that has their summed weight.
 
 from __future__ import annotations
 
-import heapq
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,48 +59,57 @@ class Pace:
         """Blocks of each lane that are due before ``slot``, with fractions."""
         return self.due(np.interp(slot, self.slots, self.turns))
 
-    def done(self, slot: int) -> np.ndarray:
-        """The targets in whole blocks, ``slot`` in all; what is rounded off goes on to the next lane."""
-        if slot >= self.total:
-            return self.blocks
-        parts = np.rint(self.targets(slot) * UNIT).astype(np.int64)
-        parts[np.argmax(self.blocks * UNIT - parts)] += slot * UNIT - parts.sum()
-        return np.diff(np.cumsum(parts) // UNIT, prepend=0)
-
-    def slot_of(self, lane: np.ndarray, block: np.ndarray) -> np.ndarray:
-        """When so many blocks of a lane are due."""
-        shared = lane == len(self.weights)
-        turn = np.where(shared, np.interp(block, self.small_blocks, self.small_turns), block / np.append(self.weights, 1.0)[lane])
-        return np.interp(turn, self.turns, self.slots)
-
-    def period(self, number: int) -> tuple[np.ndarray, np.ndarray]:
-        """Lane and block in each slot of a period, earliest deadline first."""
-        start, end = number * PERIOD, min((number + 1) * PERIOD, self.total)
-        first, last = self.done(start), self.done(end)
-        lane = np.repeat(np.arange(len(first)), last - first)
-        block = np.concatenate([np.arange(a, b) for a, b in zip(first, last)])
-        # Slots are whole; a little slack keeps rounding errors from moving them by one.
-        release = np.floor(self.slot_of(lane, block) + 1e-6)
-        deadline = np.ceil(self.slot_of(lane, block + 1) - 1e-6).tolist()
-        waiting, ready, order, n = np.argsort(release, kind="stable").tolist(), [], [], 0
-        for slot in range(start, end):
-            while n < len(waiting) and (not ready or release[waiting[n]] <= slot):
-                heapq.heappush(ready, (deadline[waiting[n]], waiting[n]))
-                n += 1
-            order.append(heapq.heappop(ready)[1])
-        return lane[order], block[order]
 
+def let(name: str, value: str, body: str) -> str:
+    """SQL for ``body`` with a name for a value, which is computed once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
-def placed(spark: SparkSession, pace: Pace) -> DataFrame:
-    """``number`` of the lane, ``place`` (its block) and ``slot`` of every block."""
 
-    def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for number in batch.column(0).to_pylist():
-                lane, block = pace.period(number)
-                yield pa.record_batch({"number": lane, "place": block, "slot": number * PERIOD + np.arange(len(lane))})
+def along(x: str, y: str, at: str) -> str:
+    """SQL for the ``y`` of the pace's curve where its ``x`` is ``at``."""
+    step = f"get(curve, k - 1).{y} + coalesce(({at} - get(curve, k - 1).{x}) * (get(curve, k).{y} - get(curve, k - 1).{y}) / (get(curve, k).{x} - get(curve, k - 1).{x}), 0D)"
+    return let("k", f"size(filter(curve, c -> c.{x} <= {at}))", step)
+
+
+def done(slot: str) -> str:
+    """SQL for the targets before ``slot`` in whole blocks; what is rounded off goes on to the next lane."""
+    own = f"CASE WHEN l.weight IS NULL THEN {along('slot', 'small', slot)} ELSE least(v * l.weight, l.blocks) END"
+    parts = let("v", along("slot", "turn", slot), f"transform(lanes, l -> CAST(rint(({own}) * {UNIT}) AS BIGINT))")
+    sums = f"transform(sequence(0, size(p)), i -> IF(i = size(p), {slot}, aggregate(slice(p, 1, i), 0L, (x, y) -> x + y) div {UNIT}))"
+    return let("p", parts, let("s", sums, "transform(sequence(1, size(s) - 1), i -> s[i] - s[i - 1])"))
+
 
-    return spark.range(-(-pace.total // PERIOD)).mapInArrow(place, "number long, place long, slot long")
+# Takes the earliest deadline among the blocks that are released, slot by slot.
+TAKE_TURNS = f"""aggregate(sequence(1L, CAST(size(jobs) AS BIGINT)), named_struct('waiting', jobs, 'taken', slice(jobs, 1, 0)), (a, n) -> {let(
+    "job",
+    f"coalesce(array_min(filter(a.waiting, j -> j.release < number * {PERIOD} + n)), array_min(transform(a.waiting, j -> struct(j.release, j AS job))).job)",
+    "named_struct('waiting', filter(a.waiting, j -> j.lane != job.lane OR j.place != job.place), 'taken', concat(a.taken, array(job)))",
+)}).taken"""
+
+
+def placed(spark: SparkSession, pace: Pace) -> DataFrame:
+    """``number`` of the lane, ``place`` (its block) and ``slot`` of every block."""
+    own = [(n, float(w), int(b)) for n, (w, b) in enumerate(zip(pace.weights, pace.blocks))]
+    own.sort(key=lambda lane: lane[2] / lane[1])
+    # The lane that lasts longest takes what is left of each period; small sources go first or last, so that they never step back.
+    if pace.blocks[-1]:
+        small = (len(own), None, int(pace.blocks[-1]))
+        own = [small, *own] if own and own[-1][2] / own[-1][1] > pace.small_turns[-1] else [*own, small]
+    curve = [(float(s), float(v), float(pace.due(v)[-1])) for s, v in zip(pace.slots, pace.turns)]
+    plan = F.broadcast(spark.createDataFrame([(curve, own)], "curve array<struct<slot: double, turn: double, small: double>>, lanes array<struct<lane: int, weight: double, blocks: long>>"))
+    periods = spark.range(-(-pace.total // PERIOD)).select(F.col("id").alias("number")).crossJoin(plan)
+    first, last = done(f"(number * {PERIOD})"), done(f"least((number + 1) * {PERIOD}, {pace.total}L)")
+    counts = periods.selectExpr("number", "lanes", f"{first} AS first", f"{last} AS last")
+    shares = counts.selectExpr("number", "inline(arrays_zip(lanes, first, last))").where("last > first")
+    blocks = shares.selectExpr("number", "lanes.lane", "lanes.weight", "explode(sequence(first, last - 1)) AS place").crossJoin(plan)
+
+    def due(block: str) -> str:
+        return f"IF(weight IS NULL, {along('small', 'slot', block)}, {let('v', f'{block} / weight', along('turn', 'slot', 'v'))})"
+
+    # Slots are whole; a little slack keeps rounding errors from moving them by one.
+    jobs = blocks.selectExpr("number", f"struct(ceil({due('(place + 1)')} - 1e-6D) AS deadline, lane, place, floor({due('place')} + 1e-6D) AS release) AS job")
+    turns = jobs.groupBy("number").agg(F.collect_list("job").alias("jobs")).selectExpr("number AS period", f"posexplode({TAKE_TURNS}) AS (turn, job)")
+    return turns.selectExpr("CAST(job.lane AS BIGINT) AS number", "job.place", f"period * {PERIOD} + turn AS slot")
 
 
 def turns_of_small(small: DataFrame) -> DataFrame:

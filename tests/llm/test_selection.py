@@ -67,7 +67,7 @@ def test_shards_are_even_and_gapless(spark):
 
 def test_mix_keeps_to_the_weights(spark):
     pace = mixing.Pace([5_000, 3_000, 2_000], [50, 30, 20])
-    lanes = np.concatenate([pace.period(n)[0] for n in range(5)])
+    lanes = np.array([r.number for r in mixing.placed(spark, pace).orderBy("slot").collect()])
     for lane, share in enumerate((0.5, 0.3, 0.2)):
         assert np.abs(np.cumsum(lanes == lane) - share * np.arange(1, 10_001)).max() < 1
     rows = mixing.mix_sources(documents(spark), block_bytes=2_000).collect()
@@ -76,11 +76,12 @@ def test_mix_keeps_to_the_weights(spark):
     assert mixing.mix_sources(documents(spark).limit(0)).count() == 0
 
 
-def test_mix_does_not_drift_over_many_periods():
+def test_mix_does_not_drift_over_many_periods(spark):
     for blocks, weights in (([30_000] + [150] * 200, [0.5] + [0.0025] * 200), ([20_000] + [2_000] * 20, [1 / 3] + [1 / 30] * 20), ([9_000, 500, 7_001], [0.61, 0.2, 0.19])):
         pace = mixing.Pace(blocks, weights)
-        periods = [pace.period(n) for n in range(-(-pace.total // mixing.PERIOD))]
-        lanes, places = (np.concatenate(x) for x in zip(*periods))
+        rows = mixing.placed(spark, pace).orderBy("slot").collect()
+        assert [r.slot for r in rows] == list(range(pace.total))
+        lanes, places = np.array([r.number for r in rows]), np.array([r.place for r in rows])
         for lane, n in enumerate(blocks):
             assert places[lanes == lane].tolist() == list(range(n))
         done = np.zeros(len(blocks) + 1)
