@@ -8,37 +8,49 @@ and fields are read from it with ``variant_get`` plus ``schema_of_variant``
 to check the JSON type. Everything stays inside Spark's codegen; no Python
 runs per row.
 
-Callers should materialise ``json_object(...)`` as its own column in one
-``select`` and read fields from that column in the next, so the text is
-parsed once per row.
+Callers should materialise ``json_object(...)`` or ``read_fields(...)`` as its own
+column in one ``select`` and read fields from that column in the next, so the
+text is parsed once per row.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DIGITS = r"^[0-9]+\z"
 
-# The text is parsed as the value of one field of a wrapper object. Anything after
-# the object breaks the wrapper, which a parser alone would ignore.
-_VALUE, _END = "_object_", "_end_"
+# The text is parsed as the first element of an array whose last element is an object with one
+# field of this name. Only a whole object leaves that one in second place; a parser
+# alone would ignore what follows the object. No text can know the name.
+_MARK = uuid.uuid4().hex
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _wrapped(text: Column) -> Column:
-    return F.concat(F.lit(f'{{"{_VALUE}":'), text, F.lit(f',"{_END}":true}}'))
+def _marked(text: Column) -> Column:
+    return F.concat(F.lit("["), text, F.lit(f',{{"{_MARK}":true}}]'))
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed a single time, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), 0)
 
 
 def json_object(text: Column) -> Column:
     """VARIANT of ``text`` when it is a JSON object with unique keys, else null.
 
-    Arrays, scalars, ``null``, truncated text and objects with a repeated
-    key all give null.
+    Arrays, scalars, ``null``, truncated text, text after the object and objects
+    with a repeated key all give null.
     """
-    whole = F.try_parse_json(_wrapped(text))
-    complete = text.rlike(r"^\s*\{") & F.try_variant_get(whole, f"$.{_END}", "boolean")
-    return F.when(complete, F.variant_get(whole, f"$.{_VALUE}", "variant"))
+
+    def first(both: Column) -> Column:
+        whole = F.try_variant_get(both, f"$[1]['{_MARK}']", "boolean")
+        return F.when(whole & text.rlike(r"^\s*\{"), F.variant_get(both, "$[0]", "variant"))
+
+    return once(F.try_parse_json(_marked(text)), first)
 
 
 def _path(name: str) -> str:
@@ -69,11 +81,13 @@ def read_fields(text: Column, names: list[str]) -> Column:
     so large unknown fields cost a scan but no allocation.
     """
     fields = ", ".join(f"`{n}`: VARIANT" for n in names)
-    whole = F.from_json(_wrapped(text), f"{_VALUE} STRUCT<{fields}>, {_END} BOOLEAN, _corrupt_record STRING", STRICT)
-    parsed = whole[_VALUE]
-    # A text that names the wrapper's own fields could close the object and start another.
-    ok = parsed.isNotNull() & whole[_END] & whole["_corrupt_record"].isNull() & ~text.rlike(f'"({_VALUE}|{_END})"')
-    return F.struct(F.coalesce(ok, F.lit(False)).alias("_ok"), *[parsed[n].alias(n) for n in names])
+
+    def read(both: Column) -> Column:
+        obj = F.get(both, 0)
+        ok = F.coalesce(obj.isNotNull() & F.get(both, 1)[_MARK], F.lit(False))
+        return F.struct(ok.alias("_ok"), *[obj[n].alias(n) for n in names])
+
+    return once(F.from_json(_marked(text), f"ARRAY<STRUCT<{fields}, `{_MARK}`: BOOLEAN>>", STRICT), read)
 
 
 def field_kinds_and_texts(fields: Column, names: list[str]) -> Column:

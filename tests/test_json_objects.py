@@ -7,11 +7,12 @@ from daypulse.functions import jsonlog
 
 BAD = [
     '{"a":1} junk', '{"a":1}}', '{"a":1}{"a":2}', "{'a':1}", '{"a":NaN}', '[{"a":1}]', "null", "1", "", '{"a":',
-    '{"a":1},"_object_":{"a":2}', '{"a":1},"_end_":false',
+    '{"a":1},"_object_":{"a":2}', '{"a":1},"_end_":false', '{"a":1},"junk":2', '{"a":1},{"b":2}', '{"a":1}]', '{"a":1},',
 ]
+GOOD = ['{"a":1}', ' {"a":{"b":[1]}} \n', "{}", '{"_end_":1}']
 
 
-@pytest.mark.parametrize("text,good", [('{"a":1}', True), (' {"a":{"b":[1]}} \n', True), ("{}", True), *((t, False) for t in BAD), (None, False)])
+@pytest.mark.parametrize("text,good", [*((t, True) for t in GOOD), *((t, False) for t in BAD), (None, False)])
 def test_whole_objects_only(spark, text, good):
     row = spark.createDataFrame([(text,)], "t string").select(
         jsonlog.read_fields(F.col("t"), ["a"])["_ok"].alias("fields"), jsonlog.json_object(F.col("t")).isNotNull().alias("whole")
