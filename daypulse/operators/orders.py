@@ -22,6 +22,7 @@ ORDER_DATABASE = "shop"
 ORDER_TABLE = "order_info"
 INSERT = "INSERT"
 UPDATE = "UPDATE"
+DELETE = "DELETE"
 
 CREATE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
@@ -38,13 +39,16 @@ def distinct_entries(entries: DataFrame) -> DataFrame:
 
 def table_changes(entries: DataFrame, event_type: str, database: str = ORDER_DATABASE,
                   table: str = ORDER_TABLE) -> DataFrame:
-    """Entries of one table and change type (exact, case-sensitive) that carry rows."""
-    return entries.where(
+    """Distinct entries of one table and change type (exact, case-sensitive) that carry rows.
+
+    Copies are removed last: entries of other tables don't reach that shuffle.
+    """
+    return distinct_entries(entries.where(
         (F.col("database_name") == database)
         & (F.col("table_name") == table)
         & (F.col("event_type") == event_type)
         & (F.coalesce(F.size("rows"), F.lit(0)) > 0)
-    )
+    ))
 
 
 def image_value(image: Column, name: str) -> Column:

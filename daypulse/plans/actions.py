@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daypulse.functions import jsonlog
-from daypulse.operators import metrics
+from daypulse.operators import histories, metrics
 from daypulse.operators.applog import drop_copies, events, materialize, parse_events, startups, unpack
 from daypulse.sources import tables
 
@@ -24,6 +24,7 @@ EVENT_COLUMNS = [
     "pgid", "npgid", "itemid", "ts", "event_time", "date", "hour",
 ]
 CLICK = "clickItem"
+CART = "addCart"
 
 
 def _events(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
@@ -102,6 +103,35 @@ def events_per_device_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def item_cart_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per clicked item: devices that clicked it, and those that put it in the cart at or after their first click.
+
+    The first click and the last cart event of a device tell whether any cart event followed a click, so clicks and cart
+    events are never joined, and repeats don't matter.
+    """
+    ev = events(tables.log_messages(spark, tables_dir)).where(F.col("itemid").isNotNull() & F.col("evid").isin(CLICK, CART))
+    per_device = ev.groupBy("itemid", "mid").agg(
+        F.min(F.when(F.col("evid") == CLICK, F.col("ts"))).alias("first_click"),
+        F.max(F.when(F.col("evid") == CART, F.col("ts"))).alias("last_cart"),
+    )
+    return per_device.where(F.col("first_click").isNotNull()).groupBy("itemid").agg(
+        F.count("*").alias("clicked"), F.count_if(F.col("last_cart") >= F.col("first_click")).alias("carted")
+    )
+
+
+def device_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions of every device: a start-up with the actions that follow it until the next one.
+
+    Actions before a device's first start-up form a row without ``start_ts``.
+    """
+    ups = startups(tables.log_messages(spark, tables_dir)).select("mid", "ts", F.col("ts").alias("start_ts"), F.lit(0).alias("n"))
+    ev = _events(spark, tables_dir, ["mid", "ts"]).select("mid", "ts", F.lit(None).cast("bigint").alias("start_ts"), F.lit(1).alias("n"))
+    parts = histories.by_latest_opening(
+        ups.unionByName(ev), "mid", "ts", "start_ts", F.max("ts").alias("end_ts"), F.sum("n").alias("events")
+    )
+    return parts.groupBy("mid", "start_ts").agg(F.max("end_ts").alias("end_ts"), F.sum("events").alias("events"))
+
+
 def orphan_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day: events, events of devices with no start-up that day, and those devices.
 

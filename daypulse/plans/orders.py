@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daypulse.functions import timeparts as tp
-from daypulse.operators import metrics
+from daypulse.operators import histories, metrics, mirror
 from daypulse.operators import orders as ops
+from daypulse.operators.applog import startups
 from daypulse.session import stable, work_folder
 from daypulse.sources import sinks, tables, topics
 
@@ -25,17 +26,19 @@ REPORT_DAY = "2026-03-10"
 ORDER_TOPIC_NAME = "orders"
 
 
+LATE_AFTER_MS = 3_600_000
+
+
 def _zero():
     return F.lit(0).cast("decimal(18,2)")
-LATE_AFTER_MS = 3_600_000
 
 
-def _orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.order_facts(tables.order_messages(spark, tables_dir))
+def _no_amount():
+    return F.lit(None).cast("decimal(18,2)").alias("total_amount")
 
 
-def _entries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.distinct_entries(tables.change_entries(spark, tables_dir))
+def _orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.order_facts(tables.order_messages(spark, tables_dir))
 
 
 def write_capture(entries: DataFrame, base: str, load_id: str, fmt: str = "parquet",
@@ -57,32 +60,36 @@ def write_capture(entries: DataFrame, base: str, load_id: str, fmt: str = "parqu
 
 def order_capture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inserted order rows of the change log as camelCase order messages; published to the order topic."""
-    return write_capture(_entries(spark, tables_dir), work_folder(spark, "order_capture"), "full")
+    return write_capture(tables.change_entries(spark, tables_dir), work_folder(spark, "order_capture"), "full")
 
 
 def order_capture_reject_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inserted order rows that cannot form a message, per day and reason, over the current and the older change log."""
     logs = [tables.change_entries(spark, tables_dir), tables.change_history(spark, tables_dir)]
-    current, older = (ops.capture_rejects(ops.distinct_entries(log)) for log in logs)
+    current, older = (ops.capture_rejects(log) for log in logs)
     return current.unionByName(older).groupBy("date", "reason").agg(F.count("*").alias("rows"))
 
 
 def load_order_table(messages: DataFrame, table_path: str, quarantine_path: str) -> None:
-    """Type order messages, quarantine bad ones, and add the orders to the table, one row per order id.
+    """Type order messages and load them as ``load_orders`` does."""
+    load_orders(stable(ops.parse_order_messages(messages)), table_path, quarantine_path)
+
+
+def load_orders(parsed: DataFrame, table_path: str, quarantine_path: str) -> None:
+    """Quarantine bad messages and add the orders to the table, one row per order id.
 
-    The table is partitioned by ``create_date``. The days of the new orders
-    are read back, and each id keeps its earliest message by arrival, so
-    batches may come in any order and a rerun adds nothing. Copies of an order
-    name the same creation time; an id is not looked up on other days.
+    The table is partitioned by ``create_date``. New ids are looked up on all
+    stored days, because a message may name another day than the one before.
+    Each id keeps its earliest message by arrival, so
+    batches may come in any order and a rerun adds nothing.
     """
-    parsed = stable(ops.parse_order_messages(messages))
     bad = parsed.where(F.col("reason").isNotNull()).select(
         *ops.ARRIVAL, "reason", tp.utc_date(F.unix_millis("kafka_time")).alias("date")
     )
     sinks.merge_days(bad, quarantine_path, lambda rows: rows.dropDuplicates(["kafka_partition", "kafka_offset"]))
     columns = [*ops.ORDER_COLUMNS, *ops.ARRIVAL]
     valid = parsed.where(F.col("reason").isNull()).select("order_id", *columns)
-    sinks.merge_days(valid, table_path, lambda rows: ops.first_per_order(rows, columns), "create_date")
+    sinks.merge_keys(valid, table_path, "order_id", lambda rows: ops.first_per_order(rows, columns), "create_date")
 
 
 def order_table_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,6 +100,63 @@ def order_table_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sinks.scan(spark, table, sinks.ORDER_TABLE, ["order_id", *ops.ORDER_COLUMNS])
 
 
+def load_orders_by_arrival(messages: DataFrame, base: str) -> str:
+    """Load messages one UTC day of arrival after the other, as a daily job would, and return the table's path.
+
+    Messages are parsed once and stored by arrival day; each load reads its own day. Only the list of days comes to the driver.
+    """
+    spark, arrivals, table = messages.sparkSession, os.path.join(base, "arrivals"), os.path.join(base, "orders")
+    parsed = ops.parse_order_messages(messages)
+    arrived = parsed.withColumn("load_day", tp.utc_date(F.unix_millis("kafka_time")))
+    sinks.overwrite_days(arrived, arrivals, "load_day")
+    stored = spark.read.schema(arrived.schema).parquet(arrivals)
+    for day in stored.select("load_day").distinct().orderBy("load_day").collect():
+        load_orders(stored.where(F.col("load_day") == F.lit(day.load_day)), table, os.path.join(base, "quarantine"))
+    return table
+
+
+def order_table_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly revenue from an order table loaded day by day, and how much of it later loads added."""
+    table = load_orders_by_arrival(tables.order_messages(spark, tables_dir), work_folder(spark, "order_table_hours"))
+    late = tp.utc_date(F.unix_millis("kafka_time")) > F.col("create_date")
+    return sinks.scan(spark, table, sinks.ORDER_TABLE).groupBy("create_date", "create_hour").agg(
+        F.coalesce(F.sum("total_amount"), _zero()).cast("decimal(18,2)").alias("amount"),
+        F.coalesce(F.sum(F.when(late, F.col("total_amount"))), _zero()).cast("decimal(18,2)").alias("late_amount"),
+    )
+
+
+def order_table_mirror(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shop's order table as it is now, kept by applying every change in its log."""
+    path = os.path.join(work_folder(spark, "order_table_mirror"), "orders")
+    mirror.mirror_table(tables.change_entries(spark, tables_dir), path)
+    return mirror.read_mirror(spark, path)
+
+
+def revenue_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders and revenue per creation day and install channel of the app that the buyer last started before ordering.
+
+    Orders without a user, or without an earlier start-up, have no channel.
+    """
+    ups = startups(tables.log_messages(spark, tables_dir)).where(F.col("uid") != "")
+    orders = _orders(spark, tables_dir).select("user_id", "create_date", F.unix_millis("create_time").alias("ms"), "total_amount")
+    no_opening = F.lit(None).cast("struct<ts: bigint, kafka_partition: int, kafka_offset: bigint, ch: string>")
+    bought = orders.where(F.col("user_id") != "").select(F.col("user_id").alias("uid"), "ms", no_opening.alias("up"), F.lit(1).alias("n"), "total_amount")
+    started = ups.select(
+        "uid", F.col("ts").alias("ms"), F.struct("ts", "kafka_partition", "kafka_offset", "ch").alias("up"), F.lit(0).alias("n"), _no_amount()
+    )
+    per_start = histories.by_latest_opening(
+        bought.unionByName(started), "uid", "ms", "up", F.sum("n").alias("orders"), F.sum("total_amount").alias("amount")
+    )
+    # An hour lies within one day.
+    known = per_start.where("orders > 0").select(tp.utc_date(F.col("slice") * tp.MS_PER_HOUR).alias("create_date"), "up.ch", "orders", "amount")
+    nobody = orders.where(F.coalesce("user_id", F.lit("")) == "").groupBy("create_date").agg(
+        F.lit(None).cast("string").alias("ch"), F.count("*").alias("orders"), F.sum("total_amount").alias("amount")
+    )
+    return known.unionByName(nobody).groupBy("create_date", "ch").agg(
+        F.sum("orders").alias("orders"), F.coalesce(F.sum("amount"), _zero()).cast("decimal(18,2)").alias("amount")
+    )
+
+
 def order_amount_total(spark: SparkSession, tables_dir: str, day: str = REPORT_DAY) -> DataFrame:
     """One day's revenue; a single row, 0.00 when the day has no order."""
     d = F.lit(day).cast("date")
@@ -181,7 +245,7 @@ def order_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cdc_change_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Change-log profile: entries, row images, empty entries and NULL after-image columns per table and change type."""
-    entries = _entries(spark, tables_dir)
+    entries = ops.distinct_entries(tables.change_entries(spark, tables_dir))
     nulls = F.aggregate(
         F.coalesce(F.col("rows"), F.array()),
         F.lit(0).cast("bigint"),
@@ -198,7 +262,7 @@ def cdc_change_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def order_status_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order status transitions recorded by updates: changes and distinct orders per (old, new)."""
-    updates = ops.table_changes(_entries(spark, tables_dir), ops.UPDATE)
+    updates = ops.table_changes(tables.change_entries(spark, tables_dir), ops.UPDATE)
     rows = updates.select(F.explode("rows").alias("row"))
     pairs = rows.select(
         ops.image_value(F.col("row.before"), "order_status").alias("old_status"),

@@ -6,7 +6,8 @@ write them, and a rerun adds no row with any:
 * ``overwrite_days`` replaces the days it is given, which must be whole;
 * ``overwrite_load`` adds a load to the days and replaces only what the same
   load wrote before;
-* ``merge_days`` reduces new rows together with the stored rows of their days.
+* ``merge_days`` reduces new rows together with the stored rows of their days (or of
+  other small whole numbers that a table is partitioned by), and ``merge_keys`` also finds keys on other days.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql.types import DateType
+
 from daypulse.session import stable
 
 # The DAU table: one row per (date, mid).
@@ -36,10 +39,18 @@ ORDER_TABLE = (
 DAY_SLOTS = 4096
 
 
+def gathered(df: DataFrame, *keys: str) -> DataFrame:
+    """Bring the rows of a partition together, so that it gets a few files of good size instead of one from every task.
+
+    Adaptive execution splits a partition that is too large for one task.
+    """
+    return df.hint("rebalance", *keys)
+
+
 def overwrite_days(df: DataFrame, path: str, day_column: str = "date") -> None:
     """Write ``df`` partitioned by ``day_column``, replacing only the days it holds."""
     (
-        df.write.mode("overwrite")
+        gathered(df, day_column).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(day_column)
         .parquet(path)
@@ -54,7 +65,7 @@ def overwrite_load(df: DataFrame, path: str, load_id: str, keys: tuple[str, ...]
     input replaces its own rows.
     """
     (
-        df.withColumn("load_id", F.lit(load_id))
+        gathered(df, *keys).withColumn("load_id", F.lit(load_id))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*keys, "load_id")
@@ -78,8 +89,34 @@ def merge_days(df: DataFrame, path: str, reduce: Callable[[DataFrame], DataFrame
     overwrite_days(stable(reduce(df)), path, day_column)
 
 
-def _slot(day: Column) -> Column:
-    return F.coalesce(F.pmod(F.unix_date(day), F.lit(DAY_SLOTS)), F.lit(-1))
+def merge_keys(df: DataFrame, path: str, key: str, reduce: Callable[[DataFrame], DataFrame], day_column: str = "date") -> None:
+    """Like ``merge_days`` for tables that hold a key once, whatever its day.
+
+    The new keys are looked up in the table's key column, which serves as an index from key to day. Days that hold one of them are
+    rewritten as well, so that a key which moves to another day leaves the old one.
+    """
+    spark, moved = df.sparkSession, []
+    if exists(spark, path):
+        stored = spark.read.schema(df.schema).parquet(path)
+        new = df.select(key, F.col(day_column).alias("_new"))
+        moved = stored.select(key, day_column).join(new, key).where(F.col(day_column) != F.col("_new")).select(day_column).distinct().collect()
+        touched = df.select(day_column)
+        if moved:
+            touched = touched.union(spark.createDataFrame(moved, touched.schema))
+        df = df.unionByName(on_days_of(stored, touched, day_column))
+    merged = stable(reduce(df))
+    overwrite_days(merged, path, day_column)
+    days = [row[0] for row in moved]
+    left = {row[0] for row in merged.where(F.col(day_column).isin(days)).select(day_column).distinct().collect()} if days else set()
+    for day in set(days) - left:
+        replace_day(merged.limit(0), path, day, day_column)
+
+
+def _slot(rows: DataFrame, column: str) -> Column:
+    value = F.col(column)
+    if rows.schema[column].dataType == DateType():
+        value = F.pmod(F.unix_date(value), F.lit(DAY_SLOTS))
+    return F.coalesce(value, F.lit(-1))
 
 
 def on_days_of(table: DataFrame, rows: DataFrame, day_column: str = "date") -> DataFrame:
@@ -89,8 +126,8 @@ def on_days_of(table: DataFrame, rows: DataFrame, day_column: str = "date") -> D
     more whole days may be read. That bounds what the filter holds, however
     many days wrong client clocks make up.
     """
-    slots = [r[0] for r in rows.select(_slot(F.col(day_column))).distinct().collect()]
-    return table.where(_slot(F.col(day_column)).isin(slots))
+    slots = [r[0] for r in rows.select(_slot(rows, day_column)).distinct().collect()]
+    return table.where(_slot(table, day_column).isin(slots))
 
 
 def exists(spark: SparkSession, path: str) -> bool:
