@@ -51,21 +51,21 @@ def unpack(df: DataFrame, keep: list[str], fields: Column) -> DataFrame:
     return df.select(*keep, F.inline(F.array(fields)))
 
 
-def parse_app_logs(messages: DataFrame, log_type: str, strings: list[str], integers: list[str] = (),
-                   zone: str = tp.UTC) -> DataFrame:
+def parse_app_logs(messages: DataFrame, log_type: str | Column, strings: list[str], integers: list[str] = (),
+                   zone: str = tp.UTC, extra: list[str] = ()) -> DataFrame:
     """Type every message of one log kind and give the first failed check.
 
     Output: the message location and ``kafka_time``, ``reason`` (null when
     valid; else ``bad_json``, ``bad_type``, ``no_mid`` or ``bad_ts``),
     ``mid``, the requested string and integer fields, ``ts`` and its
     ``event_time``, ``date``, ``hour``, ``minute`` (null unless valid; days
-    in ``zone``, UTC by default).
+    in ``zone``, UTC by default). Columns named in ``extra`` are passed on.
 
     The value is parsed once, reading only the named fields (unknown fields
     such as large traces are skipped, not materialised); then each field's
     JSON type and text are taken once, and the checks run on plain columns.
     """
-    keep = [c for c in ["topic", *LOCATION, "kafka_time"] if c in messages.columns]
+    keep = [c for c in ["topic", *LOCATION, "kafka_time", *extra] if c in messages.columns]
     names = ["type", "mid", "ts", *[n for n in [*strings, *integers] if n not in ("type", "mid", "ts")]]
     parsed = materialize(messages, keep, jsonlog.read_fields(F.col("value"), names), "_f")
     typed = unpack(parsed, keep, jsonlog.field_kinds_and_texts(F.col("_f"), names))
@@ -121,6 +121,14 @@ def events(messages: DataFrame, zone: str = tp.UTC) -> DataFrame:
     return parse_events(messages, zone).where(F.col("reason").isNull()).drop("reason")
 
 
+def rejected_logs(messages: DataFrame) -> DataFrame:
+    """Messages of the start-up and event topics that can't be used: their place, ``reason`` and ``value``."""
+    expected = F.when(F.col("topic") == STARTUP_TOPIC, F.lit(STARTUP_TYPE)).otherwise(F.lit(EVENT_TYPE))
+    logs = messages.where(F.col("topic").isin(STARTUP_TOPIC, EVENT_TOPIC)).withColumn("_expected", expected)
+    parsed = parse_app_logs(logs, F.col("_expected"), [], extra=["_expected", "value"])
+    return parsed.where(F.col("reason").isNotNull()).select("topic", *LOCATION, "kafka_time", "reason", "value")
+
+
 def drop_copies(messages: DataFrame) -> DataFrame:
     """Remove whole-row repeats of landed messages.
 

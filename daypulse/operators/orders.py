@@ -115,13 +115,13 @@ def capture_rejects(entries: DataFrame) -> DataFrame:
 def parse_order_messages(messages: DataFrame) -> DataFrame:
     """Type every order message and give its first failed check.
 
-    Output: arrival columns, ``reason`` (null when valid; else ``bad_json``,
+    Output: arrival columns, the ``date`` that messages are filed under if they have one, ``reason`` (null when valid; else ``bad_json``,
     ``no_id``, ``bad_time`` or ``bad_amount``), ``order_id``, ``user_id``,
     ``total_amount`` (DECIMAL(18,2), null when missing or empty),
     ``create_time`` (UTC), ``create_date``, ``create_hour``, and
     ``time_ok`` (id and creation time valid, whatever the amount).
     """
-    keep = [c for c in ARRIVAL if c in messages.columns]
+    keep = [c for c in [*ARRIVAL, "date"] if c in messages.columns]
     parsed = materialize(messages, keep, jsonlog.read_fields(F.col("value"), ORDER_FIELDS), "_f")
     typed = unpack(parsed, keep, jsonlog.field_kinds_and_texts(F.col("_f"), ORDER_FIELDS))
 

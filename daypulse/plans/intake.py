@@ -52,6 +52,7 @@ def write_intake(routed: DataFrame, base: str, load_id: str, fmt: str = "parquet
         F.when(F.col("route") == ops.STARTUP_ROUTE, F.lit(STARTUP_TOPIC_NAME))
         .otherwise(F.lit(EVENT_TOPIC_NAME)).alias("topic"),
         F.col("stamped").alias("value"),
+        F.lit(0).alias("kafka_partition"), F.col("seq").alias("kafka_offset"), tp.event_time(F.col("received_ms")).alias("kafka_time"),
         "date",
     )
     topics.publish(messages, os.path.join(base, "topics"), load_id, fmt, options)

@@ -24,6 +24,8 @@ from daypulse.sources import sinks, tables, topics
 REPORT_DAY = "2026-03-10"
 # Topic the captured order messages go to.
 ORDER_TOPIC_NAME = "orders"
+# Offsets set aside for each entry of the change log; more than it can have rows.
+ROWS_OF_ENTRY = 1 << 24
 
 
 LATE_AFTER_MS = 3_600_000
@@ -51,7 +53,11 @@ def write_capture(entries: DataFrame, base: str, load_id: str, fmt: str = "parqu
     """
     rows = stable(ops.capture_rows(entries))
     good = rows.where(F.col("reason").isNull())
-    messages = good.select(F.lit(ORDER_TOPIC_NAME).alias("topic"), F.to_json("message").alias("value"), "date")
+    # Messages follow each other as in the change log, whatever time it gives.
+    messages = good.select(
+        F.lit(ORDER_TOPIC_NAME).alias("topic"), F.to_json("message").alias("value"), "date", F.lit(0).alias("kafka_partition"),
+        (F.col("seq") * ROWS_OF_ENTRY + F.col("row_index")).alias("kafka_offset"), F.lit(None).cast("timestamp").alias("kafka_time"),
+    )
     topics.publish(messages, os.path.join(base, "topics"), load_id, fmt, options)
     bad = rows.where(F.col("reason").isNotNull()).select("seq", "row_index", "reason", "date")
     sinks.overwrite_load(bad, os.path.join(base, "quarantine"), load_id)
@@ -76,7 +82,7 @@ def load_order_table(messages: DataFrame, table_path: str, quarantine_path: str)
 
 
 def load_orders(parsed: DataFrame, table_path: str, quarantine_path: str) -> None:
-    """Quarantine bad messages and add the orders to the table, one row per order id.
+    """Quarantine bad messages, by their ``date`` or else their day of arrival, and add the orders to the table, one row per order id.
 
     The table is partitioned by ``create_date``. New ids are looked up on all
     stored days, because a message may name another day than the one before.
@@ -84,7 +90,7 @@ def load_orders(parsed: DataFrame, table_path: str, quarantine_path: str) -> Non
     batches may come in any order and a rerun adds nothing.
     """
     bad = parsed.where(F.col("reason").isNotNull()).select(
-        *ops.ARRIVAL, "reason", tp.utc_date(F.unix_millis("kafka_time")).alias("date")
+        *ops.ARRIVAL, "reason", F.col("date") if "date" in parsed.columns else tp.utc_date(F.unix_millis("kafka_time")).alias("date")
     )
     sinks.merge_days(bad, quarantine_path, lambda rows: rows.dropDuplicates(["kafka_partition", "kafka_offset"]))
     columns = [*ops.ORDER_COLUMNS, *ops.ARRIVAL]

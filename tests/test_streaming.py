@@ -157,3 +157,18 @@ def test_rows_far_behind_the_others_are_kept_once(spark, scratch):
     lagging(spark, scratch + "/c", tables.CHANGE_ENTRIES, [*rows, rows[0]], lambda s: jobs.order_capture_stream(s, scratch + "/c/out", scratch + "/c/c", trigger=ONCE))
     got = spark.read.parquet(scratch + "/c/out").collect()
     assert sorted(r.seq for r in got) == [0, 1, 2] and {r.value for r in got} == {'{"id":"9"}'}
+
+
+def test_bad_messages_are_set_aside_once(spark, scratch):
+    # Made-up broken messages: cut-off text, the wrong type for the topic, no device, no time.
+    values = [
+        ("app_startup", startup("a", "2024-01-01 09:00"), None), ("app_startup", '{"type":', "bad_json"), ("app_startup", None, "bad_json"),
+        ("app_event", startup("a", "2024-01-01 09:00"), "bad_type"), ("app_startup", '{"type":"startup","mid":"","ts":1}', "no_mid"),
+        ("app_event", '{"type":"event","mid":"a","ts":"n/a"}', "bad_ts"), ("other", "x", None),
+    ]
+    rows = [[(topic, 0, n, ts("2024-01-01 10:00"), value)] * 2 for n, (topic, value, _) in enumerate(values)]
+    late = [("app_event", 0, 9, ts("2023-01-01 10:00"), "[]")]
+    lagging(spark, scratch, tables.LOG_MESSAGES, [sum(rows[:3], []), sum(rows[3:], []), [*rows[1], *late]],
+            lambda s: jobs.log_quarantine_stream(s, scratch + "/out", scratch + "/c", trigger=ONCE))
+    got = sorted((r.kafka_offset, r.topic, r.reason, r.value) for r in spark.read.parquet(scratch + "/out").collect())
+    assert got == [(n, t, reason, v) for n, (t, v, reason) in enumerate(values) if reason] + [(9, "app_event", "bad_json", "[]")]
