@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 from daypulse.llm import tables
 
 
+def only_stars(links: DataFrame) -> bool:
+    """Whether every vertex either has links from larger ones or one link to a smaller one."""
+    ends = links.select(F.col("a").alias("id"), F.lit(1).alias("down"), F.lit(0).alias("up")).union(links.select("b", F.lit(0), F.lit(1)))
+    return ends.groupBy("id").agg(F.sum("down").alias("down"), F.max("up").alias("up")).where("down + up > 1").isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``id`` and the smallest id reachable from it, for all ends of ``links`` (columns a and b).
 
@@ -17,8 +23,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     up before the shuffle.
     """
     stars = tables.stable(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct())
-    before = None
-    while True:
+    while not only_stars(stars):
         both = stars.union(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
         hooked = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
@@ -27,7 +32,4 @@ def connected_components(links: DataFrame) -> DataFrame:
         stars = tables.stable(
             chained.select("a", F.col("low").alias("b")).union(chained.where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))).distinct()
         )
-        now = stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            return stars.select(F.col("a").alias("id"), F.col("b").alias("component")).union(stars.select("b", "b").distinct())
-        before = now
+    return stars.select(F.col("a").alias("id"), F.col("b").alias("component")).union(stars.select("b", "b").distinct())

@@ -1,0 +1,28 @@
+"""Connected components against a plain search."""
+
+import random
+
+from daypulse.llm.components import connected_components
+
+
+def plain(links):
+    root = {v: v for link in links for v in link}
+    changed = True
+    while changed:
+        changed = False
+        for a, b in links:
+            low = min(root[a], root[b])
+            changed |= root[a] != low or root[b] != low
+            root[a] = root[b] = low
+    return root
+
+
+def test_components(spark):
+    rng = random.Random(2)
+    chain = [(i, i + 1) for i in range(60)]
+    star = [(100, i) for i in range(101, 160)]
+    loose = [(rng.randrange(200, 400), rng.randrange(200, 400)) for _ in range(110)]
+    for links in (chain + star + loose, star, [(5, 5)], []):
+        got = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
+        want = plain([link for link in links if link[0] != link[1]])
+        assert {r.id: r.component for r in got} == want and len(got) == len(want)
