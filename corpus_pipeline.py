@@ -41,9 +41,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Leave out documents that hold a test string of the ``benchmark`` table."""
+    """Leave out documents that give away test strings of the ``benchmark`` table.
+
+    A test string may be a single common word. So fewer than five words count only if they are half of the document.
+    """
     found = find_benchmark_text(docs, tables.read(spark, tables_dir, "benchmark"))
-    return without(docs, found.where(F.size("hits") > 0))
+    hit = F.size("hits")
+    return without(docs, found.where((hit >= 5) | (hit > 0) & (2 * hit >= F.col("n_words"))))
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
