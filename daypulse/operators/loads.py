@@ -33,6 +33,7 @@ def load_dau_table(messages: DataFrame, dau_path: str, quarantine_path: str | No
     """
     parsed = parse_startups(messages)
     if quarantine_path:
+        parsed = stable(parsed)
         day = tp.utc_date(F.unix_millis("kafka_time")).alias("date")
         bad = parsed.where(F.col("reason").isNotNull()).select(*STARTUP_QUARANTINE, day)
         sinks.overwrite_days(bad, quarantine_path)

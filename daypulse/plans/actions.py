@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from daypulse.functions import jsonlog
 from daypulse.operators import histories, metrics
-from daypulse.operators.applog import drop_copies, events, materialize, parse_events, startups, unpack
+from daypulse.operators.applog import (
+    EVENT_INTEGERS, EVENT_STRINGS, EVENT_TYPE, drop_copies, events, materialize, parse_app_logs, parse_events, parse_logs, startups, unpack,
+)
 from daypulse.sources import tables
 
 EVENT_COLUMNS = [
@@ -29,7 +31,9 @@ CART = "addCart"
 
 def _events(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
     """Distinct valid events, projected to ``columns`` before copies are removed."""
-    ev = events(tables.log_messages(spark, tables_dir))
+    topic = tables.log_messages(spark, tables_dir).where(F.col("topic") == tables.EVENT_TOPIC)
+    strings, integers = ([c for c in some if c in columns] for some in (EVENT_STRINGS, EVENT_INTEGERS))
+    ev = parse_app_logs(topic, EVENT_TYPE, strings, integers).where(F.col("reason").isNull())
     return drop_copies(ev.select("topic", "kafka_partition", "kafka_offset", *columns))
 
 
@@ -135,18 +139,17 @@ def device_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def orphan_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day: events, events of devices with no start-up that day, and those devices.
 
-    Events are first reduced to ``(date, mid, count)``, so the join with the
-    device-days of start-ups carries one row per device-day, not per event.
+    Both topics are read in one pass, and a device-day is one row before days are summed up.
     """
-    messages = tables.log_messages(spark, tables_dir)
-    ev = _events(spark, tables_dir, ["date", "mid"]).groupBy("date", "mid").agg(F.count("*").alias("n"))
-    days = startups(messages).select("date", "mid").distinct().withColumn("_up", F.lit(True))
-    tagged = ev.join(days, ["date", "mid"], "left")
-    orphan = F.col("_up").isNull()
-    return tagged.groupBy("date").agg(
+    logs = parse_logs(tables.log_messages(spark, tables_dir)).where(F.col("reason").isNull())
+    is_event = F.col("topic") == tables.EVENT_TOPIC
+    device_days = drop_copies(logs.select("topic", "kafka_partition", "kafka_offset", "date", "mid")).groupBy("date", "mid").agg(
+        F.count_if(is_event).alias("n"), F.bool_and(is_event).alias("orphan")
+    )
+    return device_days.where("n > 0").groupBy("date").agg(
         F.sum("n").alias("events"),
-        F.coalesce(F.sum(F.when(orphan, F.col("n"))), F.lit(0)).alias("orphan_events"),
-        F.count_if(orphan).alias("orphan_devices"),
+        F.coalesce(F.sum(F.when(F.col("orphan"), F.col("n"))), F.lit(0)).alias("orphan_events"),
+        F.count_if("orphan").alias("orphan_devices"),
     )
 
 
@@ -182,17 +185,14 @@ def duplicate_message_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     # Values are compared through their SHA-256 digest and byte length, so
     # long values (several-KB traces) are not shuffled whole.
     fingerprint = F.struct(F.sha2("value", 256).alias("sha"), F.octet_length("value").alias("n"))
-    rows = landed.groupBy("topic").agg(F.count("*").alias("rows"))
-    messages = landed.select("topic", "kafka_partition", "kafka_offset").distinct().groupBy("topic").agg(
-        F.count("*").alias("messages")
+    # Copies of a message are equal. Reducing step by step needs one scan.
+    messages = landed.groupBy("topic", "kafka_partition", "kafka_offset").agg(
+        F.count("*").alias("rows"), F.first(F.when(F.col("value").isNotNull(), fingerprint)).alias("fp")
     )
-    values = landed.select("topic", F.when(F.col("value").isNotNull(), fingerprint).alias("fp")).distinct()
-    values = values.groupBy("topic").agg(F.count("*").alias("values"))
-    return (
-        rows.join(messages, "topic").join(values, "topic")
-        .select(
-            "topic", "rows", "messages", "values",
-            (F.col("rows") - F.col("messages")).alias("repeated_rows"),
-            (F.col("messages") - F.col("values")).alias("retried"),
-        )
+    values = messages.groupBy("topic", "fp").agg(F.sum("rows").alias("rows"), F.count("*").alias("messages"))
+    totals = values.groupBy("topic").agg(F.sum("rows").alias("rows"), F.sum("messages").alias("messages"), F.count("*").alias("values"))
+    return totals.select(
+        "topic", "rows", "messages", "values",
+        (F.col("rows") - F.col("messages")).alias("repeated_rows"),
+        (F.col("messages") - F.col("values")).alias("retried"),
     )

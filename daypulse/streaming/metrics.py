@@ -23,7 +23,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from daypulse.functions import timeparts as tp
 from daypulse.operators import orders as order_ops
 from daypulse.operators.applog import startups
-from daypulse.streaming.jobs import _start
+from daypulse.streaming.sink import start
 
 CHANGES = "hour STRING, dau BIGINT, orders BIGINT, amount DECIMAL(18,2), date DATE"
 
@@ -60,7 +60,7 @@ def changes(log_stream: DataFrame, order_stream: DataFrame) -> DataFrame:
 def metrics_stream(log_stream: DataFrame, order_stream: DataFrame, base: str, checkpoint: str,
                    trigger: dict | None = None) -> StreamingQuery:
     """Start the hourly metrics stream over start-up and order messages."""
-    return _start(changes(log_stream, order_stream), os.path.join(base, "changes"), checkpoint, "date", trigger)
+    return start(changes(log_stream, order_stream), os.path.join(base, "changes"), checkpoint, "date", trigger)
 
 
 def read_metrics(spark, base: str) -> DataFrame:

@@ -34,7 +34,7 @@ CHECKED = [n for n in cross_check.available() if n in JOBS]
 
 
 def test_every_statement_has_a_job():
-    missing = set(cross_check.available()) - set(JOBS) - {"event_table_stream", "metrics_stream"}
+    missing = set(cross_check.available()) - set(JOBS) - {"event_table_stream", "metrics_stream", "log_message_quarantine_stream", "topic_offsets_stream"}
     assert not missing
 
 

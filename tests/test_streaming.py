@@ -57,6 +57,8 @@ def test_unbounded_dedup_accepts_any_age_and_survives_restart(spark, scratch):
 
 
 def test_watermark_drops_late_rows_and_evicts_state(spark, scratch):
+    late = jobs.LateRows()
+    spark.streams.addListener(late)
     landing, out, ckpt = (os.path.join(scratch, n) for n in ("landing", "out", "ckpt"))
     land(spark, landing, [0, 1, 2, 3])
     run(spark, landing, lambda s: jobs.dau_stream(s, out, ckpt, trigger=ONCE))
@@ -68,6 +70,11 @@ def test_watermark_drops_late_rows_and_evicts_state(spark, scratch):
     assert {("2024-01-01", "a"), ("2024-01-01", "b"), ("2024-01-01", "c"), ("2024-01-01", "d")} <= set(got)
     assert {("2024-01-02", "a"), ("2024-01-02", "c"), ("2024-01-05", "a"), ("2024-01-05", "b")} <= set(got)
     assert jobs.rows_dropped_as_late(q) >= 1
+    deadline = time.time() + 20  # listeners hear of a batch a little later
+    while late.dropped[str(q.id)] < jobs.rows_dropped_as_late(q) and time.time() < deadline:
+        time.sleep(0.2)
+    spark.streams.removeListener(late)
+    assert late.dropped[str(q.id)] >= jobs.rows_dropped_as_late(q)
 
 
 def test_short_watermark_is_refused(spark, scratch):
