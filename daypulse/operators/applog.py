@@ -121,16 +121,16 @@ def events(messages: DataFrame, zone: str = tp.UTC) -> DataFrame:
     return parse_events(messages, zone).where(F.col("reason").isNull()).drop("reason")
 
 
-def parse_logs(messages: DataFrame, extra: list[str] = ()) -> DataFrame:
-    """Messages of the start-up and event topics in one pass, with ``reason``, ``mid`` and time only."""
+def parse_logs(messages: DataFrame, strings: list[str] = (), extra: list[str] = ()) -> DataFrame:
+    """Messages of the start-up and event topics in one pass: ``reason``, ``mid``, time and the string fields they share."""
     expected = F.when(F.col("topic") == STARTUP_TOPIC, F.lit(STARTUP_TYPE)).otherwise(F.lit(EVENT_TYPE))
     logs = messages.where(F.col("topic").isin(STARTUP_TOPIC, EVENT_TOPIC)).withColumn("_expected", expected)
-    return parse_app_logs(logs, F.col("_expected"), [], extra=["_expected", *extra]).drop("_expected")
+    return parse_app_logs(logs, F.col("_expected"), strings, extra=["_expected", *extra]).drop("_expected")
 
 
 def rejected_logs(messages: DataFrame) -> DataFrame:
     """Messages of the start-up and event topics that can't be used: their place, ``reason`` and ``value``."""
-    return parse_logs(messages, ["value"]).where(F.col("reason").isNotNull()).select("topic", *LOCATION, "kafka_time", "reason", "value")
+    return parse_logs(messages, extra=["value"]).where(F.col("reason").isNotNull()).select("topic", *LOCATION, "kafka_time", "reason", "value")
 
 
 def drop_copies(messages: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ def key_changes(entries: DataFrame, columns: list[str], key: str, database: str,
     """What each changed row does: an update or delete removes the old key, an insert or update stores the new image."""
     of_table = entries.where((F.col("database_name") == database) & (F.col("table_name") == table))
     rows = of_table.where(F.col("event_type").isin(INSERT, UPDATE, DELETE)).select(
-        "seq", "event_type", F.posexplode("rows").alias("row_index", "row")
+        "seq", "execute_time", "event_type", F.posexplode("rows").alias("row_index", "row")
     )
     image = F.struct(*[column_text(F.col("row.after"), c).alias(c) for c in columns])
     removal = F.struct(
@@ -47,7 +47,7 @@ def key_changes(entries: DataFrame, columns: list[str], key: str, database: str,
     storing = F.struct(
         F.when(F.col("event_type") != DELETE, column_text(F.col("row.after"), key)).alias("key"), F.lit(True).alias("stored"), image.alias("image")
     )
-    steps = rows.select("seq", "row_index", F.inline(F.array(removal, storing))).where(F.col("key") != "")
+    steps = rows.select("seq", "execute_time", "row_index", F.inline(F.array(removal, storing))).where(F.col("key") != "")
     return steps.withColumn("bucket", F.pmod(F.xxhash64("key"), F.lit(BUCKETS)).cast("int"))
 
 

@@ -11,10 +11,11 @@ copy-removal shuffle, so the shuffled rows are narrow.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daypulse.functions import jsonlog
+from daypulse.functions import timeparts as tp
 from daypulse.operators import histories, metrics
 from daypulse.operators.applog import (
     EVENT_INTEGERS, EVENT_STRINGS, EVENT_TYPE, drop_copies, events, materialize, parse_app_logs, parse_events, parse_logs, startups, unpack,
@@ -123,6 +124,30 @@ def item_cart_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def shared_device_alerts(spark: SparkSession, tables_dir: str, users: int = 3, within_ms: int = 300_000) -> DataFrame:
+    """Devices on which ``users`` or more users were active within ``within_ms``, per day: when first, and how many at most.
+
+    A user counts from each log until ``within_ms`` after it. Counting up where a user's stretch begins and down where it ends gives the
+    users at any moment. Time is cut into slots of ``within_ms``, and each slot also gets the logs of the one before: so
+    a busy device is spread over its slots.
+    """
+    logs = parse_logs(tables.log_messages(spark, tables_dir), strings=["uid"]).where(F.col("reason").isNull() & (F.col("uid") != ""))
+    slot = F.floor(F.col("ts") / within_ms)
+    own = logs.select("mid", "uid", "ts").distinct().select("mid", "uid", "ts", slot.alias("home"), F.explode(F.array(slot, slot + 1)).alias("slot"))
+
+    of_user = Window.partitionBy("mid", "slot", "uid").orderBy("ts")
+    begins = F.coalesce(F.col("ts") - F.lag("ts").over(of_user) > within_ms, F.lit(True)).cast("int")
+    ends = F.coalesce(F.lead("ts").over(of_user) - F.col("ts") > within_ms, F.lit(True)).cast("int")
+    stretches = own.select("mid", "slot", "ts", (F.col("home") == F.col("slot")).alias("counts"), begins.alias("up"), ends.alias("down"))
+    moments = stretches.select("mid", "slot", F.inline(F.array(
+        F.struct(F.col("ts").alias("at"), F.col("up").alias("change"), F.col("counts").alias("is_log")),
+        F.struct((F.col("ts") + within_ms + 1).alias("at"), (-F.col("down")).alias("change"), F.lit(False).alias("is_log")),
+    )))
+    until_now = Window.partitionBy("mid", "slot").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    active = moments.withColumn("users", F.sum("change").over(until_now)).where(F.col("is_log") & (F.col("users") >= users))
+    return active.groupBy(tp.utc_date(F.col("at")).alias("date"), "mid").agg(F.min("at").alias("alert_ts"), F.max("users").alias("max_users"))
+
+
 def device_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sessions of every device: a start-up with the actions that follow it until the next one.
 

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daypulse.functions import timeparts as tp
-from daypulse.operators import histories, metrics, mirror
+from daypulse.operators import histories, metrics, mirror, versions
 from daypulse.operators import orders as ops
-from daypulse.operators.applog import startups
+from daypulse.operators.applog import events, startups
 from daypulse.session import stable, work_folder
 from daypulse.sources import sinks, tables, topics
 
@@ -138,6 +138,35 @@ def order_table_mirror(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mirror.read_mirror(spark, path)
 
 
+def order_history_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each shop order with the time it was valid."""
+    path = os.path.join(work_folder(spark, "order_history_table"), "versions")
+    versions.write_versions(tables.change_entries(spark, tables_dir), path)
+    return versions.read_versions(spark, path).select("id", "version", "valid_from", "valid_to", *mirror.ORDER_COLUMNS[1:])
+
+
+def purchase_funnel_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day: users who started the app, then clicked an item, then filled the cart, then ordered.
+
+    Of each step, a user's earliest time after the step before decides. So a step is one join with a single row per user and day.
+    """
+    logs = tables.log_messages(spark, tables_dir)
+    started = startups(logs).select("date", "uid", F.col("ts").alias("ms"), F.lit(0).alias("step"))
+    step = F.when(F.col("evid") == "clickItem", F.lit(1)).when(F.col("evid") == "addCart", F.lit(2))
+    acted = events(logs).select("date", "uid", F.col("ts").alias("ms"), step.alias("step"))
+    bought = _orders(spark, tables_dir).select("create_date", "user_id", F.unix_millis("create_time"), F.lit(3))
+    steps = stable(started.union(acted).union(bought).where((F.col("uid") != "") & F.col("step").isNotNull()))
+
+    reached = stable(steps.where("step = 0").groupBy("date", "uid").agg(F.min("ms").alias("since")))
+    counted = reached.select("date", F.lit(0).alias("step"))
+    for number in (1, 2, 3):
+        later = steps.where(F.col("step") == number).join(reached, ["date", "uid"]).where("ms >= since")
+        reached = stable(later.groupBy("date", "uid").agg(F.min("ms").alias("since")))
+        counted = counted.union(reached.select("date", F.lit(number)))
+    names = ["started", "clicked", "carted", "ordered"]
+    return counted.groupBy("date").agg(*[F.count_if(F.col("step") == n).alias(name) for n, name in enumerate(names)])
+
+
 def revenue_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders and revenue per creation day and install channel of the app that the buyer last started before ordering.
 
