@@ -7,6 +7,9 @@ order ids seen, without expiry. What a micro-batch changes is added to one
 table, ``changes``, partitioned by day: a device that turns up in an earlier
 hour adds 1 there and takes 1 from the hour it was in. Adding up a day's
 changes gives its metrics.
+
+Every batch adds a small file to the days it changes. ``compact_days`` adds up what past days have so far, in the table
+``days``, with the last batch that went into it; readers then need only the changes of later batches.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ import os
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -23,9 +26,13 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from daypulse.functions import timeparts as tp
 from daypulse.operators import orders as order_ops
 from daypulse.operators.applog import startups
-from daypulse.streaming.sink import start
+from daypulse.session import stable
+from daypulse.sources import sinks
+from daypulse.streaming.sink import MICRO_BATCH
 
-CHANGES = "hour STRING, dau BIGINT, orders BIGINT, amount DECIMAL(18,2), date DATE"
+FIGURES = ["dau", "orders", "amount"]
+CHANGES = "hour STRING, dau BIGINT, orders BIGINT, amount DECIMAL(18,2), date DATE, load_id BIGINT"
+DAYS = "hour STRING, dau BIGINT, orders BIGINT, amount DECIMAL(18,2), last_batch BIGINT, date DATE"
 
 
 def first_seen_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -57,17 +64,48 @@ def changes(log_stream: DataFrame, order_stream: DataFrame) -> DataFrame:
     ))
 
 
+def _hourly(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("date", "hour").agg(*[F.sum(c).cast(t).alias(c) for c, t in zip(FIGURES, ("bigint", "bigint", "decimal(18,2)"))])
+
+
 def metrics_stream(log_stream: DataFrame, order_stream: DataFrame, base: str, checkpoint: str,
                    trigger: dict | None = None) -> StreamingQuery:
-    """Start the hourly metrics stream over start-up and order messages."""
-    return start(changes(log_stream, order_stream), os.path.join(base, "changes"), checkpoint, "date", trigger)
+    """Start the hourly metrics stream over start-up and order messages.
+
+    A batch writes one row per day and hour that it changes, under its own number: a batch that runs again after a stop replaces what it
+    wrote. So ``base`` and ``checkpoint`` belong together.
+    """
+
+    def write(batch: DataFrame, number: int) -> None:
+        sinks.overwrite_load(_hourly(batch), os.path.join(base, "changes"), str(number))
+
+    writer = changes(log_stream, order_stream).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or MICRO_BATCH)).start()
 
 
-def read_metrics(spark, base: str) -> DataFrame:
+def _figures(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly sums of compacted days and of the changes since."""
+    changed = spark.read.schema(CHANGES).parquet(os.path.join(base, "changes"))
+    path = os.path.join(base, "days")
+    if not sinks.exists(spark, path):
+        return _hourly(changed)
+    days = spark.read.schema(DAYS).parquet(path)
+    done = days.select("date", "last_batch").distinct()
+    later = changed.join(done, "date", "left").where(F.col("load_id") > F.coalesce("last_batch", F.lit(-1)))
+    return _hourly(days.select("date", "hour", *FIGURES).unionByName(later.select("date", "hour", *FIGURES)))
+
+
+def compact_days(spark: SparkSession, base: str, before: str) -> None:
+    """Add up the changes of all days before ``before``; their figures stay the same, and late changes still count.
+
+    Run it between batches of the stream, or while it is stopped.
+    """
+    last = spark.read.schema(CHANGES).parquet(os.path.join(base, "changes")).agg(F.max("load_id")).first()[0]
+    past = _figures(spark, base).where(F.col("date") < F.lit(before).cast("date"))
+    sinks.overwrite_days(stable(past.withColumn("last_batch", F.lit(last))), os.path.join(base, "days"))
+
+
+def read_metrics(spark: SparkSession, base: str) -> DataFrame:
     """The current hourly metrics: ``(date, hour, dau, amount)``; a filter on ``date`` reads only those days."""
-    rows = spark.read.schema(CHANGES).parquet(os.path.join(base, "changes"))
-    hours = rows.groupBy("date", "hour").agg(
-        F.sum("dau").alias("dau"), F.sum("orders").alias("orders"),
-        F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(18,2)").alias("amount"),
-    )
-    return hours.where("dau > 0 OR orders > 0").select("date", "hour", "dau", "amount")
+    hours = _figures(spark, base).where("dau > 0 OR orders > 0")
+    return hours.select("date", "hour", "dau", F.coalesce("amount", F.lit(0)).cast("decimal(18,2)").alias("amount"))

@@ -179,3 +179,30 @@ def test_bad_messages_are_set_aside_once(spark, scratch):
             lambda s: jobs.log_quarantine_stream(s, scratch + "/out", scratch + "/c", trigger=ONCE))
     got = sorted((r.kafka_offset, r.topic, r.reason, r.value) for r in spark.read.parquet(scratch + "/out").collect())
     assert got == [(n, t, reason, v) for n, (t, v, reason) in enumerate(values) if reason] + [(9, "app_event", "bad_json", "[]")]
+
+
+def test_compacted_days_keep_their_figures_and_take_late_changes(spark, scratch):
+    order = '{"id":"%s","totalAmount":"2.50","createTime":"2024-01-01 09:00:00"}'
+    os.makedirs(scratch + "/orders")
+
+    def more(number, logs):
+        rows = [("app_startup", 0, 10 * number + i, ts("2024-01-03 00:00"), startup(m, t)) for i, (m, t) in enumerate(logs)]
+        spark.createDataFrame([(0, number, ts("2024-01-03 00:00"), order % number)], tables.ORDER_MESSAGES).coalesce(1).write.mode("append").parquet(scratch + "/orders")
+        ords = spark.readStream.schema(tables.ORDER_MESSAGES).parquet(scratch + "/orders")
+        lagging(spark, scratch, tables.LOG_MESSAGES, [rows], lambda s: metrics.metrics_stream(s, ords, scratch + "/m", scratch + "/c", trigger=ONCE))
+
+    def figures():
+        return {(str(r.date), r.hour): (r.dau, float(r.amount)) for r in metrics.read_metrics(spark, scratch + "/m").collect()}
+
+    more(1, [("a", "2024-01-01 10:00"), ("b", "2024-01-01 10:30"), ("a", "2024-01-02 08:00")])
+    more(2, [("c", "2024-01-01 10:00")])
+    before = figures()
+    assert before == {("2024-01-01", "09"): (0, 5.0), ("2024-01-01", "10"): (3, 0.0), ("2024-01-02", "08"): (1, 0.0)}
+    for _ in range(2):
+        metrics.compact_days(spark, scratch + "/m", "2024-01-02")
+        assert figures() == before
+    more(3, [("b", "2024-01-01 09:59"), ("b", "2024-01-02 08:00")])
+    after = {("2024-01-01", "09"): (1, 7.5), ("2024-01-01", "10"): (2, 0.0), ("2024-01-02", "08"): (2, 0.0)}
+    assert figures() == after
+    metrics.compact_days(spark, scratch + "/m", "2024-01-03")
+    assert figures() == after
