@@ -2,8 +2,8 @@
 
 A logistic regression over word pairs and words names the licence family of
 each paragraph, or none. It learns from short notices of each family in
-many wordings, from notices of licences it has no family for, and from plain
-paragraphs of the corpus. A prediction counts when its chance passes a bound
+many wordings, from the standard texts and file headers, from notices of licences it has no family for, and from plain
+paragraphs of the corpus. A paragraph is a single line, or several that are wrapped: the lines between two blank ones. A prediction counts when its chance passes a bound
 calibrated on held-out notices and the family's own notice confirms it;
 otherwise the notice is reported as ``unknown``.
 """
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daypulse.llm import tables
@@ -74,6 +74,44 @@ NOTICES = {
         "Distributed under the Eclipse Public License", "Licensed under the Open Font License", "Copyright notice and permission notice",
     ),
 }
+# Paragraphs of the standard licence texts, and the headers that files under a licence carry.
+STANDARD_TEXTS = {
+    "mit": (
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the Software), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:",
+        "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
+    ),
+    "bsd": (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
+        "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
+        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
+    ),
+    "apache-2.0": (
+        "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+        "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an AS IS BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing permissions and limitations under the License.",
+        "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+        "http://www.apache.org/licenses/LICENSE-2.0",
+    ),
+    "gpl-3.0": (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+        "You should have received a copy of the GNU General Public License along with this program. If not, see https://www.gnu.org/licenses/.",
+        "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+        "The GNU General Public License is a free, copyleft license for software and other kinds of works.",
+    ),
+    "lgpl": (
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
+    ),
+    "agpl-3.0": (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    ),
+    "mpl-2.0": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+    ),
+}
+KNOWN = {family: (*notices, *STANDARD_TEXTS.get(family, ())) for family, notices in NOTICES.items()}
+# What a paragraph of licence terms says at least once.
+SPEAKS_OF_TERMS = "(?i)licen[cs]|copyright|all rights reserved"
+
 # Words around a notice, so that the classifier learns the notice and not its place.
 BEFORE = ("", "Copyright 2021 the authors. ", "This file is part of the project. ", "Note: ")
 AFTER = ("", " See the file for details.", " You may obtain a copy on request.", " For more information write to us.")
@@ -93,7 +131,7 @@ def terms(text: Column) -> Column:
 
 def training_notices(spark: SparkSession) -> DataFrame:
     """Every notice in every surrounding: family, text."""
-    rows = [(family, b + notice + a) for family, notices in NOTICES.items() for notice in notices for b in BEFORE for a in (".", *AFTER)]
+    rows = [(family, b + notice + a) for family, notices in KNOWN.items() for notice in notices for b in BEFORE for a in (".", *AFTER)]
     return spark.createDataFrame(rows, "family string, text string").withColumn("terms", terms(F.col("text")))
 
 
@@ -132,34 +170,55 @@ def train(notices: DataFrame, plain: DataFrame) -> LicenseModel:
     return model
 
 
+def wrapped_paragraphs(docs: DataFrame) -> DataFrame:
+    """Paragraphs of several lines in documents that speak of licence terms: ``doc_id, row, paragraph`` (first line), ``last, notice``."""
+    lines = docs.where(F.col("text").rlike(SPEAKS_OF_TERMS + "|redistribut")).select("doc_id", "row", F.posexplode(F.split("text", "\n")).alias("line", "words"))
+    blank = F.col("words").rlike(r"^\s*$")
+    so_far = Window.partitionBy("doc_id", "row").orderBy("line")
+    blocks = lines.withColumn("block", F.count_if(blank).over(so_far)).where(~blank).groupBy("doc_id", "row", "block").agg(
+        F.min("line").alias("paragraph"), F.max("line").alias("last"), F.array_sort(F.collect_set(F.struct("line", "words"))).alias("lines")
+    )
+    return blocks.where("last > paragraph").select("doc_id", "row", "paragraph", "last", F.array_join("lines.words", "\n").alias("notice"))
+
+
+def plain_paragraphs(rows: DataFrame, documents: int) -> DataFrame:
+    """Lines of the corpus that speak of no licence, drawn by hashes, so that a rerun learns the same."""
+    share = min(1.0, 2 * PLAIN_PARAGRAPHS / max(1, documents))
+    some = rows.where(F.pmod("row", F.lit(1 << 20)) <= F.lit(int(share * (1 << 20))))
+    plain = some.where(~F.col("notice").rlike(SPEAKS_OF_TERMS) & (F.size("terms") > 3)).select(F.col("notice").alias("text"), "terms")
+    return plain.orderBy(F.xxhash64("text")).limit(PLAIN_PARAGRAPHS)
+
+
 def scan_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Find the paragraphs that state a licence.
 
-    Returns a row per notice: ``doc_id``, ``paragraph`` (from 0, a line of the
-    text), ``family``, ``chance``, ``overlap`` (share of the nearest known
-    notice of that family that the paragraph holds) and ``notice``. The family is
+    Returns a row per notice: ``doc_id``, ``paragraph`` (its first line, from 0), ``family``, ``chance``, ``overlap`` (share of the
+    nearest known notice of that family that the paragraph holds) and ``notice``. The family is
     ``unknown`` when the chance is under the bound or no known notice
-    confirms it. Null and empty texts have no paragraphs; repeated rows are
-    reported each.
+    confirms it. Lines that name a licence are reported as such; otherwise the wrapped paragraph around them is, if it names one.
+    Null and empty texts have no paragraphs; of repeated rows, wrapped paragraphs are reported once and lines each time.
     """
-    lines = docs.select(F.col(doc_id).alias("doc_id"), F.posexplode(F.split(text, "\n")).alias("paragraph", "notice"))
-    rows = lines.withColumn("terms", terms(F.col("notice")))
-    notices = training_notices(docs.sparkSession)
-    stated = F.exists("terms", lambda t: t.rlike("licen|copyright|rights"))
-    plain = rows.where(~stated & (F.size("terms") > 3)).select(F.col("notice").alias("text"), "terms").limit(PLAIN_PARAGRAPHS)
-    model = train(notices, plain)
+    texts = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("row"), F.col(text).alias("text"))
+    lines = texts.select("doc_id", "row", F.posexplode(F.split("text", "\n")).alias("paragraph", "notice")).withColumn("last", F.col("paragraph"))
+    rows = lines.unionByName(wrapped_paragraphs(texts)).withColumn("terms", terms(F.col("notice")))
+    plain = plain_paragraphs(lines.withColumn("terms", terms(F.col("notice"))), docs.count())
+    model = train(training_notices(docs.sparkSession), plain)
     found = model.predict(rows.where(F.size("terms") > 0)).where(F.col("family") != NONE)
     templates = F.create_map(*[
-        x for family, texts in NOTICES.items() for x in (F.lit(family), F.array(*[terms(F.lit(t)) for t in texts]))
+        x for family, texts in KNOWN.items() for x in (F.lit(family), F.array(*[terms(F.lit(t)) for t in texts]))
     ])
     overlap = F.array_max(F.transform(templates[F.col("family")], lambda t: F.size(F.array_intersect("terms", t)) / F.size(F.array_distinct(t))))
-    confirmed = (F.col("chance") >= model.bound) & (F.col("overlap") >= LEAST_OVERLAP)
-    return (
-        found.withColumn("overlap", overlap)
-        # What neither speaks of rights nor resembles a notice is plain text that shares a few words.
-        .where(confirmed | stated)
-        .select("doc_id", "paragraph", F.when(confirmed, F.col("family")).otherwise(UNKNOWN).alias("family"), "chance", "overlap", "notice")
+    confirmed = (F.col("chance") >= model.bound) & (F.col("overlap") >= LEAST_OVERLAP) & (F.col("family") != UNKNOWN)
+    # What neither speaks of licence terms nor resembles a notice is plain text that shares a few words.
+    notices = tables.stable(
+        found.withColumn("overlap", overlap).withColumn("named", confirmed).where(F.col("named") | F.col("notice").rlike(SPEAKS_OF_TERMS))
+        .select("doc_id", "row", "paragraph", "last", F.when(F.col("named"), F.col("family")).otherwise(UNKNOWN).alias("family"), "chance", "overlap", "notice", "named")
     )
+    single, wrapped = notices.where("paragraph = last"), notices.where("paragraph < last AND named")
+    inside = F.col("l.doc_id").eqNullSafe(F.col("w.doc_id")) & (F.col("l.row") == F.col("w.row")) & F.col("l.paragraph").between(F.col("w.paragraph"), F.col("w.last"))
+    wrapped = wrapped.alias("w").join(single.where("named").alias("l"), inside, "left_anti")
+    single = single.alias("l").join(wrapped.alias("w"), inside, "left_anti")
+    return single.unionByName(wrapped).drop("row", "last", "named")
 
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
