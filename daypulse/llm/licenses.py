@@ -10,6 +10,8 @@ otherwise the notice is reported as ``unknown``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
@@ -111,6 +113,8 @@ STANDARD_TEXTS = {
 KNOWN = {family: (*notices, *STANDARD_TEXTS.get(family, ())) for family, notices in NOTICES.items()}
 # What a paragraph of licence terms says at least once.
 SPEAKS_OF_TERMS = "(?i)licen[cs]|copyright|all rights reserved"
+# Parts of words of which every standard text has one; looked for in whole documents, so without a pattern.
+TELLTALES = ("icens", "ICENS", "ermission", "PERMISSION", "edistribut", "EDISTRIBUT")
 
 # Words around a notice, so that the classifier learns the notice and not its place.
 BEFORE = ("", "Copyright 2021 the authors. ", "This file is part of the project. ", "Note: ")
@@ -172,7 +176,8 @@ def train(notices: DataFrame, plain: DataFrame) -> LicenseModel:
 
 def wrapped_paragraphs(docs: DataFrame) -> DataFrame:
     """Paragraphs of several lines in documents that speak of licence terms: ``doc_id, row, paragraph`` (first line), ``last, notice``."""
-    lines = docs.where(F.col("text").rlike(SPEAKS_OF_TERMS + "|redistribut")).select("doc_id", "row", F.posexplode(F.split("text", "\n")).alias("line", "words"))
+    told = reduce(Column.__or__, [F.contains("text", F.lit(part)) for part in TELLTALES])
+    lines = docs.where(told & F.contains("text", F.lit("\n"))).select("doc_id", "row", F.posexplode(F.split("text", "\n")).alias("line", "words"))
     blank = F.col("words").rlike(r"^\s*$")
     so_far = Window.partitionBy("doc_id", "row").orderBy("line")
     blocks = lines.withColumn("block", F.count_if(blank).over(so_far)).where(~blank).groupBy("doc_id", "row", "block").agg(
@@ -181,12 +186,12 @@ def wrapped_paragraphs(docs: DataFrame) -> DataFrame:
     return blocks.where("last > paragraph").select("doc_id", "row", "paragraph", "last", F.array_join("lines.words", "\n").alias("notice"))
 
 
-def plain_paragraphs(rows: DataFrame, documents: int) -> DataFrame:
+def plain_paragraphs(docs: DataFrame) -> DataFrame:
     """Lines of the corpus that speak of no licence, drawn by hashes, so that a rerun learns the same."""
-    share = min(1.0, 2 * PLAIN_PARAGRAPHS / max(1, documents))
-    some = rows.where(F.pmod("row", F.lit(1 << 20)) <= F.lit(int(share * (1 << 20))))
-    plain = some.where(~F.col("notice").rlike(SPEAKS_OF_TERMS) & (F.size("terms") > 3)).select(F.col("notice").alias("text"), "terms")
-    return plain.orderBy(F.xxhash64("text")).limit(PLAIN_PARAGRAPHS)
+    share = min(1.0, 2 * PLAIN_PARAGRAPHS / max(1, docs.count()))
+    some = docs.where(F.pmod("row", F.lit(1 << 20)) <= F.lit(int(share * (1 << 20)))).select(F.explode(F.split("text", "\n")).alias("text"))
+    drawn = some.where(~F.col("text").rlike(SPEAKS_OF_TERMS) & (F.length("text") > 10)).orderBy(F.xxhash64("text")).limit(PLAIN_PARAGRAPHS)
+    return drawn.withColumn("terms", terms(F.col("text")))
 
 
 def scan_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -201,8 +206,7 @@ def scan_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("row"), F.col(text).alias("text"))
     lines = texts.select("doc_id", "row", F.posexplode(F.split("text", "\n")).alias("paragraph", "notice")).withColumn("last", F.col("paragraph"))
     rows = lines.unionByName(wrapped_paragraphs(texts)).withColumn("terms", terms(F.col("notice")))
-    plain = plain_paragraphs(lines.withColumn("terms", terms(F.col("notice"))), docs.count())
-    model = train(training_notices(docs.sparkSession), plain)
+    model = train(training_notices(docs.sparkSession), plain_paragraphs(texts))
     found = model.predict(rows.where(F.size("terms") > 0)).where(F.col("family") != NONE)
     templates = F.create_map(*[
         x for family, texts in KNOWN.items() for x in (F.lit(family), F.array(*[terms(F.lit(t)) for t in texts]))
