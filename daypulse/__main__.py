@@ -15,7 +15,7 @@ import importlib
 import inspect
 import sys
 
-JOB_MODULES = ["activity", "actions", "intake", "orders", "dashboard", "chain"]
+JOB_MODULES = ["activity", "actions", "intake", "orders", "dashboard", "chain", "relations"]
 
 
 def jobs() -> dict:

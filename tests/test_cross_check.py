@@ -16,7 +16,7 @@ from daypulse.plans import cross_check
 from .helpers import assert_same
 
 TABLES = ["log_messages", "log_requests", "change_entries", "order_messages", "dau_seen"]
-MODULES = ["activity", "actions", "intake", "orders", "dashboard", "chain"]
+MODULES = ["activity", "actions", "intake", "orders", "dashboard", "chain", "relations"]
 
 
 def _jobs():
