@@ -2,7 +2,9 @@
 
 A string of 50 bytes belongs to the shard named by its smallest 16-byte hash,
 so all its occurrences meet in one shard, and neighbouring strings mostly go
-there together, as one piece of text. Only shards that two documents reach are built. A shard
+there together, as one piece of text. Only shards that two documents reach are built. A passage
+in a large part of all documents would make a shard that no task can hold; such a shard is
+divided, so that every string has one of its own. A shard
 sorts all suffixes of its pieces by induced sorting; where common
 prefixes of neighbours reach 50 bytes, the same string occurs again, and every
 occurrence but those of the smallest document is removed.
@@ -10,6 +12,8 @@ occurrence but those of the smallest document is removed.
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -24,9 +28,13 @@ from daypulse.llm.wordarrays import BYTE_CODES, NO_ID, RunHasher, found_in, grou
 LENGTH = 50
 SEED = 16
 SHARD_BYTES = 1 << 20
-SHARD_BITS = np.uint64((1 << 48) - 1)  # of the hash that names a shard; two that fall together only share an array
+LARGE_SHARD = 4 << 20  # bytes; a suffix array takes about a hundred times as much memory
+SIZE_UNIT = 1 << 10
+UNUSED_BITS = np.uint64(16)  # of the hash that names a shard; two shards that fall together only share an array
+
+SHARED_SHARD, REMOVED, SHARED_STRING = 1, 2, 3
 
-SHARED_SHARD, REMOVED = 1, 2
+NONE = np.zeros(0, np.uint64)
 
 # A piece, or a range without text that is already known to be repeated.
 PIECES = "key long, row long, doc long, range long, piece binary"
@@ -49,58 +57,105 @@ def unpacked(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Pieces:
-    """Runs of 50-byte strings of one text that belong to one shard."""
+    """Runs of 50-byte strings of one text that belong to one shard; in a ``large`` shard, every string is its own."""
 
-    def __init__(self, texts: pa.Table):
+    def __init__(self, texts: pa.Table, large: np.ndarray):
         self.data, self.offsets = text_bytes(texts.column("text"))
         strings = np.maximum(0, np.diff(self.offsets) - LENGTH)
         at = ranges(self.offsets[:-1], strings)
         hashes = rolling_hash(BYTE_CODES[self.data], SEED)
-        shard = sliding_min(hashes, LENGTH - SEED + 1)[at] & SHARD_BITS if len(at) else hashes[:0]
+        shard = sliding_min(hashes, LENGTH - SEED + 1)[at] << UNUSED_BITS if len(at) else hashes[:0]
+        divided = found_in(shard, large)
+        if divided.any():
+            shard[divided] = RunHasher(BYTE_CODES[self.data])(at[divided], at[divided] + LENGTH) << UNUSED_BITS
         text = np.repeat(np.arange(len(strings)), strings)
         first = np.flatnonzero(np.concatenate([[True], (shard[1:] != shard[:-1]) | (text[1:] != text[:-1])])[: len(at)])
         last = np.concatenate([first[1:], [len(at)]])[: len(first)] - 1
         self.shard, self.text, self.start, self.end = shard[first], text[first], at[first], at[last] + LENGTH
-        self.row, self.doc = column(texts, "row")[self.text], column(texts, "doc")[self.text]
+        self.row, self.doc, self.divided = column(texts, "row")[self.text], column(texts, "doc")[self.text], divided[first]
 
 
 def originals(texts: pa.Table, sent: pa.Table) -> pa.Table:
     return texts.filter(pa.array(~is_copy(texts, sent)))
 
 
-def send_shards(texts: pa.Table, sent: pa.Table) -> pa.Table:
-    """Each shard that the block reaches, and whether two of its documents do."""
-    pieces = Pieces(originals(texts, sent))
-    order = np.argsort(pieces.shard)
-    keys, docs = pieces.shard[order], pieces.doc[order]
+def shard_rows(texts: pa.Table, shard: np.ndarray, doc: np.ndarray, size: np.ndarray) -> pa.Table:
+    """Each shard once, with its size in units and, in the last bit, whether two documents of the block reach it."""
+    order = np.argsort(shard)
+    keys, docs = shard[order], doc[order]
     start = group_starts(keys)
     changes = np.concatenate([[0], np.cumsum(docs[1:] != docs[:-1])])[: len(docs)]
     several = changes[np.concatenate([start[1:], [len(docs)]])[: len(start)] - 1] > changes[start]
-    return keys_of(texts, keys[start], several.astype(np.int64))
+    units = np.add.reduceat(size[order], start) // SIZE_UNIT if len(start) else size[:0]
+    return keys_of(texts, keys[start], units << 1 | several)
+
+
+def send_shards(texts: pa.Table, sent: pa.Table) -> pa.Table:
+    """Each shard that the block reaches."""
+    pieces = Pieces(originals(texts, sent), NONE)
+    return shard_rows(texts, pieces.shard, pieces.doc, pieces.end - pieces.start)
+
+
+def join_shards(large_shard: int, rows: pa.Table) -> pa.Table:
+    """Tell each block which of its shards at least two documents reach, and which of these are large."""
+    keys, value = column(rows, "key").view(np.uint64), column(rows, "value")
+    shared = np.flatnonzero(found_in(keys, repeated(keys)) | (value & 1 > 0))
+    distinct, place = np.unique(keys[shared], return_inverse=True)
+    size = np.bincount(place, (value[shared] >> 1) + 1, len(distinct)) * SIZE_UNIT
+    return messages(column(rows, "block")[shared], SHARED_SHARD, keys[shared].view(np.int64), (size > large_shard)[place].astype(np.int64))
+
+
+def shards_told(sent: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The shared shards of a block, large ones apart. Both are sorted."""
+    told = of_kind(sent, SHARED_SHARD)
+    keys, large = column(told, "key").view(np.uint64), column(told, "value") > 0
+    return np.sort(keys[~large]), np.sort(keys[large])
+
+
+def send_strings(texts: pa.Table, sent: pa.Table) -> pa.Table:
+    """Each string that the block has in large shards."""
+    _, large = shards_told(sent)
+    if not len(large):
+        return keys_of(texts, NONE)
+    pieces = Pieces(originals(texts, sent), large)
+    some = pieces.divided
+    return shard_rows(texts, pieces.shard[some], pieces.doc[some], np.zeros(some.sum(), np.int64))
 
 
-def join_shards(rows: pa.Table) -> pa.Table:
-    """Tell each block which of its shards at least two documents reach."""
-    block, keys = column(rows, "block"), column(rows, "key")
-    shared = found_in(keys.view(np.uint64), repeated(keys.view(np.uint64))) | (column(rows, "value") > 0)
-    return messages(block[shared], SHARED_SHARD, keys[shared])
+def join_strings(rows: pa.Table) -> pa.Table:
+    """Tell each block which of its strings in large shards at least two documents have."""
+    keys = column(rows, "key").view(np.uint64)
+    shared = found_in(keys, repeated(keys)) | (column(rows, "value") > 0)
+    return messages(column(rows, "block")[shared], SHARED_STRING, keys[shared].view(np.int64))
 
 
 def send_pieces(texts: pa.Table, sent: pa.Table) -> pa.Table:
-    """The pieces of shared shards; of equal ones, only those of the smallest document carry their text."""
-    pieces = Pieces(originals(texts, sent))
-    shared = np.flatnonzero(found_in(pieces.shard, np.sort(column(of_kind(sent, SHARED_SHARD), "key").view(np.uint64))))
-    start, end, doc = pieces.start[shared], pieces.end[shared], pieces.doc[shared]
-    size = end - start
+    """The pieces of shared shards. Of equal ones, only those of the smallest document go there; the others are known to be repeated."""
+    small, large = shards_told(sent)
+    pieces = Pieces(originals(texts, sent), large)
+    strings = column(of_kind(sent, SHARED_STRING), "key").view(np.uint64)
+    shared = np.flatnonzero(found_in(pieces.shard, np.sort(np.concatenate([small, strings]))))
+    start, end = pieces.start[shared], pieces.end[shared]
     content = RunHasher(BYTE_CODES[pieces.data])(start, end)
-    distinct, first = least_by_key(content, doc)
-    earliest = doc == first[np.searchsorted(distinct, content)] if len(doc) else np.zeros(0, bool)
-    stored = np.where(earliest, size, 0)
+    distinct, first = least_by_key(content, pieces.doc[shared])
+    earliest = pieces.doc[shared] == first[np.searchsorted(distinct, content)] if len(shared) else np.zeros(0, bool)
+
+    # Repeated pieces that touch become one range, which meets no others: any task can pass it on.
+    known = np.flatnonzero(~earliest)
+    text = pieces.text[shared[known]]
+    apart = (text[1:] != text[:-1]) | (start[known][1:] > end[known][:-1])
+    begin = np.flatnonzero(np.concatenate([[True], apart])[: len(known)])
+    until = np.concatenate([begin[1:], [len(known)]])[: len(begin)] - 1
+
+    piece = np.concatenate([shared[earliest], shared[known[begin]]])
+    size = np.concatenate([(end - start)[earliest], end[known[until]] - start[known[begin]]])
+    stored = np.where(np.arange(len(piece)) < earliest.sum(), size, 0)
     offsets = np.concatenate([[0], np.cumsum(stored)]).astype(np.int32)
-    text = pa.BinaryArray.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(offsets), pa.py_buffer(pieces.data[ranges(start, stored)])])
+    data = pieces.data[ranges(pieces.start[piece], stored)]
     return pa.table({
-        "key": pieces.shard[shared].view(np.int64), "row": pieces.row[shared], "doc": doc,
-        "range": packed(start - pieces.offsets[pieces.text[shared]], size - stored), "piece": text,
+        "key": np.where(stored > 0, pieces.shard[piece].view(np.int64), pieces.row[piece]), "row": pieces.row[piece], "doc": pieces.doc[piece],
+        "range": packed(pieces.start[piece] - pieces.offsets[pieces.text[piece]], size - stored),
+        "piece": pa.BinaryArray.from_buffers(pa.binary(), len(piece), [None, pa.py_buffer(offsets), pa.py_buffer(data)]),
     })
 
 
@@ -186,7 +241,7 @@ def remove(texts: pa.Table, sent: pa.Table) -> pa.Table:
     })
 
 
-def remove_repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", large_shard: int = LARGE_SHARD) -> DataFrame:
     """Cut every 50-byte string that a document with a smaller id also has.
 
     Returns a row per input row: ``doc_id, n_bytes, n_removed, repeats``
@@ -194,11 +249,12 @@ def remove_repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     bytes of the UTF-8 text. What to remove is judged on the input alone;
     strings never reach over the end of a document. A null text is empty. Rows
     with equal ids take nothing from each other; a null id counts as larger
-    than every other.
+    than every other. A shard of more than ``large_shard`` bytes is divided, which changes the work but not the result.
     """
     blocks = TextBlocks(docs, doc_id, text)
-    shards = blocks.meet(blocks.run(send_shards, None, KEYS), join_shards)
-    gone = blocks.meet(blocks.run(send_pieces, shards, PIECES), sort_shards, GONE)
+    shards = blocks.meet(blocks.run(send_shards, None, KEYS), partial(join_shards, large_shard))
+    strings = blocks.meet(blocks.run(send_strings, shards.where("value > 0"), KEYS), join_strings)
+    gone = blocks.meet(blocks.run(send_pieces, shards.unionByName(strings), PIECES), sort_shards, GONE)
     return blocks.run(remove, gone.withColumns({"block": blocks.block_of("key"), "kind": F.lit(REMOVED)}), RESULT)
 
 

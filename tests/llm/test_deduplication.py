@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
 from daypulse.llm import nearduplicates, repeatedbytes, repeatedpassages, textblocks
@@ -67,6 +68,31 @@ def test_repeated_bytes(docs):
     assert got == sorted((d, len(u), len(gone), hashlib.md5(bytes(b for i, b in enumerate(u) if i not in gone)).digest()) for d, u, gone in want)
 
 
+@pytest.mark.parametrize("size", [4000, 1 << 20])
+def test_a_passage_in_a_third_of_all_documents(spark, monkeypatch, size):
+    """Dividing the shards that it makes leaves the result as it is."""
+    monkeypatch.setattr(textblocks, "BLOCK_BYTES", size)
+    rng = random.Random(3)
+
+    def noise(n):
+        return "".join(rng.choice("abcdefgh ") for _ in range(n))
+
+    passage = noise(130)
+    rows = [(d, noise(60) + (passage + noise(rng.randrange(40)) if d % 3 == 0 else noise(90))) for d in range(120)]
+    rows += [(d, passage[:70] + passage) for d in (500, 501)] + [(600, "a" * 120), (601, "b" + "a" * 70)]
+    want = {d: bytes(b for i, b in enumerate(u) if i not in gone) for d, u, gone in removed(rows, str.encode, 50)}
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for large_shard in (0, 3000, 1 << 30):
+        assert {r.doc_id: bytes(r.kept) for r in repeatedbytes.remove_repeated_bytes(docs, large_shard=large_shard).collect()} == want
+
+
+def test_large_shards_are_told_apart():
+    unit = repeatedbytes.SIZE_UNIT
+    rows = pa.table({"block": pa.array([1, 2, 1, 3, 1], pa.int32()), "key": [1 << 20, 1 << 20, 2 << 20, 3 << 20, 3 << 20], "value": [6, 2, 9 << 1, 0, 0]})
+    told = repeatedbytes.join_shards(5 * unit, rows)
+    assert {(r["block"], r["key"] >> 20, r["value"]) for r in told.to_pylist()} == {(1, 1, 1), (2, 1, 1), (3, 3, 0), (1, 3, 0)}
+
+
 def test_near_duplicates(docs):
     sets = {}
     for d, t in texts():
