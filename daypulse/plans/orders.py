@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daypulse.functions import timeparts as tp
@@ -24,9 +24,6 @@ from daypulse.sources import sinks, tables, topics
 REPORT_DAY = "2026-03-10"
 # Topic the captured order messages go to.
 ORDER_TOPIC_NAME = "orders"
-# Offsets set aside for each entry of the change log; more than it can have rows.
-ROWS_OF_ENTRY = 1 << 24
-
 
 LATE_AFTER_MS = 3_600_000
 
@@ -43,6 +40,16 @@ def _orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.order_facts(tables.order_messages(spark, tables_dir))
 
 
+def place_in_log(seq: str, row_index: str) -> list[Column]:
+    """Partition and offset of a message that sort like its place in the change log, for every ``seq`` there can be.
+
+    The offset has room for the lower 32 bits of ``seq`` and for any row of an entry; the upper bits are the partition.
+    """
+    lower = F.col(seq).bitwiseAND(F.lit((1 << 32) - 1))
+    offset = F.shiftleft(lower, 31).bitwiseOR(F.col(row_index).cast("bigint"))
+    return [F.shiftright(seq, 32).cast("int").alias("kafka_partition"), offset.alias("kafka_offset")]
+
+
 def write_capture(entries: DataFrame, base: str, load_id: str, fmt: str = "parquet",
                   options: dict | None = None) -> DataFrame:
     """Publish captured order messages as JSON text to the order topic and quarantine undecodable rows.
@@ -55,8 +62,8 @@ def write_capture(entries: DataFrame, base: str, load_id: str, fmt: str = "parqu
     good = rows.where(F.col("reason").isNull())
     # Messages follow each other as in the change log, whatever time it gives.
     messages = good.select(
-        F.lit(ORDER_TOPIC_NAME).alias("topic"), F.to_json("message").alias("value"), "date", F.lit(0).alias("kafka_partition"),
-        (F.col("seq") * ROWS_OF_ENTRY + F.col("row_index")).alias("kafka_offset"), F.lit(None).cast("timestamp").alias("kafka_time"),
+        F.lit(ORDER_TOPIC_NAME).alias("topic"), F.to_json("message").alias("value"), "date", *place_in_log("seq", "row_index"),
+        F.lit(None).cast("timestamp").alias("kafka_time"),
     )
     topics.publish(messages, os.path.join(base, "topics"), load_id, fmt, options)
     bad = rows.where(F.col("reason").isNotNull()).select("seq", "row_index", "reason", "date")

@@ -155,3 +155,19 @@ def test_capture_publishes_json_messages(spark, scratch):
     published = [json.loads(r.value) for r in spark.read.parquet(f"{scratch}/topics").collect()]
     assert len(published) == captured.count() == 6
     assert sorted(m["id"] for m in published) == ["1", "2", "3", "4", "4", "5"]
+
+
+def test_messages_keep_the_order_of_the_log_for_any_seq(spark):
+    from daypulse.plans.orders import place_in_log
+
+    ends = [-(1 << 63), -1, 0, 1, (1 << 32) - 1, 1 << 32, 10**15, (1 << 63) - 1]
+    entries = [(seq, row) for seq in ends for row in (0, 1, (1 << 31) - 1)]
+    places = spark.createDataFrame(entries, "seq BIGINT, row INT").select("seq", "row", *place_in_log("seq", "row")).collect()
+    assert [(r.seq, r.row) for r in sorted(places, key=lambda r: (r.kafka_partition, r.kafka_offset))] == entries
+
+
+def test_capture_publishes_entries_with_large_numbers(spark, scratch):
+    from daypulse.plans.orders import write_capture
+
+    entries = change_entries(spark).withColumn("seq", F.col("seq") + F.lit(10**15))
+    assert write_capture(entries, scratch, "1").count() == spark.read.parquet(f"{scratch}/topics").count() == 6
