@@ -38,3 +38,12 @@ def test_second_run_adds_nothing(spark, scratch):
         stored = {p: spark.read.parquet(os.path.join(scratch, p)) for p in ("logs/quarantine", "changes/quarantine", "bad_startups", "bad_orders", "logs/topics")}
         assert {p: df.count() for p, df in stored.items()} == {"logs/quarantine": 1, "changes/quarantine": 1, "bad_startups": 1, "bad_orders": 1, "logs/topics": 6}
         assert spark.read.text(os.path.join(scratch, "logs/archive")).count() == 6
+
+
+def test_order_counts_by_its_first_entry_however_large_seq_is(spark, scratch):
+    requests = spark.createDataFrame([], tables.LOG_REQUESTS)
+    rows = [[(None, [("id", "1", False), ("create_time", "2024-01-02 07:00:00", False), ("total_amount", amount, False)])] for amount in ("5.00", "6.00", "7.00")]
+    places = [1 << 40, (1 << 40) + 1, (1 << 62)]
+    entries = [(seq, "f", 1, ts("2024-01-05 00:00"), "shop", "order_info", "INSERT", row) for seq, row in zip(places, rows)]
+    run_chain(requests, spark.createDataFrame(entries[::-1], tables.CHANGE_ENTRIES), scratch)
+    assert [(r.hour, float(r.amount)) for r in hourly_figures(spark, scratch).collect()] == [("07", 5.0)]
