@@ -30,28 +30,36 @@ from daypulse.session import stable
 from daypulse.sources import sinks
 from daypulse.streaming.sink import MICRO_BATCH
 
+# The devices of a day are dealt into so many groups, each with one state and one call of Python in a batch.
+DEVICE_GROUPS = 512
 FIGURES = ["dau", "orders", "amount"]
 CHANGES = "hour STRING, dau BIGINT, orders BIGINT, amount DECIMAL(18,2), date DATE, load_id BIGINT"
 DAYS = "hour STRING, dau BIGINT, orders BIGINT, amount DECIMAL(18,2), last_batch BIGINT, date DATE"
 
 
 def first_seen_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """How new start-ups of one device-day change the hours it counts in, each hour given by a ``ts``."""
-    first = min(int(batch["ts"].min()) for batch in batches)
-    known = state.get[0] if state.exists else None
-    if known is None or first < known:
-        state.update((first,))
-        yield pd.DataFrame({"ts": [first], "dau": [1]})
-        if known is not None:
-            yield pd.DataFrame({"ts": [known], "dau": [-1]})
+    """How new start-ups of some devices on one day change the hours they count in, each hour given by a ``ts``."""
+    first = dict(zip(*state.get)) if state.exists else {}
+    before = {}
+    for batch in batches:
+        for mid, ts in zip(batch["mid"].tolist(), batch["ts"].tolist()):
+            known = first.get(mid)
+            if known is None or ts < known:
+                before.setdefault(mid, known)
+                first[mid] = ts
+    if before:
+        state.update((list(first), list(first.values())))
+        left = [ts for ts in before.values() if ts is not None]
+        yield pd.DataFrame({"ts": [first[mid] for mid in before] + left, "dau": [1] * len(before) + [-1] * len(left)})
 
 
 def changes(log_stream: DataFrame, order_stream: DataFrame) -> DataFrame:
     """What start-ups and orders change in the hourly metrics."""
     # Days go to Python as numbers: client clocks name years that its dates cannot hold.
-    ups = startups(log_stream).select(F.unix_date("date").alias("day"), "mid", "ts")
-    devices = ups.groupBy("day", "mid").applyInPandasWithState(
-        first_seen_changes, "ts BIGINT, dau BIGINT", "first_ts BIGINT", "append", GroupStateTimeout.NoTimeout
+    group = F.pmod(F.xxhash64("mid"), F.lit(DEVICE_GROUPS))
+    ups = startups(log_stream).select(F.unix_date("date").alias("day"), group.alias("devices"), "mid", "ts")
+    devices = ups.groupBy("day", "devices").applyInPandasWithState(
+        first_seen_changes, "ts BIGINT, dau BIGINT", "mid ARRAY<STRING>, first_ts ARRAY<BIGINT>", "append", GroupStateTimeout.NoTimeout
     )
     valid = order_ops.parse_order_messages(order_stream).where(F.col("reason").isNull())
     orders = valid.dropDuplicates(["order_id"])

@@ -206,3 +206,27 @@ def test_compacted_days_keep_their_figures_and_take_late_changes(spark, scratch)
     assert figures() == after
     metrics.compact_days(spark, scratch + "/m", "2024-01-03")
     assert figures() == after
+
+
+def test_devices_of_a_day_share_calls(spark, scratch, monkeypatch):
+    """Python runs once for each group of devices, and every device still counts in its earliest hour."""
+    monkeypatch.setattr(metrics, "DEVICE_GROUPS", 2)
+    calls = spark.sparkContext.accumulator(0)
+    work = metrics.first_seen_changes
+
+    def counted(key, batches, state):
+        calls.add(1)
+        yield from work(key, batches, state)
+
+    monkeypatch.setattr(metrics, "first_seen_changes", counted)
+    logs, orders = os.path.join(scratch, "logs"), os.path.join(scratch, "orders")
+    spark.createDataFrame([], tables.ORDER_MESSAGES).write.parquet(orders)
+    for hour in ("09", "08"):  # half of the devices turn up again, an hour earlier
+        time.sleep(0.05)
+        rows = [("app_startup", 0, i, ts("2024-01-01 10:00"), startup(f"m{i}", f"2024-01-01 {hour}:00")) for i in range(0, 40, 1 if hour == "09" else 2)]
+        spark.createDataFrame(rows, tables.LOG_MESSAGES).coalesce(1).write.mode("append").parquet(logs)
+    streams = [spark.readStream.schema(s).option("maxFilesPerTrigger", 1).parquet(p) for s, p in ((tables.LOG_MESSAGES, logs), (tables.ORDER_MESSAGES, orders))]
+    metrics.metrics_stream(*streams, os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"), trigger=ONCE).awaitTermination()
+    got = {r.hour: r.dau for r in metrics.read_metrics(spark, os.path.join(scratch, "out")).collect()}
+    assert got == {"08": 20, "09": 20}
+    assert calls.value <= 4
