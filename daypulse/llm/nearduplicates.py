@@ -6,19 +6,23 @@ candidates: of two linked documents, the shingles with the smallest hashes must
 document looks at somewhat more of them than needed (an extended prefix), so
 that the rare ones among them decide: a rare shingle is an index entry of its own.
 Where only frequent shingles remain, entries are pairs of shingles that are
-neighbours in hash order, which linked documents share too. Candidates are
+neighbours in hash order, which linked documents share too. Large families of
+candidates are divided by their rarest shingles. Candidates are
 then verified on their whole sets.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daypulse.llm import tables
-from daypulse.llm.textblocks import KEYS, TextBlocks, column, is_copy, keys_of, messages, of_kind
+from daypulse.llm.textblocks import TextBlocks, column, is_copy, messages, of_kind
 from daypulse.llm.wordarrays import LOWER, NO_ID, RunHasher, Words, group_starts, mix
 from daypulse.operators.components import connected_components
 
@@ -29,7 +33,15 @@ FREQUENT = 16  # documents that have a shingle in their prefix; from here on, pa
 
 SHARED = 1
 PROFILE = "row long, doc long, n_shingles long, entries array<long>, shingles array<long>"
-BLOCK_DOCS = 256
+BLOCK_DOCS = 1024
+BLOCK_SHINGLES = 8 << 20
+FAMILY_DOCS = 16 * BLOCK_DOCS  # larger families of candidates are divided
+
+PRINTS = "key int, block int, prints binary, counts binary"  # shingles of a block that are counted in one place
+OWNED_PRINTS = "key int, base long, prints binary, owners binary"  # the same with the document of each, counted from ``base``
+LONELY = "key long, owners binary, counts binary"
+MOST_PLACES = 512  # from here on, places grow before their number does, so that a block has many shingles for each
+PRINT = np.uint64((1 << 32) - 1)
 
 
 def ceil_percent(n: np.ndarray) -> np.ndarray:
@@ -58,26 +70,62 @@ class ShingleSets:
         self.in_prefix = self.rank < self.prefix[self.text]
 
 
-def send_prefixes(texts: pa.Table, sent: pa.Table) -> pa.Table:
-    """Shingles in extended prefixes, each with the number of the block's documents that have it there."""
+def codes(hashes: np.ndarray, places: int) -> np.ndarray:
+    """Where shingles are counted, in the upper half, and 32 bits of each. Two that agree are counted as one, which is harmless."""
+    return ((hashes >> np.uint64(32)) % np.uint64(places)) << np.uint64(32) | hashes & PRINT
+
+
+def pieces(values: np.ndarray, start: np.ndarray) -> pa.Array:
+    """The bytes of each run of ``values``."""
+    return pa.array([values[low:high].tobytes() for low, high in zip(start, [*start[1:], len(values)])], pa.binary())
+
+
+def numbers(pieces: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
+    return [np.frombuffer(x, kind) for x in pieces.to_pylist()]
+
+
+def by_key(rows: pa.Table) -> Iterator[pa.Table]:
+    rows = rows.sort_by("key")
+    start = group_starts(column(rows, "key"))
+    return (rows.slice(low, high - low) for low, high in zip(start, [*start[1:], rows.num_rows]))
+
+
+def send_prefixes(texts: pa.Table, sent: pa.Table, places: int) -> pa.Table:
+    """Shingles in extended prefixes, each with the number of the block's documents that have it there (255: or more).
+
+    They travel as one row for each place, which takes less than half of what a row for each shingle would.
+    """
     sets = ShingleSets(texts.filter(pa.array(~is_copy(texts, sent))).column("text"))
-    keys, counts = np.unique(sets.hashes[sets.in_prefix], return_counts=True)
-    return keys_of(texts, keys, counts)
+    keys, counts = np.unique(codes(sets.hashes[sets.in_prefix], places), return_counts=True)
+    place = keys >> np.uint64(32)
+    start = group_starts(place)
+    block = texts.column("block")[0].as_py() if texts.num_rows else 0
+    return pa.table({
+        "key": place[start].astype(np.int32), "block": np.full(len(start), block, np.int32),
+        "prints": pieces(keys.astype(np.uint32), start), "counts": pieces(np.minimum(counts, 255).astype(np.uint8), start),
+    })
 
 
 def count_shingles(rows: pa.Table) -> pa.Table:
     """Tell each block how many documents have its shingles, where more than one has."""
-    keys = column(rows, "key")
-    order = np.argsort(keys, kind="stable")
-    start = group_starts(keys[order])
-    totals = np.add.reduceat(column(rows, "value")[order], start)
-    counts = np.empty(len(keys), dtype=np.int64)
-    counts[order] = np.repeat(totals, np.diff(np.concatenate([start, [len(keys)]])))
-    several = counts > 1
-    return messages(column(rows, "block")[several], SHARED, keys[several], counts[several])
+    return pa.concat_tables([count_place(place) for place in by_key(rows)])
+
 
+def count_place(rows: pa.Table) -> pa.Table:
+    prints = numbers(rows.column("prints"), np.uint32)
+    block = np.repeat(column(rows, "block"), [len(x) for x in prints])
+    prints = np.concatenate(prints)
+    counts = np.concatenate(numbers(rows.column("counts"), np.uint8))
+    order = np.argsort(prints, kind="stable")
+    start = group_starts(prints[order])
+    totals = np.empty(len(prints), dtype=np.int64)
+    totals[order] = np.repeat(np.add.reduceat(counts[order], start, dtype=np.int64), np.diff(np.concatenate([start, [len(prints)]])))
+    several = totals > 1
+    place = column(rows, "key")[0].astype(np.int64) << 32
+    return messages(block[several], SHARED, place | prints[several].astype(np.int64), totals[several])
 
-def index_entries(sets: ShingleSets, keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+
+def index_entries(sets: ShingleSets, keys: np.ndarray, counts: np.ndarray, places: int) -> tuple[np.ndarray, np.ndarray]:
     """Text and entry of everything under which a text is found.
 
     Two linked sets have at least ``least`` shingles in both extended
@@ -88,8 +136,9 @@ def index_entries(sets: ShingleSets, keys: np.ndarray, counts: np.ndarray) -> tu
     text, hashes = sets.text[at], sets.hashes[at]
     count = np.ones(len(at), dtype=np.int64)
     if len(keys):
-        place = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
-        count = np.where(keys[place] == hashes, counts[place], 1)
+        code = codes(hashes, places)
+        at = np.minimum(np.searchsorted(keys, code), len(keys) - 1)
+        count = np.where(keys[at] == code, counts[at], 1)
     order = np.lexsort((hashes, count, text))
     text, hashes, count = text[order], hashes[order], count[order]
     least = np.ceil(EXTENSION * ceil_percent(sets.size)).astype(np.int64)
@@ -111,7 +160,7 @@ def index_entries(sets: ShingleSets, keys: np.ndarray, counts: np.ndarray) -> tu
     return np.concatenate([text[single], pair_text[some]]), np.concatenate([hashes[single], pairs[some]])
 
 
-def profile(texts: pa.Table, sent: pa.Table) -> pa.Table:
+def profile(texts: pa.Table, sent: pa.Table, places: int) -> pa.Table:
     """Size of each set; for texts with index entries, also those and the set.
 
     Copies have neither, and of equal rows, which share a block, only one has them.
@@ -120,7 +169,7 @@ def profile(texts: pa.Table, sent: pa.Table) -> pa.Table:
     shared = of_kind(sent, SHARED)
     keys = column(shared, "key").view(np.uint64)
     order = np.argsort(keys)
-    text, entries = index_entries(sets, keys[order], column(shared, "value")[order])
+    text, entries = index_entries(sets, keys[order], column(shared, "value")[order], places)
     with_entries = np.unique(text)
     with_entries = with_entries[~copy[with_entries]]
     _, one = np.unique(column(texts, "row")[with_entries], return_index=True)
@@ -187,16 +236,58 @@ def verify(rows: pa.Table) -> pa.Table:
     return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
 
 
-def with_enough_in_common(sets: DataFrame) -> DataFrame:
+def send_shingles(batches: Iterable[pa.RecordBatch], places: int) -> Iterator[pa.RecordBatch]:
+    """All shingles of numbered documents, a row for each place."""
+    for batch in batches:
+        if batch.num_rows:
+            number, lists = batch.column("number").to_numpy(), batch.column("shingles")
+            owner = np.repeat((number - number[0]).astype(np.uint32), lists.value_lengths().to_numpy())
+            keys = codes(lists.flatten().to_numpy().view(np.uint64), places)
+            order = np.argsort(keys >> np.uint64(32), kind="stable")
+            place = keys[order] >> np.uint64(32)
+            start = group_starts(place)
+            columns = [pa.array(place[start].astype(np.int32)), pa.array(np.full(len(start), number[0])), pieces(keys[order].astype(np.uint32), start), pieces(owner[order], start)]
+            yield pa.RecordBatch.from_arrays(columns, names=["key", "base", "prints", "owners"])
+
+
+def find_lonely(rows: pa.Table) -> pa.Table:
+    """How many shingles each document has to itself in a place."""
+    found = []
+    for place in by_key(rows):
+        prints = numbers(place.column("prints"), np.uint32)
+        ends = np.cumsum([len(x) for x in prints])
+        prints = np.concatenate(prints)
+        order = np.argsort(prints, kind="stable")
+        start = group_starts(prints[order])
+        alone = np.zeros(len(prints), dtype=bool)
+        alone[order[start[np.diff(np.concatenate([start, [len(prints)]])) == 1]]] = True
+        for base, owners, flags in zip(column(place, "base"), numbers(place.column("owners"), np.uint32), np.split(alone, ends[:-1])):
+            owner, count = np.unique(owners[flags], return_counts=True)
+            found.append((base, owner.tobytes(), count.astype(np.uint32).tobytes()))
+    return pa.table([pa.array(x, kind) for x, kind in zip(zip(*found), (pa.int64(), pa.binary(), pa.binary()))], names=["key", "owners", "counts"])
+
+
+def add_lonely(rows: pa.Table) -> pa.Table:
+    number, alone = [], []
+    for same in by_key(rows):
+        owners, counts = (np.concatenate(numbers(same.column(name), np.uint32)) for name in ("owners", "counts"))
+        total = np.bincount(owners, counts).astype(np.int64)
+        number.append(column(same, "key")[0] + np.flatnonzero(total))
+        alone.append(total[total > 0])
+    return pa.table({"number": np.concatenate(number), "alone": np.concatenate(alone)})
+
+
+def with_enough_in_common(sets: DataFrame, blocks: TextBlocks, places: int) -> DataFrame:
     """Index entries of all documents but those that have too many shingles to themselves to link with any other.
 
-    48 bits of a shingle do here: where two share them, a candidate stays that could go.
+    Where two shingles are taken for one, a candidate stays that could go. What a document has to itself comes back
+    for many documents at once: a row for each, from every place, would soon outweigh the texts.
     """
-    shingles = sets.select("row", F.explode("shingles").alias("shingle")).withColumn("shingle", F.col("shingle").bitwiseAND(F.lit((1 << 48) - 1)))
-    alone = shingles.groupBy("shingle").agg(F.count("*").alias("n"), F.min("row").alias("of")).where("n = 1")
-    counts = alone.groupBy("of").agg(F.count("*").alias("alone"))
-    too_many = counts.join(sets.select("row", "n_shingles"), F.col("of") == F.col("row")).where(f"100 * (n_shingles - alone) < {PERCENT} * n_shingles")
-    return sets.select("row", "entries").join(too_many.select("of"), F.col("row") == F.col("of"), "left_anti")
+    numbered = sets.withColumn("number", F.monotonically_increasing_id())
+    shingles = numbered.select("number", "shingles").mapInArrow(partial(send_shingles, places=places), OWNED_PRINTS)
+    alone = blocks.meet(blocks.meet(shingles, find_lonely, LONELY), add_lonely, "number long, alone long")
+    too_many = F.expr(f"100 * (n_shingles - coalesce(alone, 0)) < {PERCENT} * n_shingles")
+    return numbered.select("number", "row", "n_shingles", "entries").join(alone, "number", "left").where(~too_many).select("row", "entries")
 
 
 def candidate_families(indexed: DataFrame) -> DataFrame:
@@ -206,6 +297,25 @@ def candidate_families(indexed: DataFrame) -> DataFrame:
     return connected_components(entries.join(first, "entry").where("row > first").select(F.col("row").alias("a"), F.col("first").alias("b")))
 
 
+def divided(families: DataFrame, sets: DataFrame) -> DataFrame:
+    """Families with the large ones divided: a passage that many documents have no longer holds them together.
+
+    Of two linked documents, the rarest quarter of either's shingles has one of the other's, when all are ordered by frequency.
+    """
+    large = families.groupBy("component").count().where(F.col("count") > FAMILY_DOCS).select("component")
+    if large.isEmpty():
+        return families
+    members = tables.stable(families.join(large, "component", "left_semi").select("id"))
+    shingles = sets.join(members, sets.row == members.id, "left_semi").select("row", "n_shingles", F.explode("shingles").alias("shingle"))
+    shared = shingles.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    ranked = shingles.join(shared, "shingle").groupBy("row", "n_shingles").agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("ranked"))
+    # Shingles that no other document has come first; they use up part of the quarter.
+    least = F.ceil(F.col("n_shingles") * PERCENT / 100)
+    some = F.greatest(F.lit(0), F.size("ranked") - least + 1).cast("int")
+    rarest = ranked.select("row", F.slice("ranked.shingle", F.lit(1), some).alias("entries"))
+    return families.join(members, "id", "left_anti").select("id", "component").union(candidate_families(rarest))
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Group documents by near-duplicate links.
 
@@ -217,13 +327,16 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     texts are compared like any others. A row with a null id gets null for its component unless links lead to another.
     """
     blocks = TextBlocks(docs, doc_id, text)
-    shared = blocks.meet(blocks.run(send_prefixes, None, KEYS), count_shingles)
-    profiles = tables.stable(blocks.run(profile, shared, PROFILE))
+    places = min(blocks.meeting_places, max(MOST_PLACES, blocks.count // 16))
+    shared = blocks.meet(blocks.run(partial(send_prefixes, places=places), None, PRINTS), count_shingles)
+    profiles = tables.stable(blocks.run(partial(profile, places=places), shared, PROFILE))
 
     sets = profiles.where(F.size("entries") > 0)
-    families = tables.stable(candidate_families(tables.stable(with_enough_in_common(sets))))
+    families = tables.stable(divided(tables.stable(candidate_families(tables.stable(with_enough_in_common(sets, blocks, places)))), sets))
     # A large family is compared in blocks of documents, each with itself and every other.
-    parts = families.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_DOCS).cast("int").alias("parts"))
+    sized = families.join(sets.select("row", "n_shingles"), F.col("id") == F.col("row"))
+    needed = F.greatest(F.count("*") / BLOCK_DOCS, F.sum("n_shingles") / BLOCK_SHINGLES)
+    parts = sized.groupBy("component").agg(F.ceil(needed).cast("int").alias("parts"))
     part = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
     members = families.join(parts, "component").withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     groups = members.select("id", F.xxhash64("component", F.least("part", "other"), F.greatest("part", "other")).alias("key"))

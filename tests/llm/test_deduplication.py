@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -108,6 +109,33 @@ def test_near_duplicates(docs):
     assert got == sorted((d, len(sets[d]), group[d]) for d, _ in texts())
 
 
+def test_near_duplicates_in_divided_families(docs, monkeypatch):
+    monkeypatch.setattr(nearduplicates, "FAMILY_DOCS", 1)
+    monkeypatch.setattr(nearduplicates, "BLOCK_DOCS", 2)
+    test_near_duplicates(docs)
+
+
+def test_a_common_passage_does_not_hold_a_family_together(spark, monkeypatch):
+    monkeypatch.setattr(nearduplicates, "FAMILY_DOCS", 5)
+    common = list(range(100, 110))
+    sets = [(doc, 20, [*common, *range(1000 * (doc // 2), 1000 * (doc // 2) + 9), 50_000 + doc]) for doc in range(2, 10)]
+    families = spark.createDataFrame([(doc, 2) for doc in range(2, 10)] + [(20, 20), (21, 20)], "id long, component long")
+    got = nearduplicates.divided(families, spark.createDataFrame(sets, "row long, n_shingles long, shingles array<long>"))
+    assert sorted(map(tuple, got.collect())) == [(doc, doc // 2 * 2) for doc in [*range(2, 10), 20, 21]]
+
+
+def test_shingles_travel_in_few_bytes():
+    rng = random.Random(4)
+    rows = [(0, n, n, " ".join(f"n{rng.randrange(10**6)}" for _ in range(3000))) for n in range(4)]
+    block, row, doc, text = zip(*rows, strict=True)
+    texts = pa.table({"block": pa.array(block, pa.int32()), "row": row, "doc": doc, "text": text})
+    nothing = np.zeros(0, np.int64)
+    none = textblocks.messages(nothing, textblocks.COPY, nothing)
+    sent = nearduplicates.send_prefixes(texts, none, 3)
+    shingles = sum(map(len, sent.column("counts").to_pylist()))
+    assert sent.num_rows == 3 and shingles > 4000 and sent.nbytes < 5.1 * shingles
+
+
 def unnumbered(spark):
     """Rows without an id and with equal ids, each with a text of its own; two of them repeat the first text."""
     rng = random.Random(8)
