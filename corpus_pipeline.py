@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from daypulse.llm import tables
 from daypulse.llm.decontamination import find_benchmark_text
+from daypulse.llm.keyfilter import may_be_among
 from daypulse.llm.mixing import mix_sources
 from daypulse.llm.nearduplicates import near_duplicates
 from daypulse.llm.qualityclassifier import score_quality
@@ -24,9 +25,14 @@ from daypulse.session import work_folder
 
 
 def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` but for the given doc_ids; rows without an id stay."""
-    gone = ids.select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, docs.doc_id == F.col("_gone"), "left_anti")
+    """``docs`` but for the given doc_ids; rows without an id stay.
+
+    Most documents stay, and their texts are not shuffled for that.
+    """
+    gone = tables.stable(ids.select(F.col("doc_id").alias("_gone")).distinct())
+    suspected = may_be_among(docs.doc_id, gone)
+    suspects = docs.where(suspected)
+    return docs.where(~suspected).union(suspects.join(gone, suspects.doc_id == F.col("_gone"), "left_anti"))
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

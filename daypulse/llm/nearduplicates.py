@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daypulse.llm import tables
+from daypulse.llm.keyfilter import may_be_among
 from daypulse.llm.textblocks import TextBlocks, column, is_copy, messages, of_kind
 from daypulse.llm.wordarrays import LOWER, NO_ID, RunHasher, Words, group_starts, mix
 from daypulse.operators.components import connected_components
@@ -340,7 +341,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     part = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
     members = families.join(parts, "component").withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     groups = members.select("id", F.xxhash64("component", F.least("part", "other"), F.greatest("part", "other")).alias("key"))
-    rows = groups.join(sets, groups.id == sets.row).select("key", "row", "n_shingles", "shingles")
+    candidates = sets.where(may_be_among(sets.row, families.select("id")))
+    rows = groups.join(candidates, groups.id == candidates.row).select("key", "row", "n_shingles", "shingles")
     links = blocks.meet(rows, verify, "a long, b long")
 
     copies = blocks.copies.select(F.col("key").alias("a"), F.col("value").alias("b"))
